@@ -1,0 +1,15 @@
+"""Small DataFrame helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (such as a total) to every row of ``df``.
+
+    The single row is broadcast and met on a constant key, which keeps the plan an equi-join.
+    """
+    key = "_scalar_key"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)

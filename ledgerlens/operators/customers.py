@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import Period, billed, days_between, month_label, safe_ratio, ts_lit
 from ledgerlens.functions.dates import add_months
+from ledgerlens.functions.frames import with_scalars
 from ledgerlens.functions.ranking import global_position
 
 MONEY_SUM = "decimal(28,4)"
@@ -259,8 +260,7 @@ def customer_rfm_scores(invoices: DataFrame, as_of: datetime) -> DataFrame:
         ("m_score", [F.asc("monetary"), F.asc("customer_id")]),
     ):
         scored = global_position(scored, order, name=name)
-    # ``total`` is one row; a constant key attaches it to every customer without a cross join.
-    j = scored.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
+    j = with_scalars(scored, total)
 
     def quintile(position: str):
         return F.ceil(F.lit(5) * F.col(position) / F.col("_n")).cast("int").alias(position)

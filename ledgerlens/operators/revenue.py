@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
 from ledgerlens.functions import billed, month_label, pct, safe_ratio, ts_lit
 from ledgerlens.functions.dates import add_months, month_start
@@ -222,3 +223,25 @@ LEFT JOIN m c ON c.month = s.month
 LEFT JOIN m p ON p.month = s.month - INTERVAL 12 MONTH
 ORDER BY period
 """
+
+
+BRANCH_MONTHLY_REVENUE_SCHEMA = StructType([
+    StructField("branch_id", IntegerType()),
+    StructField("period", StringType()),
+    StructField("revenue", DecimalType(28, 4)),
+])
+
+
+def branch_monthly_revenue(invoices: DataFrame) -> DataFrame:
+    """Billed revenue per branch and calendar month over all dates, for report exports."""
+    return (
+        invoices.filter(billed("status"))
+        .groupBy("branch_id", month_label("issued_at").alias("period"))
+        .agg(F.sum("total").alias("revenue"))
+    )
+
+
+EXPORT_REPORT_FILES_SQL = f"""
+SELECT branch_id, strftime(issued_at, '%Y/%m') AS period, SUM(total) AS revenue
+FROM invoices WHERE {BILLED_SQL} GROUP BY 1, 2
+"""

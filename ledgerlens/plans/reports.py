@@ -6,13 +6,29 @@ collected.  Pass other settings by calling the operators in ``ledgerlens.operato
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import channels, credit, customers, products, quotas, revenue, sellers
+from ledgerlens.operators import (
+    approx,
+    audits,
+    baskets,
+    channels,
+    credit,
+    customers,
+    models,
+    products,
+    quotas,
+    revenue,
+    sellers,
+)
+from ledgerlens.plans import jobs
 from ledgerlens.settings import EXTRACT_SETTINGS as S
-from ledgerlens.sources import load_tables
+from ledgerlens.sources import curated, files, load_tables
+from ledgerlens.sources.storage import job_folder
+from ledgerlens.streaming import jobs as sjobs
 
 
 def _t(spark: SparkSession, source_dir: str):
@@ -259,3 +275,173 @@ def manufacturer_quota_totals(spark: SparkSession, source_dir: str) -> DataFrame
 def quota_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return quotas.quota_coverage(t["product_quotas"], t["invoices"], t["invoice_items"], S.channel_period)
+
+
+# Jobs with side outputs ----------------------------------------------------------------------
+
+def _out(spark: SparkSession, job: str, source_dir: str) -> str:
+    return job_folder(spark, job, source_dir)
+
+
+def dashboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.dashboard_job(spark, _t(spark, source_dir), S, _out(spark, "dashboard_job", source_dir))
+
+
+def customer_overview_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.customer_overview_job(spark, _t(spark, source_dir), S, _out(spark, "customer_overview_job", source_dir))
+
+
+def channel_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.channel_comparison_job(spark, _t(spark, source_dir), S, _out(spark, "channel_comparison", source_dir))
+
+
+def product_quota_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.product_quota_job(spark, _t(spark, source_dir), S, _out(spark, "product_quota_attainment", source_dir))
+
+
+def manufacturer_quota_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.manufacturer_quota_job(
+        spark, _t(spark, source_dir), S, _out(spark, "manufacturer_quota_attainment", source_dir)
+    )
+
+
+# Sources and sinks ---------------------------------------------------------------------------
+
+def load_sales_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return curated.load_sales_tables(spark, source_dir, _out(spark, "curated", source_dir))
+
+
+def export_report_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = _out(spark, "export_report_files", source_dir)
+    rows = revenue.branch_monthly_revenue(_t(spark, source_dir)["invoices"])
+    files.write_report(rows, os.path.join(out, "parquet"), "parquet")
+    files.write_report(rows, os.path.join(out, "json"), "json")
+    return files.read_report(spark, os.path.join(out, "json"), revenue.BRANCH_MONTHLY_REVENUE_SCHEMA, "json")
+
+
+# Audits --------------------------------------------------------------------------------------
+
+def duplicate_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_row_audit(_t(spark, source_dir))
+
+
+def orphan_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.orphan_reference_audit(_t(spark, source_dir))
+
+
+def invoice_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return audits.invoice_line_reconciliation(t["invoices"], t["invoice_items"])
+
+
+def bridge_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return audits.bridge_match_audit(t["customer_sellers"], t["customers"])
+
+
+def shared_tax_id_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.shared_tax_id_audit(_t(spark, source_dir)["customers"])
+
+
+def reused_invoice_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.reused_invoice_numbers(_t(spark, source_dir)["invoices"])
+
+
+def code_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.code_value_profile(_t(spark, source_dir))
+
+
+# Market baskets ------------------------------------------------------------------------------
+
+def product_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return baskets.product_pair_cooccurrence(t["invoices"], t["invoice_items"], S.customer_period)
+
+
+def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return baskets.frequent_product_sets(t["invoices"], t["invoice_items"], S.customer_period)
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return baskets.association_rules(t["invoices"], t["invoice_items"], S.customer_period)
+
+
+# Approximate answers -------------------------------------------------------------------------
+
+def approx_active_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_active_customers_by_month(_t(spark, source_dir)["invoices"])
+
+
+def approx_invoice_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_invoice_total_quantiles(_t(spark, source_dir)["invoices"])
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return approx.approx_top_products(t["invoices"], t["invoice_items"], S.customer_period)
+
+
+def approx_similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return approx.approx_similar_customers(t["invoices"], t["invoice_items"], S.customer_period)
+
+
+# Learned reports -----------------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments_kmeans(_t(spark, source_dir)["invoices"], S.customer_period, date(2025, 6, 30))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return models.product_recommendations(t["invoices"], t["invoice_items"], datetime(2024, 7, 1), datetime(2025, 6, 1))
+
+
+def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return models.churn_risk_model(
+        t["invoices"], t["invoice_items"], t["receivables"], t["customers"],
+        datetime(2025, 1, 1), datetime(2025, 6, 30, 23, 59, 59),
+    )
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return models.product_demand_forecast(t["invoices"], t["invoice_items"], date(2023, 7, 1), date(2025, 5, 1))
+
+
+# Streaming refreshes -------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
+    root = _out(spark, job, source_dir)
+    return os.path.join(root, "checkpoint"), os.path.join(root, "table")
+
+
+def streaming_billed_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    ckpt, table = _stream_paths(spark, "streaming_billed_revenue", source_dir)
+    stream = sjobs.read_stream(spark, source_dir, "invoices", "invoices.parquet")
+    sjobs.run_to_end(sjobs.billed_revenue_stream(stream, ckpt, table))
+    return spark.read.parquet(table)
+
+
+def streaming_channel_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    ckpt, table = _stream_paths(spark, "streaming_channel_stats", source_dir)
+    stream = sjobs.read_stream(spark, source_dir, "sales_orders", "sales_orders.parquet")
+    sjobs.run_to_end(sjobs.channel_stats_stream(stream, ckpt, table, S.main_branch))
+    return spark.read.parquet(table)
+
+
+def streaming_open_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
+    ckpt, table = _stream_paths(spark, "streaming_open_receivables", source_dir)
+    stream = sjobs.read_stream(spark, source_dir, "receivables", "receivables.parquet")
+    sjobs.run_to_end(sjobs.open_receivables_stream(stream, ckpt, table))
+    return spark.read.parquet(table)
+
+
+def streaming_invoice_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    ckpt, table = _stream_paths(spark, "streaming_invoice_dedup", source_dir)
+    stream = sjobs.read_stream(spark, source_dir, "invoices", "invoices.parquet")
+    sjobs.run_to_end(sjobs.invoice_dedup_stream(stream, ckpt, table))
+    return spark.read.parquet(table)
