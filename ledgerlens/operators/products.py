@@ -9,6 +9,8 @@ from ledgerlens.functions import Period, billed, month_label, pct
 from ledgerlens.functions.ranking import global_position
 
 MONEY_SUM = "decimal(28,4)"
+# Bases of one manufacturer set handled together when the set fans out into affinity rows.
+SALT_ROWS = 256
 INVOICE_KEY = ["branch_id", "series", "invoice_no"]
 
 
@@ -43,55 +45,135 @@ def customer_products(invoices: DataFrame, items: DataFrame, products: DataFrame
     )
 
 
-def product_affinity(purchases: DataFrame, customer_id: int | None = None) -> DataFrame:
-    """Descriptions other customers bought from the manufacturers of each description a customer bought.
+def _ids(values: DataFrame, column: str, name: str) -> DataFrame:
+    """Dense ids in ascending order of ``column`` (NULL first), so ordering by id orders by value."""
+    distinct = values.select(column).distinct()
+    return global_position(distinct, [F.asc_nulls_first(column)], name=name)
 
-    ``purchases`` is :func:`customer_products`.  popularity is the number of *other* customers
-    who bought ``related`` from a manufacturer the customer bought ``base`` from.
 
-    Instead of pairing customers inside a manufacturer (quadratic in its buyers), buyers are
-    counted once per distinct manufacturer set: a description can come from several manufacturers,
-    so each (customer, base) carries the sorted set S of its manufacturers; buyers of each related
-    description are counted per distinct S, and the customer itself is subtracted when it is among
-    them.  Descriptions compare exactly and a NULL description is a value of its own.
+def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top: int | None = None):
+    """Affinity rows as (customer_id, base_id, related_id, popularity) plus the description ids.
+
+    Descriptions and manufacturer sets are replaced by integer ids up front, so the large joins
+    shuffle numbers instead of long names.
+
+    Buyers of ``related`` for a manufacturer set S are the customers who bought it from any
+    manufacturer in S.  A customer who bought a description from a single manufacturer m counts
+    for every set holding m, so those customers are pre-counted per (m, description) and the
+    counts summed over S; the rare customers who bought one description from several
+    manufacturers are matched to the sets explicitly, so each is counted once per set.
+
+    With ``keep_top`` only the related descriptions that can still reach a customer's top
+    ``keep_top`` are kept: popularity is the buyer count of the set or one less, so anything more
+    than one below a set's ``keep_top``-th count loses to at least ``keep_top`` others of the
+    same base.
     """
-    p = purchases.filter(F.col("manufacturer_id").isNotNull()).select(
+    spark = purchases.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bought = purchases.filter(F.col("manufacturer_id").isNotNull()).select(
         "customer_id", "description", "manufacturer_id"
+    )
+    descriptions = _ids(bought, "description", "desc_id")
+    p = bought.join(F.broadcast(descriptions), bought["description"].eqNullSafe(descriptions["description"])).select(
+        "customer_id", "desc_id", "manufacturer_id"
     ).distinct()
-    base = p.groupBy("customer_id", F.col("description").alias("base")).agg(
+    base = p.groupBy("customer_id", F.col("desc_id").alias("base_id")).agg(
         F.array_sort(F.collect_set("manufacturer_id")).alias("mset")
     )
     if customer_id is not None:
         base = base.filter(F.col("customer_id") == F.lit(customer_id))
-    # Buyers of each related description, counted once per distinct manufacturer set.
-    sets = base.select("mset").distinct()
-    set_members = sets.select("mset", F.explode("mset").alias("manufacturer_id"))
+    sets = _ids(base, "mset", "set_id")
+    base = base.join(sets, "mset").select("customer_id", "base_id", "set_id")
+    members = sets.select("set_id", F.explode("mset").alias("manufacturer_id"))
+
+    # The manufacturers each customer bought each description from.
+    sources = p.groupBy("customer_id", F.col("desc_id").alias("related_id")).agg(
+        F.collect_set("manufacturer_id").alias("from_mfrs")
+    )
+    single = (
+        sources.filter(F.size("from_mfrs") == 1)
+        .groupBy(F.col("from_mfrs")[0].alias("manufacturer_id"), "related_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    from_single = members.join(single, "manufacturer_id").groupBy("set_id", "related_id").agg(F.sum("n").alias("n"))
+    from_several = (
+        sources.filter(F.size("from_mfrs") > 1)
+        .select("customer_id", "related_id", F.explode("from_mfrs").alias("manufacturer_id"))
+        .join(members, "manufacturer_id")
+        .select("set_id", "related_id", "customer_id").distinct()
+        .groupBy("set_id", "related_id").agg(F.count(F.lit(1)).alias("n"))
+    )
     buyers = (
-        set_members.join(p.select("manufacturer_id", F.col("description").alias("related"), F.col("customer_id").alias("buyer")),
-                         "manufacturer_id")
-        .groupBy("mset", "related")
-        .agg(F.count_distinct("buyer").alias("buyers"))
+        from_single.unionByName(from_several)
+        .groupBy("set_id", "related_id").agg(F.sum("n").alias("buyers"))
+    )
+    if keep_top is not None:
+        ranked = buyers.withColumn(
+            "_rn", F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("buyers"), "related_id"))
+        )
+        cut = ranked.filter(F.col("_rn") == keep_top).select("set_id", F.col("buyers").alias("_cut"))
+        buyers = buyers.join(cut, "set_id", "left").filter(
+            F.col("_cut").isNull() | (F.col("buyers") >= F.col("_cut") - 1)
+        ).drop("_cut")
+
+    # Whether the customer itself bought ``related`` from one of the set's manufacturers.  The
+    # inputs are small next to what this join emits, so its width is fixed explicitly rather than
+    # left to partition coalescing.
+    base_mfrs = base.join(members, "set_id").repartition(width, "customer_id", "manufacturer_id")
+    own_lines = p.select("customer_id", "manufacturer_id", F.col("desc_id").alias("related_id")).repartition(
+        width, "customer_id", "manufacturer_id"
     )
-    # Whether the customer itself bought ``related`` from one of the set's manufacturers.
     own = (
-        base.select("customer_id", "base", F.explode("mset").alias("manufacturer_id"))
-        .join(p.select("customer_id", "manufacturer_id", F.col("description").alias("own_related")),
-              ["customer_id", "manufacturer_id"])
-        .select("customer_id", F.col("base").alias("own_base"), "own_related")
+        base_mfrs.join(own_lines, ["customer_id", "manufacturer_id"])
+        .select("customer_id", "base_id", "related_id")
         .distinct()
         .withColumn("is_buyer", F.lit(1))
     )
-    cand = base.join(buyers, "mset")
-    cond = (
-        (cand["customer_id"] == own["customer_id"])
-        & cand["base"].eqNullSafe(own["own_base"])
-        & cand["related"].eqNullSafe(own["own_related"])
+
+    # A popular set meets many bases and fans out into most of the output: spread each set over
+    # enough salt buckets that no bucket pairs more than SALT_ROWS bases with the set's buyers.
+    salts = base.groupBy("set_id").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(SALT_ROWS))).cast("int").alias("n_salt")
     )
-    scored = cand.join(own, cond, "left").select(
-        cand["customer_id"], "base", "related",
-        (F.col("buyers") - F.coalesce(F.col("is_buyer"), F.lit(0))).alias("popularity"),
+    salted_base = base.join(salts, "set_id").withColumn(
+        "salt", F.pmod(F.xxhash64("customer_id", "base_id"), F.col("n_salt")).cast("int")
+    ).repartition(width, "set_id", "salt")
+    salted_buyers = buyers.join(salts, "set_id").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1))
+    ).drop("n_salt").repartition(width, "set_id", "salt")
+    candidates = salted_base.join(salted_buyers, ["set_id", "salt"])
+    # ``own`` is small next to the candidates: hash it instead of sorting the candidates.
+    scored = (
+        candidates.join(own.hint("shuffle_hash"), ["customer_id", "base_id", "related_id"], "left")
+        .select("customer_id", "base_id", "related_id",
+                (F.col("buyers") - F.coalesce(F.col("is_buyer"), F.lit(0))).alias("popularity"))
+        .filter(F.col("popularity") > 0)
     )
-    return scored.filter(F.col("popularity") > 0)
+    return scored, descriptions
+
+
+def _with_names(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
+    names = F.broadcast(descriptions)
+    return (
+        rows.join(names.select(F.col("desc_id").alias("base_id"), F.col("description").alias("base")), "base_id")
+        .join(names.select(F.col("desc_id").alias("related_id"), F.col("description").alias("related")), "related_id")
+    )
+
+
+def product_affinity(purchases: DataFrame, customer_id: int | None = None) -> DataFrame:
+    """Descriptions other customers bought from the manufacturers of each description a customer bought.
+
+    ``purchases`` is :func:`customer_products`.  popularity is the number of *other* customers
+    who bought ``related`` from a manufacturer the customer bought ``base`` from.
+
+    Instead of pairing customers inside a manufacturer (quadratic in its buyers), buyers are
+    counted once per distinct manufacturer set: a description can come from several manufacturers,
+    so each (customer, base) carries the sorted set S of its manufacturers; buyers of each related
+    description are counted per distinct S, and the customer itself is subtracted when it is among
+    them.  Descriptions compare exactly and a NULL description is a value of its own.
+    """
+    scored, descriptions = _affinity_ids(purchases, customer_id)
+    return _with_names(scored, descriptions).select("customer_id", "base", "related", "popularity")
 
 
 def _ranked_labels(df: DataFrame, order: list, n: int, label) -> DataFrame:
@@ -111,11 +193,19 @@ def favourite_products(purchases: DataFrame, n: int = 5) -> DataFrame:
     return _ranked_labels(purchases, [F.desc_nulls_last("qty"), F.asc("product_id")], n, label)
 
 
-def suggested_products(affinity: DataFrame, n: int = 5) -> DataFrame:
-    """Each customer's ``n`` most popular related descriptions as ``<related> (Base: <base>)`` labels."""
+def suggested_products(purchases: DataFrame, n: int = 5, customer_id: int | None = None) -> DataFrame:
+    """Each customer's ``n`` most popular related descriptions as ``<related> (Base: <base>)`` labels.
+
+    Candidates are :func:`product_affinity` rows; ties go to the smaller related, then base
+    description (NULL first).  The ranking runs on order-preserving description ids, and names are
+    attached only to the kept rows.
+    """
+    scored, descriptions = _affinity_ids(purchases, customer_id, keep_top=n)
+    w = Window.partitionBy("customer_id").orderBy(F.desc("popularity"), "related_id", "base_id")
+    top = scored.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    named = _with_names(top, descriptions)
     label = F.trim(F.concat(F.col("related"), F.lit(" (Base: "), F.col("base"), F.lit(")")))
-    order = [F.desc("popularity"), F.asc_nulls_first("related"), F.asc_nulls_first("base")]
-    return _ranked_labels(affinity, order, n, label)
+    return _ranked_labels(named, [F.asc("_rn")], n, label)
 
 
 def customer_top_items(invoices: DataFrame, items: DataFrame, products: DataFrame, period: Period,

@@ -208,7 +208,7 @@ def favourite_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def suggested_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return products.suggested_products(products.product_affinity(_purchases(_t(spark, source_dir))))
+    return products.suggested_products(_purchases(_t(spark, source_dir)))
 
 
 def customer_top_items(spark: SparkSession, source_dir: str) -> DataFrame:
