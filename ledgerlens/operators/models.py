@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GBTRegressor
@@ -114,33 +115,43 @@ def _dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
     return global_position(ids, [F.asc(col)], name=name).select(col, (F.col(name) - 1).cast("int").alias(name))
 
 
-def popular_products(strength: DataFrame, n: int = 10) -> DataFrame:
-    """Baseline: the products with the most distinct buyers, ties to the smaller id."""
-    return (
-        strength.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-        .orderBy(F.desc("buyers"), "product_id").limit(n)
+def popular_unbought(strength: DataFrame, n: int = 10) -> DataFrame:
+    """Each customer's ``n`` most-bought products (by distinct buyers, ties to the smaller id) it has
+    not bought itself, exactly and without pairing customers with the catalogue.
+
+    Products get global popularity ranks.  If a customer's bought ranks are r_1 < ... < r_m, then
+    r_i - i unbought products precede r_i, so its k-th unbought product has rank
+    k + #{i : r_i - i < k}; that is evaluated on the customer's own array of ranks.
+    """
+    popularity = strength.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    ranks = global_position(popularity, [F.desc("buyers"), F.asc("product_id")], name="prank")
+    bought = strength.select("customer_id", "product_id").join(ranks.select("product_id", "prank"), "product_id")
+    per_user = bought.groupBy("customer_id").agg(F.array_sort(F.collect_list("prank")).alias("ranks"))
+    gaps = F.transform("ranks", lambda r, i: r - (i + 1))
+    picks = per_user.select("customer_id", gaps.alias("gaps"), F.explode(F.sequence(F.lit(1), F.lit(n))).alias("rank"))
+    picks = picks.select(
+        "customer_id", "rank",
+        (F.col("rank") + F.size(F.filter("gaps", lambda g: g < F.col("rank")))).alias("prank"),
+    )
+    return picks.join(ranks.select("prank", "product_id"), "prank").select(
+        "customer_id", F.col("rank").cast("int"), "product_id"
     )
 
 
-def product_recommendations(invoices: DataFrame, items: DataFrame, start: datetime, end: datetime,
-                            n: int = 10, rank: int = 32, reg: float = 0.05, alpha: float = 10.0,
-                            seed: int = 3) -> DataFrame:
-    """Ten products per customer it has not bought, from implicit-feedback ALS on purchase quantities.
+def als_unbought(strength: DataFrame, n: int = 10, rank: int = 8, reg: float = 0.1, alpha: float = 0.5,
+                 seed: int = 3) -> DataFrame:
+    """Each customer's top ``n`` unbought products by implicit-feedback ALS preference.
 
-    ALS proposes its top ``n + extra`` products per customer; already-bought ones are removed.
-    Customers left with fewer than ``n`` are asked again with a larger list, doubling until the
-    whole catalogue is covered, so nobody is cut short by a fixed candidate cap.
+    ALS proposes a list per customer; already-bought products are removed.  Customers left with
+    fewer than ``n`` are asked again with a list four times longer, until the whole catalogue is
+    covered, so nobody is cut short by a fixed candidate cap.
     """
-    spark = invoices.sparkSession
-    ensure_checkpoint_dir(spark)
-    strength = purchase_strength(invoices, items, start, end).checkpoint(eager=True)
     users = _dense_index(strength, "customer_id", "u")
     products = _dense_index(strength, "product_id", "p")
     train = strength.join(users, "customer_id").join(products, "product_id")
     train = train.withColumn("rating", F.log1p("strength")).checkpoint(eager=True)
-    als = ALS(userCol="u", itemCol="p", ratingCol="rating", implicitPrefs=True, rank=rank, regParam=reg,
-              alpha=alpha, seed=seed, coldStartStrategy="drop", nonnegative=True)
-    model = als.fit(train)
+    model = ALS(userCol="u", itemCol="p", ratingCol="rating", implicitPrefs=True, rank=rank, regParam=reg,
+                alpha=alpha, seed=seed, coldStartStrategy="drop", nonnegative=True).fit(train)
     n_products = products.count()
     bought = train.select("u", "p")
 
@@ -168,10 +179,40 @@ def product_recommendations(invoices: DataFrame, items: DataFrame, start: dateti
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return (
-        out.join(users, "u").join(products, "p")
-        .select("customer_id", F.col("rank").cast("int"), "product_id")
-    )
+    return out.join(users, "u").join(products, "p").select("customer_id", F.col("rank").cast("int"), "product_id")
+
+
+def hit_rate(recs: DataFrame, train: DataFrame, later: DataFrame) -> tuple[float, int]:
+    """Share of customers buying something new later who bought at least one recommended product."""
+    new = later.select("customer_id", "product_id").join(train.select("customer_id", "product_id"),
+                                                        ["customer_id", "product_id"], "left_anti")
+    new = new.join(train.select("customer_id").distinct(), "customer_id", "left_semi")
+    judged = new.select("customer_id").distinct()
+    hits = recs.join(new, ["customer_id", "product_id"]).select("customer_id").distinct()
+    row = with_scalars(judged.agg(F.count(F.lit(1)).alias("n")), hits.agg(F.count(F.lit(1)).alias("h"))).first()
+    return (row["h"] / row["n"] if row["n"] else 0.0), row["n"]
+
+
+def product_recommendations(invoices: DataFrame, items: DataFrame, start: datetime, end: datetime,
+                            n: int = 10) -> DataFrame:
+    """Ten products per customer it has not bought, learned from purchase quantities up to ``end``.
+
+    Two recommenders compete on the last month before ``end``, each trained on the months before
+    it: buyer popularity (customers mostly add what many others buy) and implicit-feedback ALS
+    (personal taste).  ALS is used only when its hit rate there beats popularity by two standard
+    errors; otherwise the popularity model, refit on the whole window, recommends.
+    """
+    ensure_checkpoint_dir(invoices.sparkSession)
+    val_start = add_months(end, -1)
+    early = purchase_strength(invoices, items, start, val_start).checkpoint(eager=True)
+    last = purchase_strength(invoices, items, val_start, end)
+    pop_rate, judged = hit_rate(popular_unbought(early, n), early, last)
+    als_rate, _ = hit_rate(als_unbought(early, n), early, last)
+    margin = 2.0 * (max(pop_rate * (1.0 - pop_rate), 1e-9) / max(judged, 1)) ** 0.5
+    strength = purchase_strength(invoices, items, start, end).checkpoint(eager=True)
+    if als_rate > pop_rate + margin:
+        return als_unbought(strength, n)
+    return popular_unbought(strength, n)
 
 
 # Churn risk ----------------------------------------------------------------------------------
@@ -225,22 +266,31 @@ def churn_labels(invoices: DataFrame, cutoff: datetime, horizon_end: datetime) -
     )
 
 
+CHURN_MODEL_FEATURES = ["recency_days", "frequency", "active_months"]
+
+
 def churn_risk_model(invoices: DataFrame, items: DataFrame, receivables: DataFrame, customers: DataFrame,
-                     cutoff: datetime, horizon_end: datetime, holdout_modulus: int = 5, seed: int = 5) -> DataFrame:
+                     cutoff: datetime, horizon_end: datetime, holdout_modulus: int = 5,
+                     features: list[str] | None = None, reg: float = 0.01) -> DataFrame:
     """Probability that a customer who bought before ``cutoff`` stops buying up to ``horizon_end``.
 
-    Gradient-boosted trees learn from customers outside the hold-out (``customer_id`` modulo
-    ``holdout_modulus`` is not 0); the hold-out customers are scored.
+    Logistic regression on standardised log recency, frequency and active months learns from the
+    customers outside the hold-out (``customer_id`` modulo ``holdout_modulus`` is not 0) and scores
+    the hold-out.  The wider feature set of :func:`churn_features` is available through
+    ``features``; on small books it overfits, so the compact set is the default.
     """
+    cols = features or CHURN_MODEL_FEATURES
     data = churn_labels(invoices, cutoff, horizon_end).join(
         churn_features(invoices, items, receivables, customers, cutoff), "customer_id"
-    )
-    vec = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features").transform(data)
+    ).select("customer_id", "churned", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in cols])
     holdout = (F.col("customer_id") % holdout_modulus) == 0
-    model = GBTClassifier(labelCol="churned", featuresCol="features", maxIter=60, maxDepth=3,
-                          stepSize=0.1, subsamplingRate=0.8, seed=seed).fit(vec.filter(~holdout))
-    scored = model.transform(vec.filter(holdout))
-    return scored.select(
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=cols, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+        LogisticRegression(labelCol="churned", featuresCol="features", regParam=reg),
+    ])
+    model = pipeline.fit(data.filter(~holdout))
+    return model.transform(data.filter(holdout)).select(
         "customer_id", F.col("churned").cast("int"),
         vector_to_array("probability")[1].alias("churn_probability"),
     )
