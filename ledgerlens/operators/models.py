@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -344,12 +344,13 @@ def _lag_features(monthly: DataFrame, active_within: int = 3) -> DataFrame:
 
 
 def product_demand_forecast(invoices: DataFrame, items: DataFrame, first_month: date, last_history_month: date,
-                            seed: int = 9) -> DataFrame:
+                            epsilon: float = 1.35) -> DataFrame:
     """Next month's billed units per product, learned from the monthly history up to ``last_history_month``.
 
-    Gradient-boosted trees with absolute loss (the error that matters for stock) are trained on
-    every (product, month) of the history from its lags and moving means, then applied to the
-    month after the history.  Products sold in the last three history months are forecast.
+    A robust (Huber) linear model without intercept learns, over every (product, month) of the
+    history, how a month's units follow from the lags and moving means before it; the Huber loss
+    keeps a few mistyped or one-off months from steering the fit.  It is applied to the month after
+    the history for the products sold in its last three months, and clipped at zero.
     """
     lo = first_month.year * 12 + first_month.month - 1
     hi = last_history_month.year * 12 + last_history_month.month - 1
@@ -361,8 +362,8 @@ def product_demand_forecast(invoices: DataFrame, items: DataFrame, first_month:
         .na.fill({"label": 0.0})
     )
     assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
-    model = GBTRegressor(labelCol="label", featuresCol="features", lossType="absolute", maxIter=80, maxDepth=5,
-                         stepSize=0.1, seed=seed).fit(assembler.transform(train))
+    model = LinearRegression(labelCol="label", featuresCol="features", loss="huber", epsilon=epsilon,
+                             fitIntercept=False).fit(assembler.transform(train))
     target = assembler.transform(feats.filter(F.col("t") == hi + 1))
     return model.transform(target).select(
         "product_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast")

@@ -69,7 +69,7 @@ def recommendation_hit_rates(con, recs: pd.DataFrame) -> tuple[float, float]:
           SELECT 1 FROM base r JOIN june j ON j.customer_id = r.customer_id AND j.product_id = r.product_id
           WHERE r.customer_id = e.customer_id)) * 1.0 / (SELECT COUNT(*) FROM evaluated)
     """
-    model, baseline = con.execute(q).fetchone()
+    model, baseline = con.execute(q).fetchall()[0]
     return float(model), float(baseline)
 
 
@@ -89,7 +89,7 @@ def forecast_errors(con, forecast: pd.DataFrame) -> tuple[float, float]:
     LEFT JOIN m a ON a.product_id = f.product_id AND a.period = '2025/06'
     LEFT JOIN m n ON n.product_id = f.product_id AND n.period = '2025/05'
     """
-    model, naive = con.execute(q).fetchone()
+    model, naive = con.execute(q).fetchall()[0]
     return float(model), float(naive)
 
 
