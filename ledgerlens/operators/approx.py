@@ -54,6 +54,13 @@ def approx_top_products(invoices: DataFrame, items: DataFrame, period: Period, m
     )
 
 
+def _seeded_hash(seed: int):
+    """One member of a hash family: element -> xxhash64(element, seed)."""
+    def h(p):
+        return F.xxhash64(p, F.lit(seed))
+    return h
+
+
 def approx_similar_customers(invoices: DataFrame, items: DataFrame, period: Period, min_products: int = 5,
                              threshold: float = 0.8, rows_per_band: int = 5, bands: int = 20,
                              seed: int = 7) -> DataFrame:
@@ -80,10 +87,7 @@ def approx_similar_customers(invoices: DataFrame, items: DataFrame, period: Peri
     n_hashes = rows_per_band * bands
     signature = distinct_sets.select(
         "set_id",
-        F.array(*[
-            F.array_min(F.transform("products", lambda p, i=i: F.xxhash64(p, F.lit(seed * 1000 + i))))
-            for i in range(n_hashes)
-        ]).alias("sig"),
+        F.array(*[F.array_min(F.transform("products", _seeded_hash(seed * 1000 + i))) for i in range(n_hashes)]).alias("sig"),
     )
     band_keys = signature.select(
         "set_id",
