@@ -415,7 +415,8 @@ def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming refreshes -------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
-    root = _out(spark, job, source_dir)
+    # The state layout belongs to the job's code; a new layout starts from a fresh checkpoint.
+    root = os.path.join(_out(spark, job, source_dir), sjobs.STATE_VERSION)
     return os.path.join(root, "checkpoint"), os.path.join(root, "table")
 
 

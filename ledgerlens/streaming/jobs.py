@@ -24,6 +24,8 @@ from ledgerlens.functions.codes import MOBILE, TELESALES
 from ledgerlens.sources.schema import SCHEMAS
 
 INVOICE_KEY = ["branch_id", "series", "invoice_no"]
+# Version of the state each job keeps; bump it when a job's aggregation changes shape.
+STATE_VERSION = "state-v1"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
