@@ -95,14 +95,27 @@ def customer_segments_kmeans(invoices: DataFrame, period: Period, recency_to: da
 
 def purchase_strength(invoices: DataFrame, items: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Quantity bought per customer and product with ``start <= issued_at < end``, kept when positive."""
+    return strength_between(monthly_purchases(invoices, items, start, end), start, end)
+
+
+def monthly_purchases(invoices: DataFrame, items: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Quantity per customer, product and month start, for billed invoices with ``start <= issued_at < end``."""
     headers = invoices.filter(
         billed("status") & F.col("customer_id").isNotNull()
         & (F.col("issued_at") >= ts_lit(start)) & (F.col("issued_at") < ts_lit(end))
-    ).select("customer_id", *INVOICE_KEY)
-    lines = items.select(*INVOICE_KEY, "product_id", "qty")
+    ).select("customer_id", *INVOICE_KEY, F.trunc("issued_at", "month").alias("month"))
+    lines = items.filter(F.col("product_id").isNotNull()).select(*INVOICE_KEY, "product_id", "qty")
     return (
         header_lines(headers, lines, full_key=True)
-        .filter(F.col("product_id").isNotNull())
+        .groupBy("customer_id", "product_id", "month")
+        .agg(F.sum("qty").alias("qty"))
+    )
+
+
+def strength_between(monthly: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Positive quantity per customer and product over the whole months in ``[start, end)``."""
+    return (
+        monthly.filter((F.col("month") >= F.lit(start.date())) & (F.col("month") < F.lit(end.date())))
         .groupBy("customer_id", "product_id")
         .agg(F.sum("qty").cast("double").alias("strength"))
         .filter(F.col("strength") > 0)
@@ -139,7 +152,7 @@ def popular_unbought(strength: DataFrame, n: int = 10) -> DataFrame:
 
 
 def als_unbought(strength: DataFrame, n: int = 10, rank: int = 8, reg: float = 0.1, alpha: float = 0.5,
-                 seed: int = 3) -> DataFrame:
+                 seed: int = 3, only: DataFrame | None = None) -> DataFrame:
     """Each customer's top ``n`` unbought products by implicit-feedback ALS preference.
 
     ALS proposes a list per customer; already-bought products are removed.  Customers left with
@@ -164,7 +177,12 @@ def als_unbought(strength: DataFrame, n: int = 10, rank: int = 8, reg: float = 0
         return fresh.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).drop("pos")
 
     width = min(n_products, 4 * n)
-    picked = top_unbought(model.recommendForAllUsers(width)).checkpoint(eager=True)
+    if only is not None:
+        users = users.join(only.select("customer_id"), "customer_id", "left_semi")
+        first = model.recommendForUserSubset(users.select("u"), width)
+    else:
+        first = model.recommendForAllUsers(width)
+    picked = top_unbought(first).checkpoint(eager=True)
     results = [picked]
     while width < n_products:
         short = picked.groupBy("u").agg(F.count(F.lit(1)).alias("got")).filter(F.col("got") < n)
@@ -182,12 +200,16 @@ def als_unbought(strength: DataFrame, n: int = 10, rank: int = 8, reg: float = 0
     return out.join(users, "u").join(products, "p").select("customer_id", F.col("rank").cast("int"), "product_id")
 
 
-def hit_rate(recs: DataFrame, train: DataFrame, later: DataFrame) -> tuple[float, int]:
-    """Share of customers buying something new later who bought at least one recommended product."""
+def judged_customers(train: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers with training purchases who buy a product later that they had not bought, and those buys."""
     new = later.select("customer_id", "product_id").join(train.select("customer_id", "product_id"),
                                                         ["customer_id", "product_id"], "left_anti")
     new = new.join(train.select("customer_id").distinct(), "customer_id", "left_semi")
-    judged = new.select("customer_id").distinct()
+    return new.select("customer_id").distinct(), new
+
+
+def hit_rate(recs: DataFrame, judged: DataFrame, new: DataFrame) -> tuple[float, int]:
+    """Share of judged customers who bought at least one recommended product."""
     hits = recs.join(new, ["customer_id", "product_id"]).select("customer_id").distinct()
     row = with_scalars(judged.agg(F.count(F.lit(1)).alias("n")), hits.agg(F.count(F.lit(1)).alias("h"))).first()
     return (row["h"] / row["n"] if row["n"] else 0.0), row["n"]
@@ -200,18 +222,21 @@ def product_recommendations(invoices: DataFrame, items: DataFrame, start: dateti
     Two recommenders compete on the last month before ``end``, each trained on the months before
     it: buyer popularity (customers mostly add what many others buy) and implicit-feedback ALS
     (personal taste).  ALS is used only when its hit rate there beats popularity by two standard
-    errors; otherwise the popularity model, refit on the whole window, recommends.
+    errors; otherwise the popularity model, refit on the whole window, recommends.  Purchases are
+    aggregated per month once and every window is cut from that.
     """
     ensure_checkpoint_dir(invoices.sparkSession)
     val_start = add_months(end, -1)
-    early = purchase_strength(invoices, items, start, val_start).checkpoint(eager=True)
-    last = purchase_strength(invoices, items, val_start, end)
-    pop_rate, judged = hit_rate(popular_unbought(early, n), early, last)
-    als_rate, _ = hit_rate(als_unbought(early, n), early, last)
-    margin = 2.0 * (max(pop_rate * (1.0 - pop_rate), 1e-9) / max(judged, 1)) ** 0.5
-    strength = purchase_strength(invoices, items, start, end).checkpoint(eager=True)
+    monthly = monthly_purchases(invoices, items, start, end).checkpoint(eager=True)
+    early = strength_between(monthly, start, val_start).checkpoint(eager=True)
+    judged, new = judged_customers(early, strength_between(monthly, val_start, end))
+    judged = judged.checkpoint(eager=True)
+    pop_rate, n_judged = hit_rate(popular_unbought(early, n), judged, new)
+    als_rate, _ = hit_rate(als_unbought(early, n, only=judged), judged, new)
+    margin = 2.0 * (max(pop_rate * (1.0 - pop_rate), 1e-9) / max(n_judged, 1)) ** 0.5
+    strength = strength_between(monthly, start, end)
     if als_rate > pop_rate + margin:
-        return als_unbought(strength, n)
+        return als_unbought(strength.checkpoint(eager=True), n)
     return popular_unbought(strength, n)
 
 
