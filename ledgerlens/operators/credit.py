@@ -106,6 +106,25 @@ def credit_exposure_by_seller(customer_sellers: DataFrame, customers: DataFrame,
     )
 
 
+def credit_limit_breaches(receivables: DataFrame, customers: DataFrame, as_of: datetime) -> DataFrame:
+    """Customers whose open receivables exceed a positive credit limit, by how much and how late.
+
+    Customers without a limit (NULL or 0) are not judged here; credit_status shows them.
+    """
+    limits = customers.filter(F.col("credit_limit") > 0).select("customer_id", "customer_name", "credit_limit")
+    totals = open_totals(receivables, as_of)
+    return (
+        limits.join(totals, "customer_id")
+        .filter(F.col("total_open") > F.col("credit_limit"))
+        .select(
+            "customer_id", "customer_name", "credit_limit",
+            F.col("total_open").cast(MONEY_SUM).alias("total_open"),
+            F.coalesce(F.col("total_overdue"), F.lit(0)).cast(MONEY_SUM).alias("total_overdue"),
+            (F.col("total_open") - F.col("credit_limit")).alias("excess"),
+        )
+    )
+
+
 OPEN_SQL = "upper(rtrim(status)) IN ('A', 'P') AND balance > 0"
 
 OPEN_RECEIVABLES_SQL = f"""
@@ -162,3 +181,14 @@ SELECT a.seller_id, COUNT(*) AS customers,
 FROM a LEFT JOIN o ON o.customer_id = a.customer_id
 GROUP BY a.seller_id
 """
+
+CREDIT_LIMIT_BREACHES_SQL = f"""
+WITH o AS (
+  SELECT customer_id, SUM(balance) AS total_open,
+         SUM(CASE WHEN CAST(due_at AS DATE) < DATE '2025-06-20' THEN balance END) AS total_overdue
+  FROM receivables WHERE {OPEN_SQL} GROUP BY customer_id)
+SELECT c.customer_id, c.customer_name, c.credit_limit, o.total_open, COALESCE(o.total_overdue, 0) AS total_overdue,
+       o.total_open - c.credit_limit AS excess
+FROM customers c JOIN o ON o.customer_id = c.customer_id
+WHERE c.credit_limit > 0 AND o.total_open > c.credit_limit
+"""

@@ -180,6 +180,11 @@ def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     return credit.receivables_aging(_t(spark, source_dir)["receivables"], S.as_of)
 
 
+def credit_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return credit.credit_limit_breaches(t["receivables"], t["customers"], S.as_of)
+
+
 def credit_exposure_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return credit.credit_exposure_by_seller(t["customer_sellers"], t["customers"], t["receivables"], S.as_of)
