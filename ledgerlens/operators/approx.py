@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import Period, billed, month_label
-from ledgerlens.functions.frames import with_scalars
 from ledgerlens.operators.products import INVOICE_KEY, billed_headers, header_lines
+from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 
 def approx_active_customers_by_month(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -45,11 +45,13 @@ def approx_top_products(invoices: DataFrame, items: DataFrame, period: Period, m
     headers = billed_headers(invoices, period, customers_only=False).select(*INVOICE_KEY)
     lines = header_lines(headers, items.select(*INVOICE_KEY, "product_id"), full_key=True)
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_total"))
+    ensure_checkpoint_dir(invoices.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    # The total is one number, read from the small per-product table.
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return (
-        with_scalars(counts, total)
-        .filter(F.col("product_id").isNotNull())
-        .select("product_id", (F.col("n") / F.col("_total")).alias("est_share"))
+        counts.filter(F.col("product_id").isNotNull())
+        .select("product_id", (F.col("n") / F.lit(max(total, 1))).alias("est_share"))
         .filter(F.col("est_share") >= min_share)
     )
 

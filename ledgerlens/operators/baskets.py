@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import Period
-from ledgerlens.functions.frames import with_scalars
 from ledgerlens.operators.products import INVOICE_KEY, billed_headers
 
 
@@ -63,11 +62,9 @@ def frequent_product_sets(invoices: DataFrame, items: DataFrame, period: Period,
     Parallel FP-growth (Spark ML): the baskets are sharded by item, so no single task sees all.
     """
     model, data = _fpgrowth(invoices, items, period, min_support)
-    n = data.agg(F.count(F.lit(1)).alias("_n"))
+    n = data.count()
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("support_count"))
-    return with_scalars(sets, n).select(
-        "items", "support_count", (F.col("support_count") / F.col("_n")).alias("support")
-    )
+    return sets.select("items", "support_count", (F.col("support_count") / F.lit(max(n, 1))).alias("support"))
 
 
 def association_rules(invoices: DataFrame, items: DataFrame, period: Period, min_support: float = 0.02,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import Period, billed, days_between, month_label, safe_ratio, ts_lit
 from ledgerlens.functions.dates import add_months
-from ledgerlens.functions.frames import with_scalars
 from ledgerlens.functions.ranking import global_position
+from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 MONEY_SUM = "decimal(28,4)"
 
@@ -252,7 +252,9 @@ def customer_rfm_scores(invoices: DataFrame, as_of: datetime) -> DataFrame:
             F.sum(F.coalesce(F.col("total"), F.lit(0))).cast(MONEY_SUM).alias("monetary"),
         )
     )
-    total = rfm.agg(F.count(F.lit(1)).alias("_n"))
+    ensure_checkpoint_dir(invoices.sparkSession)
+    rfm = rfm.checkpoint(eager=True)
+    n = max(rfm.count(), 1)
     scored = rfm
     for name, order in (
         ("r_score", [F.desc("recency_days"), F.asc("customer_id")]),
@@ -260,12 +262,11 @@ def customer_rfm_scores(invoices: DataFrame, as_of: datetime) -> DataFrame:
         ("m_score", [F.asc("monetary"), F.asc("customer_id")]),
     ):
         scored = global_position(scored, order, name=name)
-    j = with_scalars(scored, total)
 
     def quintile(position: str):
-        return F.ceil(F.lit(5) * F.col(position) / F.col("_n")).cast("int").alias(position)
+        return F.ceil(F.lit(5) * F.col(position) / F.lit(n)).cast("int").alias(position)
 
-    return j.select(
+    return scored.select(
         "customer_id", "recency_days", "frequency", "monetary",
         quintile("r_score"), quintile("f_score"), quintile("m_score"),
     )

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import Period, billed, days_between, ts_lit
 from ledgerlens.functions.dates import add_months
-from ledgerlens.functions.frames import with_scalars
 from ledgerlens.functions.ranking import global_position
 from ledgerlens.operators.products import INVOICE_KEY, header_lines
 from ledgerlens.sources.storage import ensure_checkpoint_dir
@@ -39,14 +38,15 @@ def segment_features(invoices: DataFrame, period: Period, recency_to: date) -> D
             (F.datediff(F.lit(recency_to), F.max("issued_at").cast("date")) / F.lit(30.0)).alias("v3"),
         )
     )
+    # Six numbers (three means, three deviations) come back to standardise with.
     stats = raw.agg(*[F.avg(c).alias(f"m{c}") for c in ("v1", "v2", "v3")],
-                    *[F.stddev_pop(c).alias(f"s{c}") for c in ("v1", "v2", "v3")])
-    j = with_scalars(raw, stats)
+                    *[F.stddev_pop(c).alias(f"s{c}") for c in ("v1", "v2", "v3")]).first()
 
     def z(c: str) -> Column:
-        return F.when(F.col(f"s{c}") > 0, (F.col(c) - F.col(f"m{c}")) / F.col(f"s{c}")).otherwise(F.lit(0.0))
+        mean, std = stats[f"m{c}"] or 0.0, stats[f"s{c}"] or 0.0
+        return (F.col(c) - F.lit(mean)) / F.lit(std) if std > 0 else F.lit(0.0)
 
-    return j.select("customer_id", z("v1").alias("x1"), z("v2").alias("x2"), z("v3").alias("x3"))
+    return raw.select("customer_id", z("v1").alias("x1"), z("v2").alias("x2"), z("v3").alias("x3"))
 
 
 def _nearest(centres: list[tuple[float, float, float]]) -> Column:
@@ -211,8 +211,8 @@ def judged_customers(train: DataFrame, later: DataFrame) -> tuple[DataFrame, Dat
 def hit_rate(recs: DataFrame, judged: DataFrame, new: DataFrame) -> tuple[float, int]:
     """Share of judged customers who bought at least one recommended product."""
     hits = recs.join(new, ["customer_id", "product_id"]).select("customer_id").distinct()
-    row = with_scalars(judged.agg(F.count(F.lit(1)).alias("n")), hits.agg(F.count(F.lit(1)).alias("h"))).first()
-    return (row["h"] / row["n"] if row["n"] else 0.0), row["n"]
+    n, h = judged.count(), hits.count()
+    return (h / n if n else 0.0), n
 
 
 def product_recommendations(invoices: DataFrame, items: DataFrame, start: datetime, end: datetime,

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.frames import with_scalars
+from ledgerlens.functions import billed, days_between, pct, safe_ratio, ts_lit
 from ledgerlens.operators import channels, customers, quotas, revenue, sellers
 from ledgerlens.settings import ReportSettings
 from ledgerlens.sources.files import write_report
@@ -27,8 +27,11 @@ def dashboard_job(spark: SparkSession, tables: Mapping[str, DataFrame], settings
     """Month KPIs with average ticket and growth, plus the revenue trend and top-seller shares."""
     inv = tables["invoices"]
     kpis = revenue.month_kpis(inv, settings.as_of, settings.main_branch)
-    ratios = revenue.month_ratios(inv, settings.as_of, settings.main_branch)
-    row = with_scalars(kpis, ratios)
+    row = kpis.select(
+        "*",
+        safe_ratio(F.col("revenue"), F.col("invoice_count")).alias("avg_ticket"),
+        pct(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue")).alias("growth_pct"),
+    )
     _write(revenue.revenue_trend(inv, 12, settings.main_branch), output_dir, "revenue_trend")
     _write(revenue.top_seller_share(inv, tables["sellers"], settings.as_of), output_dir, "top_sellers")
     path = _write(row, output_dir, "kpis")
@@ -39,16 +42,24 @@ def customer_overview_job(spark: SparkSession, tables: Mapping[str, DataFrame],
                           output_dir: str) -> DataFrame:
     """Active, new and inactive customers and the average ticket, plus trend and ranking outputs."""
     inv, period, branch = tables["invoices"], settings.customer_period, settings.main_branch
-    firsts = customers.first_and_last_purchase(inv, branch)
-    lifecycle = firsts.agg(
+    # One pass: per customer first, last and in-period figures, then one row over customers.
+    rows = inv.filter(billed("status"))
+    if branch is not None:
+        rows = rows.filter(F.col("branch_id") == F.lit(branch))
+    inside = period.contains("issued_at")
+    per_customer = rows.groupBy("customer_id").agg(
+        F.min("issued_at").alias("first_at"),
+        F.max("issued_at").alias("last_at"),
+        F.max(F.when(inside, F.lit(1))).alias("active"),
+        F.sum(F.when(inside, F.col("total"))).alias("period_total"),
+        F.count(F.when(inside, F.col("total"))).alias("period_totals"),
+    )
+    row = per_customer.agg(
+        F.count(F.when((F.col("active") == 1) & F.col("customer_id").isNotNull(), F.lit(1))).alias("active_customers"),
         F.count(F.when(period.contains("first_at"), F.lit(1))).alias("new_customers"),
-        F.count(F.when(F.datediff(F.lit(settings.as_of.date()), F.col("last_at").cast("date")) > settings.inactive_days,
+        F.count(F.when(days_between(ts_lit(settings.as_of), F.col("last_at")) > settings.inactive_days,
                        F.lit(1))).alias("inactive_customers"),
-    )
-    period_rows = customers.active_customer_count(inv, period, branch)
-    ticket = customers.average_ticket(inv, period, branch)
-    row = with_scalars(with_scalars(period_rows, lifecycle), ticket).select(
-        "active_customers", "new_customers", "inactive_customers", "avg_ticket"
+        safe_ratio(F.sum("period_total"), F.sum("period_totals")).alias("avg_ticket"),
     )
     _write(customers.active_customer_trend(inv, period), output_dir, "active_customer_trend")
     _write(customers.top_customers(inv, tables["customers"], period), output_dir, "top_customers")

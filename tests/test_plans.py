@@ -11,11 +11,17 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString() + df._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("name", [
-    "month_kpis", "revenue_trend", "customer_search", "credit_status", "customer_products", "product_affinity",
-    "suggested_products", "product_quota_attainment", "manufacturer_quota_attainment", "channel_comparison",
-    "price_outlier_lines", "product_pair_cooccurrence", "approx_similar_customers", "seller_portfolio_leakage",
-])
+# Learned reports fit models while they are built; their plans are checked through their parts.
+LEARNED = {"customer_segments_kmeans", "product_recommendations", "churn_risk_model", "product_demand_forecast",
+           "frequent_product_sets", "association_rules"}
+RUNNERS = sorted(
+    name for name, fn in vars(reports).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == reports.__name__
+    and name not in LEARNED
+)
+
+
+@pytest.mark.parametrize("name", RUNNERS)
 def test_no_python_or_cartesian_operators(spark, data_dir, name):
     text = plan(getattr(reports, name)(spark, os.path.join(data_dir, "sf0.001")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
