@@ -16,7 +16,7 @@ from ledgerlens.functions.dates import (
     shift_months,
     ts_lit,
 )
-from ledgerlens.functions.ratios import pct, safe_ratio
+from ledgerlens.functions.ratios import pct, safe_ratio, share_pct
 
 __all__ = [
     "Period",
@@ -31,6 +31,7 @@ __all__ = [
     "pct",
     "qualifying_order",
     "safe_ratio",
+    "share_pct",
     "shift_months",
     "ts_lit",
 ]

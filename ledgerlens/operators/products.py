@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import Period, billed, month_label, pct
+from ledgerlens.functions import Period, billed, month_label, share_pct
 from ledgerlens.functions.ranking import global_position
 
 MONEY_SUM = "decimal(28,4)"
@@ -243,7 +243,7 @@ def manufacturer_revenue_share(invoices: DataFrame, items: DataFrame, products:
         .agg(F.sum("net_value").cast(MONEY_SUM).alias("net_value"))
     )
     month_total = F.sum("net_value").over(Window.partitionBy("period"))
-    return per_mfr.withColumn("share_pct", pct(F.col("net_value"), month_total, None)).select(
+    return per_mfr.withColumn("share_pct", share_pct(F.col("net_value"), month_total)).select(
         "period", "manufacturer_id", "net_value", "share_pct"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
-from ledgerlens.functions import billed, month_label, pct, safe_ratio, ts_lit
+from ledgerlens.functions import billed, month_label, pct, safe_ratio, share_pct, ts_lit
 from ledgerlens.functions.dates import add_months, month_start
 
 MONEY_SUM = "decimal(28,4)"
@@ -87,7 +87,7 @@ def top_seller_share(invoices: DataFrame, sellers: DataFrame, as_of: datetime, n
     top = top_sellers(invoices, sellers, as_of, n)
     # The window spans the n kept rows only, so a single partition is harmless here.
     total = F.sum("revenue").over(Window.partitionBy())
-    return top.select("seller_name", "revenue", pct(F.col("revenue"), total, None).alias("share_pct"))
+    return top.select("seller_name", "revenue", share_pct(F.col("revenue"), total).alias("share_pct"))
 
 
 def seller_revenue_trend(invoices: DataFrame) -> DataFrame:
