@@ -77,8 +77,21 @@ def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top
     p = bought.join(F.broadcast(descriptions), bought["description"].eqNullSafe(descriptions["description"])).select(
         "customer_id", "desc_id", "manufacturer_id"
     ).distinct()
-    base = p.groupBy("customer_id", F.col("desc_id").alias("base_id")).agg(
-        F.array_sort(F.collect_set("manufacturer_id")).alias("mset")
+    # The manufacturer set of each (customer, base).  Almost all have one or two members, which a
+    # plain count/min/max aggregation pins down; only larger sets are collected as arrays.
+    shape = p.groupBy("customer_id", F.col("desc_id").alias("base_id")).agg(
+        F.count(F.lit(1)).alias("n_m"), F.min("manufacturer_id").alias("m_lo"), F.max("manufacturer_id").alias("m_hi")
+    )
+    larger = (
+        p.withColumnRenamed("desc_id", "base_id")
+        .join(shape.filter(F.col("n_m") > 2).select("customer_id", "base_id"), ["customer_id", "base_id"])
+        .groupBy("customer_id", "base_id").agg(F.array_sort(F.collect_set("manufacturer_id")).alias("m_all"))
+    )
+    base = shape.join(larger, ["customer_id", "base_id"], "left").select(
+        "customer_id", "base_id",
+        F.when(F.col("n_m") == 1, F.array("m_lo"))
+        .when(F.col("n_m") == 2, F.array("m_lo", "m_hi"))
+        .otherwise(F.col("m_all")).alias("mset"),
     )
     if customer_id is not None:
         base = base.filter(F.col("customer_id") == F.lit(customer_id))
@@ -86,19 +99,26 @@ def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top
     base = base.join(sets, "mset").select("customer_id", "base_id", "set_id")
     members = sets.select("set_id", F.explode("mset").alias("manufacturer_id"))
 
-    # The manufacturers each customer bought each description from.
+    # How many manufacturers each customer bought each description from.
     sources = p.groupBy("customer_id", F.col("desc_id").alias("related_id")).agg(
-        F.collect_set("manufacturer_id").alias("from_mfrs")
+        F.count(F.lit(1)).alias("n_from"), F.min("manufacturer_id").alias("only_from")
     )
     single = (
-        sources.filter(F.size("from_mfrs") == 1)
-        .groupBy(F.col("from_mfrs")[0].alias("manufacturer_id"), "related_id")
+        sources.filter(F.col("n_from") == 1)
+        .groupBy(F.col("only_from").alias("manufacturer_id"), "related_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    from_single = members.join(single, "manufacturer_id").groupBy("set_id", "related_id").agg(F.sum("n").alias("n"))
+    # ``single`` has at most one row per (manufacturer, description) of the catalogue, so it is
+    # broadcast; the sets are spread over the full width because each fans out to many rows.
+    spread = members.repartition(width, "set_id")
+    from_single = (
+        spread.join(F.broadcast(single), "manufacturer_id")
+        .groupBy("set_id", "related_id").agg(F.sum("n").alias("n"))
+    )
+    several = sources.filter(F.col("n_from") > 1).select("customer_id", "related_id")
     from_several = (
-        sources.filter(F.size("from_mfrs") > 1)
-        .select("customer_id", "related_id", F.explode("from_mfrs").alias("manufacturer_id"))
+        p.withColumnRenamed("desc_id", "related_id")
+        .join(several, ["customer_id", "related_id"])
         .join(members, "manufacturer_id")
         .select("set_id", "related_id", "customer_id").distinct()
         .groupBy("set_id", "related_id").agg(F.count(F.lit(1)).alias("n"))
@@ -116,16 +136,18 @@ def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top
             F.col("_cut").isNull() | (F.col("buyers") >= F.col("_cut") - 1)
         ).drop("_cut")
 
-    # Whether the customer itself bought ``related`` from one of the set's manufacturers.  The
-    # inputs are small next to what this join emits, so its width is fixed explicitly rather than
-    # left to partition coalescing.
-    base_mfrs = base.join(members, "set_id").repartition(width, "customer_id", "manufacturer_id")
+    # Whether the customer itself bought ``related`` from one of the set's manufacturers.  It is
+    # the same for every base sharing a set, so it is kept per (customer, set): linear in the
+    # purchases.  The join emits more than it reads, so its width is fixed rather than coalesced.
+    customer_sets = base.select("customer_id", "set_id").distinct().join(members, "set_id").repartition(
+        width, "customer_id", "manufacturer_id"
+    )
     own_lines = p.select("customer_id", "manufacturer_id", F.col("desc_id").alias("related_id")).repartition(
         width, "customer_id", "manufacturer_id"
     )
     own = (
-        base_mfrs.join(own_lines, ["customer_id", "manufacturer_id"])
-        .select("customer_id", "base_id", "related_id")
+        customer_sets.join(own_lines, ["customer_id", "manufacturer_id"])
+        .select("customer_id", "set_id", "related_id")
         .distinct()
         .withColumn("is_buyer", F.lit(1))
     )
@@ -144,7 +166,7 @@ def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top
     candidates = salted_base.join(salted_buyers, ["set_id", "salt"])
     # ``own`` is small next to the candidates: hash it instead of sorting the candidates.
     scored = (
-        candidates.join(own.hint("shuffle_hash"), ["customer_id", "base_id", "related_id"], "left")
+        candidates.join(own.hint("shuffle_hash"), ["customer_id", "set_id", "related_id"], "left")
         .select("customer_id", "base_id", "related_id",
                 (F.col("buyers") - F.coalesce(F.col("is_buyer"), F.lit(0))).alias("popularity"))
         .filter(F.col("popularity") > 0)
