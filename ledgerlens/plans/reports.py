@@ -443,7 +443,7 @@ def streaming_open_receivables(spark: SparkSession, source_dir: str) -> DataFram
     ckpt, table = _stream_paths(spark, "streaming_open_receivables", source_dir)
     stream = sjobs.read_stream(spark, source_dir, "receivables", "receivables.parquet")
     sjobs.run_to_end(sjobs.open_receivables_stream(stream, ckpt, table))
-    return spark.read.parquet(table)
+    return sjobs.read_open_receivables(spark, table)
 
 
 def streaming_invoice_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ checkpoint folder (so a stopped job restarts where it left off without losing or
 rows) and keeps a result table current.
 
 * Aggregates run as stateful streaming aggregations with no watermark, because late rows must
-  still count.  Each micro-batch writes the complete, current result over the result table;
-  rewriting a batch after a restart gives the same table, so the sink is idempotent.
+  still count.  Small results (branch x month, day x channel) are written whole per micro-batch;
+  per-customer results are upserted for the changed customers only.  Either way, rewriting a
+  batch after a restart gives the same table, so the sink is idempotent.
 * De-duplication keeps every key seen in the state store and appends first arrivals through
   the file sink, whose commit log makes each micro-batch's output exactly-once.
 """
@@ -21,11 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import billed, channel_letter, month_label, open_receivable, qualifying_order
 from ledgerlens.functions.codes import MOBILE, TELESALES
+from ledgerlens.sources.curated import upsert
 from ledgerlens.sources.schema import SCHEMAS
 
 INVOICE_KEY = ["branch_id", "series", "invoice_no"]
 # Version of the state each job keeps; bump it when a job's aggregation changes shape.
-STATE_VERSION = "state-v1"
+STATE_VERSION = "state-v2"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
@@ -97,14 +99,37 @@ def channel_stats_stream(stream: DataFrame, checkpoint: str, table_path: str, br
 
 
 def open_receivables_stream(stream: DataFrame, checkpoint: str, table_path: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Open receivable items and balance per customer, counted whenever the rows arrive."""
+                            available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+    """Open receivable items and balance per customer, counted whenever the rows arrive.
+
+    The per-customer state lives in the checkpoint; each micro-batch emits only the customers
+    whose totals changed (update mode) and upserts them into the result table, which is bucketed
+    by customer so a batch rewrites only the buckets it touches.  Re-running a batch after a
+    restart writes the same totals again.
+    """
     agg = (
         stream.filter(open_receivable("status", "balance"))
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("open_items"), F.sum("balance").cast("decimal(28,4)").alias("open_balance"))
     )
-    return _start_complete(agg, checkpoint, table_path, "open_receivables", None, available_now)
+    bucket = {"bucket": F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")}
+
+    def write(batch: DataFrame, _epoch: int) -> None:
+        upsert(batch.sparkSession, batch, table_path, ["customer_id"], ["bucket"], bucket)
+
+    writer = (
+        agg.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .queryName("open_receivables")
+        .foreachBatch(write)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_open_receivables(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current open-receivable totals per customer."""
+    return spark.read.parquet(table_path).select("customer_id", "open_items", "open_balance")
 
 
 def invoice_dedup_stream(stream: DataFrame, checkpoint: str, table_path: str,

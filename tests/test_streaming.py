@@ -54,7 +54,8 @@ def test_billed_revenue_survives_a_restart(spark, data_dir):
 
 def test_open_receivables_survive_a_restart(spark, data_dir):
     _, parts = _deliveries(spark, data_dir, "receivables")
-    got = _run_in_two_legs(spark, parts, jobs.open_receivables_stream, "receivables")
+    got = _run_in_two_legs(spark, parts, jobs.open_receivables_stream, "receivables").select(
+        "customer_id", "open_items", "open_balance")
     everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
     expected = (
         everything.filter(F.upper(F.rtrim("status")).isin("A", "P") & (F.col("balance") > 0))
