@@ -272,6 +272,32 @@ def customer_rfm_scores(invoices: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def customer_reactivation(invoices: DataFrame, customers: DataFrame, period: Period, days: int = 90) -> DataFrame:
+    """Customers who came back in the period after more than ``days`` days without a billed purchase.
+
+    One row per customer with its first such return in the period: the purchase day, the day
+    of the purchase before it and the gap in days.  Invoices are first reduced to distinct
+    purchase days per customer, so even the busiest customer's window spans at most one row per
+    calendar day.
+    """
+    purchase_days = (
+        invoices.filter(billed("status") & F.col("customer_id").isNotNull() & (F.col("issued_at") <= ts_lit(period.end)))
+        .select("customer_id", F.col("issued_at").cast("date").alias("day"))
+        .distinct()
+    )
+    w = Window.partitionBy("customer_id").orderBy("day")
+    gaps = purchase_days.withColumn("previous_day", F.lag("day").over(w)).filter(
+        (F.col("day") >= F.lit(period.start.date())) & F.col("previous_day").isNotNull()
+        & (F.datediff("day", "previous_day") > days)
+    )
+    first = Window.partitionBy("customer_id").orderBy("day")
+    returns = gaps.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1)
+    return returns.join(customers.select("customer_id", "customer_name"), "customer_id", "left").select(
+        "customer_id", "customer_name", F.col("day").alias("returned_on"), "previous_day",
+        F.datediff("day", "previous_day").alias("gap_days"),
+    )
+
+
 BILLED_SQL = "upper(rtrim(status)) = 'F'"
 PERIOD_SQL = "issued_at BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-06-30 23:59:00'"
 
@@ -411,3 +437,18 @@ SELECT customer_id, recency_days, frequency, monetary,
   CAST(ceil(5.0 * row_number() OVER (ORDER BY monetary, customer_id) / n) AS INTEGER) AS m_score
 FROM r, n
 """
+
+CUSTOMER_REACTIVATION_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT customer_id, CAST(issued_at AS DATE) AS day FROM invoices
+  WHERE customer_id IS NOT NULL AND {BILLED_SQL} AND issued_at <= TIMESTAMP '2025-06-30 23:59:00'),
+g AS (
+  SELECT customer_id, day, lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS previous_day FROM d),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY day) AS rn FROM g
+  WHERE day >= DATE '2025-01-01' AND previous_day IS NOT NULL AND date_diff('day', previous_day, day) > 90)
+SELECT r.customer_id, c.customer_name, r.day AS returned_on, r.previous_day,
+       CAST(date_diff('day', r.previous_day, r.day) AS INTEGER) AS gap_days
+FROM r LEFT JOIN customers c ON c.customer_id = r.customer_id
+WHERE rn = 1
+"""

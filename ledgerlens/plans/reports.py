@@ -156,6 +156,11 @@ def customer_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_monthly_revenue(t["invoices"], t["customers"], S.customer_period)
 
 
+def customer_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return customers.customer_reactivation(t["invoices"], t["customers"], S.customer_period, S.inactive_days)
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.cohort_retention(_t(spark, source_dir)["invoices"], datetime(2025, 7, 1))
 
