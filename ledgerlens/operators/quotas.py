@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import Period
+from ledgerlens.functions import Period, billed
 from ledgerlens.operators.products import INVOICE_KEY, billed_headers, header_lines
 
 # Status labels of a quota: met, pending.
@@ -149,6 +149,38 @@ def quota_coverage(product_quotas: DataFrame, invoices: DataFrame, items: DataFr
     )
 
 
+def seller_quota_trend(product_quotas: DataFrame, invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Monthly product-quota attainment per seller over every month that has positive quotas.
+
+    Each distinct positive quota (seller, product, month) meets the seller's billed units of that
+    product in that calendar month (lines on branch, series and number; qty + bonus with NULLs as 0;
+    0 without sales).  Per seller and month: quota products, products that met their quota, quota
+    and units summed, and units as a percentage of the quota.
+    """
+    q = product_quotas.filter(F.col("quota") > 0).select(
+        "seller_id", "product_id", F.col("ref_year").alias("year"), F.col("ref_month").alias("month"), "quota"
+    ).distinct()
+    headers = invoices.filter(billed("status")).select(
+        "seller_id", *INVOICE_KEY, F.year("issued_at").alias("year"), F.month("issued_at").alias("month")
+    )
+    lines = items.select(*INVOICE_KEY, "product_id", (_zero("qty") + _zero("bonus_qty")).alias("units"))
+    sales = (
+        header_lines(headers, lines, full_key=True)
+        .groupBy("seller_id", "product_id", "year", "month")
+        .agg(F.sum("units").alias("units"))
+    )
+    rows = q.join(sales, ["seller_id", "product_id", "year", "month"], "left").withColumn(
+        "units", F.coalesce(F.col("units"), F.lit(0))
+    )
+    trend = rows.groupBy("seller_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("quota_products"),
+        F.count(F.when(F.col("units") >= F.col("quota"), F.lit(1))).alias("products_met"),
+        F.sum("quota").alias("quota"),
+        F.sum("units").cast("decimal(38,4)").alias("units"),
+    )
+    return trend.withColumn("attainment_pct", F.col("units").cast("double") / F.col("quota").cast("double") * F.lit(100.0))
+
+
 BILLED_SQL = "upper(rtrim(i.status)) = 'F'"
 QUOTA_PERIOD_SQL = "i.issued_at BETWEEN TIMESTAMP '2025-06-01 00:00:00' AND TIMESTAMP '2025-06-30 00:00:00'"
 
@@ -221,3 +253,21 @@ SELECT q.seller_id, q.product_id, q.quota, COALESCE(s.units, 0) AS units,
        CASE WHEN COALESCE(s.units, 0) >= q.quota THEN 'META BATIDA' ELSE 'PENDENTE' END AS status
 FROM q LEFT JOIN s ON s.seller_id = q.seller_id AND s.product_id = q.product_id
 """
+
+SELLER_QUOTA_TREND_SQL = """
+WITH q AS (SELECT DISTINCT seller_id, product_id, ref_year AS year, ref_month AS month, quota
+           FROM product_quotas WHERE quota > 0),
+s AS (
+  SELECT i.seller_id, it.product_id, CAST(year(i.issued_at) AS INTEGER) AS year,
+         CAST(month(i.issued_at) AS INTEGER) AS month,
+         SUM(COALESCE(it.qty, 0) + COALESCE(it.bonus_qty, 0)) AS units
+  FROM invoices i
+  JOIN invoice_items it ON it.branch_id = i.branch_id AND it.series = i.series AND it.invoice_no = i.invoice_no
+  WHERE upper(rtrim(i.status)) = 'F'
+  GROUP BY 1, 2, 3, 4),
+r AS (SELECT q.*, COALESCE(s.units, 0) AS units FROM q
+      LEFT JOIN s ON s.seller_id = q.seller_id AND s.product_id = q.product_id AND s.year = q.year AND s.month = q.month)
+SELECT seller_id, year, month, COUNT(*) AS quota_products, COUNT(*) FILTER (WHERE units >= quota) AS products_met,
+       SUM(quota) AS quota, SUM(units) AS units, CAST(SUM(units) AS DOUBLE) / CAST(SUM(quota) AS DOUBLE) * 100 AS attainment_pct
+FROM r GROUP BY 1, 2, 3
+"""

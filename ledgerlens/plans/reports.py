@@ -282,6 +282,11 @@ def manufacturer_quota_totals(spark: SparkSession, source_dir: str) -> DataFrame
     return quotas.manufacturer_quota_totals(manufacturer_quota_rows(spark, source_dir))
 
 
+def seller_quota_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quotas.seller_quota_trend(t["product_quotas"], t["invoices"], t["invoice_items"])
+
+
 def quota_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return quotas.quota_coverage(t["product_quotas"], t["invoices"], t["invoice_items"], S.channel_period)
