@@ -236,3 +236,32 @@ def test_repartitioning_the_input_changes_nothing(spark, data_dir):
     b = sorted(customers.customer_rfm_scores(t["invoices"].repartition(7, "invoice_no"), AS_OF).collect())
     assert a == b
     assert isinstance(a[0]["monetary"], Decimal)
+
+
+def test_one_customer_calls_equal_the_all_customer_rows(spark, data_dir):
+    from ledgerlens.sources import load_tables
+    t = load_tables(spark, f"{data_dir}/sf0.01")
+    inv, items, prods, custs, recs = (t[n] for n in ("invoices", "invoice_items", "products", "customers", "receivables"))
+    busiest = (
+        inv.filter(CUSTOMER_PERIOD.contains("issued_at")).groupBy("customer_id").count()
+        .filter(F.col("customer_id").isNotNull()).orderBy(F.desc("count"), "customer_id").first()["customer_id"]
+    )
+    purchases = products.customer_products(inv, items, prods, CUSTOMER_PERIOD)
+    pairs = [
+        (lambda c: customers.customer_recent_months(inv, custs, AS_OF, customer_id=c)),
+        (lambda c: customers.customer_monthly_revenue(inv, custs, CUSTOMER_PERIOD, customer_id=c)),
+        (lambda c: credit.open_receivables(recs, custs, AS_OF, customer_id=c)),
+        (lambda c: credit.credit_status(recs, custs, AS_OF, customer_id=c)),
+        (lambda c: products.customer_products(inv, items, prods, CUSTOMER_PERIOD, customer_id=c)),
+        (lambda c: products.customer_top_items(inv, items, prods, CUSTOMER_PERIOD, customer_id=c)),
+        (lambda c: customers.customer_profile(custs, customer_id=c)),
+    ]
+    for report in pairs:
+        one = sorted(map(tuple, report(busiest).collect()), key=repr)
+        everyone = sorted(map(tuple, report(None).filter(F.col("customer_id") == busiest).collect()), key=repr)
+        assert one == everyone and one
+    # Affinity for one customer filters the base side only; its peers still count.
+    one = sorted(map(tuple, products.product_affinity(purchases, busiest).collect()), key=repr)
+    everyone = sorted(map(tuple, products.product_affinity(purchases).filter(F.col("customer_id") == busiest).collect()),
+                      key=repr)
+    assert one == everyone and one
