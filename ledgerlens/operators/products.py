@@ -231,12 +231,15 @@ def suggested_products(purchases: DataFrame, n: int = 5, customer_id: int | None
 
 
 def customer_top_items(invoices: DataFrame, items: DataFrame, products: DataFrame, period: Period,
-                       n: int = 10, customer_id: int | None = None) -> DataFrame:
-    """Each customer's ``n`` descriptions with the highest billed quantity; shared descriptions merge."""
+                       n: int = 10, customer_id: int | None = None, full_key: bool = False) -> DataFrame:
+    """Each customer's ``n`` descriptions with the highest billed quantity; shared descriptions merge.
+
+    Lines meet headers by number alone unless ``full_key`` asks for branch, series and number.
+    """
     headers = billed_headers(invoices, period).select("customer_id", *INVOICE_KEY)
     if customer_id is not None:
         headers = headers.filter(F.col("customer_id") == F.lit(customer_id))
-    pairs = header_lines(headers, items.select(*INVOICE_KEY, "product_id", "qty"), full_key=False)
+    pairs = header_lines(headers, items.select(*INVOICE_KEY, "product_id", "qty"), full_key)
     per_product = pairs.groupBy("customer_id", "product_id").agg(F.sum("qty").alias("qty"))
     per_desc = (
         per_product.join(products.select("product_id", "description"), "product_id")

@@ -87,8 +87,10 @@ def product_quota_totals(attainment: DataFrame) -> DataFrame:
 
 
 def manufacturer_monthly_units(invoices: DataFrame, items: DataFrame, products: DataFrame,
-                               manufacturers: DataFrame, sellers: DataFrame, period: Period) -> DataFrame:
-    """Billed units per month, manufacturer and seller; lines meet headers by number alone.
+                               manufacturers: DataFrame, sellers: DataFrame, period: Period,
+                               full_key: bool = False) -> DataFrame:
+    """Billed units per month, manufacturer and seller; lines meet headers by number alone unless
+    ``full_key`` asks for branch, series and number.
 
     A line with a NULL qty or bonus adds nothing, and units is NULL when no line adds.
     """
@@ -97,7 +99,7 @@ def manufacturer_monthly_units(invoices: DataFrame, items: DataFrame, products:
     )
     lines = items.select(*INVOICE_KEY, "product_id", (F.col("qty") + F.col("bonus_qty")).alias("units"))
     per_product = (
-        header_lines(headers, lines, full_key=False)
+        header_lines(headers, lines, full_key)
         .groupBy("year", "month", "seller_id", "product_id")
         .agg(F.sum("units").alias("units"))
     )

@@ -265,3 +265,14 @@ def test_one_customer_calls_equal_the_all_customer_rows(spark, data_dir):
     everyone = sorted(map(tuple, products.product_affinity(purchases).filter(F.col("customer_id") == busiest).collect()),
                       key=repr)
     assert one == everyone and one
+
+
+def test_full_key_option_drops_other_invoices_lines(spark, data_dir):
+    from ledgerlens.sources import load_tables
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    args = (t["invoices"], t["invoice_items"], t["products"], t["manufacturers"], t["sellers"], CHANNEL_PERIOD)
+    loose = quotas.manufacturer_monthly_units(*args).agg(F.sum("units")).first()[0] or 0
+    strict = quotas.manufacturer_monthly_units(*args, full_key=True).agg(F.sum("units")).first()[0] or 0
+    assert strict <= loose
+    top = products.customer_top_items(t["invoices"], t["invoice_items"], t["products"], CUSTOMER_PERIOD, full_key=True)
+    assert top.groupBy("customer_id").count().filter("count > 10").count() == 0
