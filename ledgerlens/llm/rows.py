@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.storage import ensure_checkpoint_dir, shared_root
@@ -27,6 +27,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, also where ``use`` reads it inside a loop."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable], columns: str) -> DataFrame:
     """Turn rows of ``(doc_id, text)`` into zero or more rows each, batch by batch, without a shuffle.
 
