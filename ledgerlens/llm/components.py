@@ -1,0 +1,28 @@
+"""Connected components of an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.llm.rows import checkpointed
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``(a, b)``; a component is named by its smallest node.
+
+    Each round takes the smallest label among neighbours and then that label's own label, which halves
+    long chains. It goes on until nothing changes.
+    """
+    both = checkpointed(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
+    while True:
+        near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
+        nearer = labels.join(near, labels["node"] == near["a"]).select(
+            "node", F.col("component").alias("old"), F.least("component", "near").alias("label")
+        )
+        further = labels.select(F.col("node").alias("label"), F.col("component").alias("next"))
+        moved = checkpointed(nearer.join(further, "label").select("node", "old", F.col("next").alias("component")))
+        labels = moved.drop("old")
+        if moved.where("old != component").isEmpty():
+            return labels
