@@ -2,8 +2,8 @@
 
 1. Documents with the same set are one from here on.
 2. Two sets can only be alike if they share one of their rarest shingles (a quarter of each set), so
-   sets meet per such shingle. Every set is first tried against one likely partner, which already
-   joins most groups of copies.
+   sets meet per such shingle. Those that share one stand in a shuffled chain, and every set is first
+   tried against the likeliest of its neighbours in these chains, which joins most groups of copies.
 3. What still lies in different groups is compared in tiles: sets that share a rare shingle and have
    sizes within one band of each other. Hashed bitmaps bound their overlap from above, and only pairs
    that may pass are intersected as sorted arrays.
@@ -28,7 +28,6 @@ LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.aran
 WORDS = 5
 COMMON = 0.001  # share of documents from which on a shingle counts as common
 COMMON_IN_BATCH = 4
-TILE = 2048
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
@@ -65,15 +64,12 @@ def bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def most_shared(n: int, bits: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Upper bounds of the overlap of one set with others of the same bitmap width.
+def most_shared(n: int, x: np.ndarray, m: int, y: np.ndarray) -> int:
+    """Upper bound of the overlap of two sets of n and m shingles with bitmaps of the same width.
 
     A bit that only one of two bitmaps has stands for at least one shingle that only that set has.
     """
-    return np.minimum(
-        n - np.bitwise_count(bits & ~others).sum(1, dtype=np.int64),
-        sizes - np.bitwise_count(others & ~bits).sum(1, dtype=np.int64),
-    )
+    return min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
 
 
 def folded(bits: bytes, width: int) -> np.ndarray:
@@ -162,64 +158,42 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long")
 
 
-def likely_partner(shared: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
-    """For each set the one of its tokens' first sets whose bitmap allows the largest overlap."""
+def bounded(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose bitmaps allow a link, with the bound of their overlap."""
 
     def run(batches):
         for batch in batches:
-            a, b, n, m, left, right = (c.to_pylist() for c in batch.columns)
-            bounds = []
-            for size, other, x, y in zip(n, m, left, right):
+            n, m = (batch.column(i).to_numpy() for i in (2, 3))
+            bounds = np.zeros(batch.num_rows, np.int64)
+            for k, (x, y) in enumerate(zip(batch.column(4).to_pylist(), batch.column(5).to_pylist())):
                 width = min(len(x), len(y))
-                bounds.append(int(most_shared(size, folded(x, width), folded(y, width)[None], np.array([other]))[0]))
-            fits = may_link(np.array(n), np.array(m), np.array(bounds), percent) if n else np.array([], bool)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(bounds, pa.int64())], names=["a", "b", "bound"]).filter(pa.array(fits))
+                bounds[k] = most_shared(n[k], folded(x, width), m[k], folded(y, width))
+            found = pa.record_batch([*batch.columns[:2], pa.array(bounds)], names=["a", "b", "bound"])
+            yield found.filter(pa.array(may_link(n, m, bounds, percent)))
 
-    pairs = shared.where("first != set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
     a, b = (bitmaps.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    fit = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    both = pairs.join(a, "a").join(b, "b").where(fit)
-    bounded = both.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(run, "a long, b long, bound long")
-    return bounded.groupBy("b").agg(F.max_by("a", F.struct("bound", "a")).alias("a"))
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
+    return both.mapInArrow(run, "a long, b long, bound long")
+
+
+def size_band(n: Column, percent: int) -> Column:
+    """Sets that link lie in the same band or in neighbouring ones."""
+    return F.floor(F.log(n.cast("double")) / math.log(100 / percent)).cast("int")
 
 
 def tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that share a token and whose bitmaps allow a link.
+    """Pairs of sets in different groups that share a token and have sizes that allow a link.
 
-    ``rows`` has token, set_id, n, component and bits. Sizes of linked sets differ by less than one
-    band, so a tile holds one band and the band below it. Tiles of frequent tokens are split in blocks
-    that meet pairwise, each of about TILE sets.
+    ``rows`` has token, set_id, n and component. A tile is a token and a size band; each set meets those
+    of its own band and of the band below.
     """
-    band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent) + 1e-9).cast("int")
-    upper = rows.withColumn("band", band).withColumn("upper", F.lit(True))
-    tiles = upper.union(upper.withColumn("band", F.col("band") + 1).withColumn("upper", F.lit(False)))
-    counts = tiles.groupBy("token", "band").agg(
-        F.count("*").alias("members"),
-        F.max("upper").alias("used"),
-        (F.min("component") != F.max("component")).alias("mixed"),
-    )
-    blocks = F.ceil(F.col("members") / TILE).cast("int")
-    counts = counts.where("used and mixed").select("token", "band", blocks.alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = tiles.join(counts, ["token", "band"]).withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-
-    def compare(key: tuple, tile: pa.Table) -> pa.Table:
-        ids, sizes, groups, own, upper = (tile[c].to_numpy() for c in ("set_id", "n", "component", "own", "upper"))
-        bits = tile["bits"].to_pylist()
-        width = min(map(len, bits))
-        bits = np.stack([folded(b, width) for b in bits])
-        i, j = key[2].as_py(), key[3].as_py()
-        found: list[tuple[int, int]] = []
-        for k in np.flatnonzero(upper & (own == i)) if i == j else np.flatnonzero(own == i):
-            others = np.flatnonzero((groups != groups[k]) & (own == j) & (upper | upper[k]))
-            fits = may_link(sizes[k], sizes[others], most_shared(sizes[k], bits[k], bits[others], sizes[others]), percent)
-            found += [(min(ids[k], x), max(ids[k], x)) for x in ids[others[fits]]]
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
-
-    return dealt.groupBy("token", "band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    banded = rows.withColumn("band", size_band(F.col("n"), percent))
+    a = banded.select("token", "band", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("group_a"))
+    below = F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band")
+    b = banded.select("token", below, F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("group_b"))
+    larger = (F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b")))
+    fits = (F.col("group_a") != F.col("group_b")) & larger & (100 * F.col("n_b") >= percent * F.col("n_a"))
+    return a.join(b, ["token", "band"]).where(fits).select("a", "b").distinct()
 
 
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -231,8 +205,10 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     described = stored(describe(docs, percent), "shingle-heads")
     token = Window.partitionBy("token")
-    rows = exploded(described).withColumn("first", F.min("set_id").over(token)).withColumn("last", F.max("set_id").over(token))
-    shared = stored(rows.where("first != last").drop("last").distinct(), "shared-shingles")
+    shuffled = token.orderBy(F.xxhash64("token", "set_id"), "set_id")
+    rows = exploded(described.dropDuplicates(["set_id"])).withColumn("before", F.lag("set_id").over(shuffled))
+    rows = rows.withColumn("after", F.lead("set_id").over(shuffled)).where("before is not null or after is not null")
+    shared = stored(rows.drop("after"), "shared-shingles")
 
     def make():
         return lambda ids, texts: ((set_id(s), len(s), bitmap(s), s.tobytes()) for s in shingle_sets(texts) if len(s))
@@ -243,12 +219,14 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = stored(sets, "shingle-sets").dropDuplicates(["set_id"])
     bitmaps = sets.select("set_id", "n", "bits")
 
-    links = stored(linked(likely_partner(shared, bitmaps, percent), sets, percent), "shingle-links")
+    chains = shared.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
+    likely = bounded(chains, bitmaps, percent).groupBy("b").agg(F.max_by("a", F.struct("bound", "a")).alias("a"))
+    links = stored(linked(likely.select("a", "b"), sets, percent), "shingle-links")
     groups = components(links).select(F.col("node").alias("set_id"), "component")
-    grouped = shared.select("token", "set_id").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    grouped = shared.select("token", "set_id", "n").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = grouped.withColumn("low", F.min("component").over(token)).withColumn("high", F.max("component").over(token))
-    apart = apart.where("low != high").join(bitmaps, "set_id").select("token", "set_id", "n", "component", "bits")
-    more = stored(linked(tile_pairs(apart, percent), sets, percent), "shingle-links")
+    candidates = bounded(tile_pairs(apart.where("low != high"), percent), bitmaps, percent)
+    more = stored(linked(candidates.select("a", "b"), sets, percent), "shingle-links")
     groups = components(links.unionByName(more)).select(F.col("node").alias("set_id"), "component")
 
     members = described.select("doc_id", "n", "set_id").join(groups, "set_id", "left")
