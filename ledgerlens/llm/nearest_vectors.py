@@ -63,9 +63,9 @@ def top_scores(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
             if not len(left):
                 break
             more = left[np.argsort(-bound[left])[: 8 * READ_FIRST]]
-            yield_ids = vectors[more] @ query
+            their_scores = vectors[more] @ query
             bound[more] = -np.inf
-            read, scores = np.append(read, more), np.append(scores, yield_ids)
+            read, scores = np.append(read, more), np.append(scores, their_scores)
             bound[read] = 0
         yield query_id, ids[read], scores
 

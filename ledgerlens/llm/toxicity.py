@@ -14,8 +14,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,20 +163,17 @@ def fit(docs: DataFrame, labels: DataFrame, fold: Column, max_rows: int = LABELL
     return choose_cues(counts, names, totals, (0, 1)), weights
 
 
-def score_toxicity(docs: DataFrame, cues: dict[str, float], weights: np.ndarray) -> DataFrame:
-    """``(doc_id, score)`` for every whole text, one row per input row; a null text scores as an empty one."""
-    broadcast = docs.sparkSession.sparkContext.broadcast(cues)
+def toxicity(spark: SparkSession, text: Column, cues: dict[str, float], weights: np.ndarray) -> Column:
+    """The score of a text, from 0 to 1; a null text scores as an empty one."""
+    learned = spark.sparkContext.broadcast(cues)
 
-    def make():
-        grammar = Grammar(broadcast.value)
-
-        def rows(ids, texts):
-            for doc_id, text in zip(ids, texts):
-                yield doc_id, 1 / (1 + math.exp(-weights[0] - sum(w * x for w, x in zip(weights[1:], grammar(text)))))
-
-        return rows
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        grammar = Grammar(learned.value)
+        for texts in batches:
+            sums = np.array([grammar(text) for text in texts]).reshape(-1, len(FEATURES))
+            yield pd.Series(1 / (1 + np.exp(-weights[0] - sums @ weights[1:])))
 
-    return map_texts(docs, make, "doc_id long, score double")
+    return F.pandas_udf(score, "double")(F.coalesce(text, F.lit("")))
 
 
 def third(column: str = "doc_id") -> Column:
@@ -186,7 +185,8 @@ def document_toxicity(spark: SparkSession, source_dir: str, threshold: float = 0
     docs = read_table(spark, source_dir, "documents")
     fold = F.when(third() == 0, 0).when(third() == 2, 1)
     cues, weights = fit(docs, read_table(spark, source_dir, "labels"), fold)
-    return score_toxicity(docs, cues, weights).select(
+    scored = docs.select("doc_id", toxicity(spark, F.col("text"), cues, weights).alias("score"))
+    return scored.select(
         "doc_id",
         F.coalesce(third() == 1, F.lit(False)).alias("held_out"),
         "score",
