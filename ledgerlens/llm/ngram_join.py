@@ -26,8 +26,8 @@ from ledgerlens.llm.stretch_hash import StretchHash, mixed
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
 WORDS = 5
-COMMON = 0.001  # share of documents from which on a shingle counts as common
-COMMON_IN_BATCH = 4
+COMMON = 0.0005  # share of documents from which on a shingle counts as common
+COMMON_IN_BATCH = 2
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:

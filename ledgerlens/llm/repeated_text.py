@@ -23,9 +23,8 @@ from ledgerlens.llm.stretch_hash import StretchHash
 LENGTH = 400
 STRETCH = 160
 LONGEST_SEGMENT = 4096  # windows; longer segments, as in periodic text, are cut
-SHARD_BYTES = 6 << 20
-SHARD_SEGMENTS = 10_000
-BATCH_BYTES = 8 << 20
+SHARD_BYTES = 3 << 20
+SHARD_SEGMENTS = 5_000
 SEPARATOR = 255  # occurs in no UTF-8 text
 
 
@@ -158,15 +157,8 @@ def find_segments(docs: DataFrame) -> DataFrame:
 
     def make():
         def rows(ids, texts):
-            coded = [t.encode() for t in texts]
-            start = 0
-            while start < len(coded):
-                stop, size = start, 0
-                while stop < len(coded) and (size == 0 or size + len(coded[stop]) <= BATCH_BYTES):
-                    size, stop = size + len(coded[stop]), stop + 1
-                text, *columns = segments(coded[start:stop])
-                yield from zip((ids[start + i] for i in text.tolist()), *(c.tolist() for c in columns))
-                start = stop
+            text, *columns = segments([t.encode() for t in texts])
+            return zip((ids[i] for i in text.tolist()), *(c.tolist() for c in columns))
 
         return rows
 

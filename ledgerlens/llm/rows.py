@@ -5,13 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.storage import ensure_checkpoint_dir, shared_root
 
-TEXTS_AT_ONCE = 2000
+BYTES_AT_ONCE = 1 << 20
 ARROW_TYPES = {
     "long": pa.int64(),
     "int": pa.int32(),
@@ -37,7 +39,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable], columns: str) -> Da
 
     ``make()`` runs once per task and returns a function from a list of ids and a list of texts to an
     iterable of tuples that match ``columns``, a list like ``"doc_id long, n long"``. A null text
-    arrives as an empty string. Only ``doc_id`` and ``text`` are read; other columns play no part.
+    arrives as an empty string. Lists hold about BYTES_AT_ONCE of text, or one longer text. Only ``doc_id`` and ``text`` are read; other columns play no part.
     """
     fields = [c.strip().rsplit(" ", 1) for c in columns.split(",")]
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
@@ -45,8 +47,12 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable], columns: str) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_texts = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            if not batch.num_rows:
+                continue
+            part_of = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+            starts = np.flatnonzero(np.diff(part_of, prepend=-1)).tolist()
+            for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+                part = batch.slice(start, stop - start)
                 rows = list(of_texts(part.column(0).to_pylist(), part.column(1).to_pylist()))
                 if rows:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
