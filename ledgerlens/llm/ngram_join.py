@@ -28,6 +28,7 @@ LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.aran
 WORDS = 5
 COMMON = 0.0005  # share of documents from which on a shingle counts as common
 COMMON_IN_BATCH = 2
+SLOTS = 1 << 22
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
@@ -144,6 +145,25 @@ def exploded(described: DataFrame) -> DataFrame:
     return sets.mapInArrow(run, "token long, set_id long, n long")
 
 
+def named_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``sets`` without most of those that no pair names, so that joins move few of them.
+
+    At most SLOTS numbers reach the driver. Sets that share a slot with a named one stay, so a very
+    large number of pairs only makes the filter weaker.
+    """
+    slot = F.pmod(F.explode(F.array("a", "b")), F.lit(SLOTS)).cast("int").alias("slot")
+    used = np.zeros(SLOTS, bool)
+    used[pairs.select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    broadcast = sets.sparkSession.sparkContext.broadcast(np.packbits(used))
+
+    def run(batches):
+        named = np.unpackbits(broadcast.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(named[batch.column(0).to_numpy() % SLOTS]))
+
+    return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, shingles binary")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are alike, by exact intersection."""
 
@@ -154,7 +174,9 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             sizes = (np.array([len(s) for s in side], np.int64) for side in (left, right))
             yield batch.select(["a", "b"]).filter(pa.array(may_link(*sizes, shared, percent)))
 
-    a, b = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
+    pairs = stored(pairs, "shingle-pairs")
+    named = named_sets(pairs, sets)
+    a, b = (named.select(F.col("set_id").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
     return pairs.join(b, "b").join(a, "a").select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long")
 
 
@@ -216,7 +238,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     wanted = described.join(shared.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = map_texts(texts, make, "set_id long, n long, bits binary, shingles binary")
-    sets = stored(sets, "shingle-sets").dropDuplicates(["set_id"])
+    sets = stored(sets.dropDuplicates(["set_id"]), "shingle-sets")
     bitmaps = sets.select("set_id", "n", "bits")
 
     chains = shared.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
