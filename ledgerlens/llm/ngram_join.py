@@ -151,7 +151,7 @@ def named_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     At most SLOTS numbers reach the driver. Sets that share a slot with a named one stay, so a very
     large number of pairs only makes the filter weaker.
     """
-    slot = F.pmod(F.explode(F.array("a", "b")), F.lit(SLOTS)).cast("int").alias("slot")
+    slot = F.explode(F.transform(F.array("a", "b"), lambda x: F.pmod(x, F.lit(SLOTS)).cast("int"))).alias("slot")
     used = np.zeros(SLOTS, bool)
     used[pairs.select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
     broadcast = sets.sparkSession.sparkContext.broadcast(np.packbits(used))
