@@ -237,8 +237,9 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     wanted = described.join(shared.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = texts.dropDuplicates(["doc_id", "text"])  # repeated rows; the join has already put them together
     sets = map_texts(texts, make, "set_id long, n long, bits binary, shingles binary")
-    sets = stored(sets.dropDuplicates(["set_id"]), "shingle-sets")
+    sets = stored(sets, "shingle-sets")
     bitmaps = sets.select("set_id", "n", "bits")
 
     chains = shared.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
