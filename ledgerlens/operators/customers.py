@@ -115,22 +115,25 @@ def customer_search(invoices: DataFrame, customers: DataFrame, customer_sellers:
                     seller_id: int | None = None, n: int = 50) -> DataFrame:
     """Customers whose id or name contains ``term`` (ignoring case), with each assigned seller.
 
+    In ``term``, ``%`` stands for any text and ``_`` for any character. A ``seller_id`` that names no
+    seller gives no rows.
+
     Every bridge row adds the customer's whole period revenue again, as the portfolio screen
     shows it; customers without sales show 0 and customers without a seller a NULL name.
     """
     found = customers.select("customer_id", "customer_name", "tax_id")
     if term:
-        needle = F.lit(term.lower())
+        pattern = f"%{term.lower()}%"
         found = found.filter(
-            F.lower(F.col("customer_id").cast("string")).contains(needle)
-            | F.coalesce(F.lower(F.col("customer_name")).contains(needle), F.lit(False))
+            F.lower(F.col("customer_id").cast("string")).like(pattern)
+            | F.coalesce(F.lower(F.col("customer_name")).like(pattern), F.lit(False))
         )
     bridge = customer_sellers.select("tax_id", F.col("seller_id").alias("bridge_seller"))
     with_seller = found.join(bridge, "tax_id", "left").join(
-        sellers.select(F.col("seller_id").alias("bridge_seller"), "seller_name"), "bridge_seller", "left"
+        sellers.select(F.col("seller_id").alias("bridge_seller"), "seller_id", "seller_name"), "bridge_seller", "left"
     )
     if seller_id is not None:
-        with_seller = with_seller.filter(F.col("bridge_seller") == F.lit(seller_id))
+        with_seller = with_seller.filter(F.col("seller_id") == F.lit(seller_id))
     # Only the matched customers' invoices are aggregated.
     revenue = (
         _billed_in(invoices, period)
@@ -357,19 +360,6 @@ BOTTOM_CUSTOMERS_SQL = f"""
 {CUSTOMER_REVENUE_SQL} ORDER BY revenue ASC, customer_id LIMIT 10
 """
 
-CUSTOMER_SEARCH_SQL = f"""
-SELECT c.customer_id, c.customer_name, s.seller_name, SUM(COALESCE(i.total, 0)) AS revenue
-FROM customers c
-LEFT JOIN customer_sellers cs ON cs.tax_id = c.tax_id
-LEFT JOIN sellers s ON s.seller_id = cs.seller_id
-LEFT JOIN invoices i ON i.customer_id = c.customer_id AND upper(rtrim(i.status)) = 'F'
-     AND i.issued_at BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-06-30 23:59:00'
-WHERE CAST(c.customer_id AS VARCHAR) ILIKE '%12%' OR c.customer_name ILIKE '%12%'
-GROUP BY c.customer_id, c.customer_name, s.seller_name
-ORDER BY revenue DESC, c.customer_id, s.seller_name NULLS FIRST
-LIMIT 50
-"""
-
 CUSTOMER_PROFILE_SQL = "SELECT customer_id, customer_name, credit_limit FROM customers"
 
 CUSTOMER_RECENT_MONTHS_SQL = f"""

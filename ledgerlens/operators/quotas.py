@@ -186,29 +186,21 @@ def seller_quota_trend(product_quotas: DataFrame, invoices: DataFrame, items: Da
 BILLED_SQL = "upper(rtrim(i.status)) = 'F'"
 QUOTA_PERIOD_SQL = "i.issued_at BETWEEN TIMESTAMP '2025-06-01 00:00:00' AND TIMESTAMP '2025-06-30 00:00:00'"
 
-PRODUCT_QUOTA_ATTAINMENT_SQL = f"""
-SELECT s.seller_name, q.seller_id, q.product_id, p.description, q.quota,
-       SUM(COALESCE(it.qty, 0) + COALESCE(it.bonus_qty, 0)) AS units,
-       GREATEST(q.quota - SUM(COALESCE(it.qty, 0) + COALESCE(it.bonus_qty, 0)), 0) AS shortfall,
-       CASE WHEN SUM(COALESCE(it.qty, 0) + COALESCE(it.bonus_qty, 0)) >= q.quota
-            THEN 'META BATIDA' ELSE 'PENDENTE' END AS status,
-       SUM(COALESCE(it.net_amount, 0) - COALESCE(it.tax_st, 0) - COALESCE(it.tax_st_res, 0)) AS net_revenue
-FROM product_quotas q
-JOIN sellers s ON s.seller_id = q.seller_id
-JOIN products p ON p.product_id = q.product_id
-JOIN invoices i ON i.seller_id = q.seller_id
-JOIN invoice_items it ON it.branch_id = i.branch_id AND it.series = i.series
-                     AND it.invoice_no = i.invoice_no AND it.product_id = q.product_id
-WHERE q.ref_year = 2025 AND q.ref_month = 6 AND q.quota > 0 AND {BILLED_SQL} AND {QUOTA_PERIOD_SQL}
-GROUP BY s.seller_name, q.seller_id, q.product_id, p.description, q.quota
-ORDER BY s.seller_name, net_revenue DESC
-"""
-
 PRODUCT_QUOTA_TOTALS_SQL = f"""
-SELECT COALESCE(SUM(net_revenue), 0) AS net_revenue,
+WITH targets AS (
+  SELECT seller_id, product_id, quota, COUNT(*) AS copies FROM product_quotas
+  WHERE ref_year = 2025 AND ref_month = 6 AND quota > 0
+    AND seller_id IN (SELECT seller_id FROM sellers) AND product_id IN (SELECT product_id FROM products)
+  GROUP BY ALL),
+sold AS (
+  SELECT i.seller_id, l.product_id, SUM(COALESCE(l.qty, 0) + COALESCE(l.bonus_qty, 0)) AS units,
+         SUM(COALESCE(l.net_amount, 0) - COALESCE(l.tax_st, 0) - COALESCE(l.tax_st_res, 0)) AS net
+  FROM invoice_items l JOIN invoices i USING (branch_id, series, invoice_no)
+  WHERE {BILLED_SQL} AND {QUOTA_PERIOD_SQL} GROUP BY ALL)
+SELECT COALESCE(SUM(net * copies), 0) AS net_revenue,
        CAST(COALESCE(trunc(SUM(quota)), 0) AS BIGINT) AS quota,
-       CAST(COALESCE(trunc(SUM(units)), 0) AS BIGINT) AS units
-FROM ({PRODUCT_QUOTA_ATTAINMENT_SQL}) a
+       CAST(COALESCE(trunc(SUM(units * copies)), 0) AS BIGINT) AS units
+FROM targets JOIN sold USING (seller_id, product_id)
 """
 
 MANUFACTURER_MONTHLY_UNITS_SQL = f"""

@@ -116,5 +116,4 @@ SELECT a.active_customers, n.new_customers, i.inactive_customers, t.avg_ticket F
 """
 
 CHANNEL_COMPARISON_SQL = channels.CHANNEL_COMPARISON_SQL
-PRODUCT_QUOTA_ATTAINMENT_SQL = quotas.PRODUCT_QUOTA_ATTAINMENT_SQL
 MANUFACTURER_QUOTA_ATTAINMENT_SQL = quotas.MANUFACTURER_QUOTA_ATTAINMENT_SQL

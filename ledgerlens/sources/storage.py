@@ -32,5 +32,6 @@ def job_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
     """A folder for one job's outputs; keyed by the source so two inputs never share state."""
     parts = [shared_root(spark), APP_FOLDER, job]
     if source is not None:
-        parts.append(hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
+        place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+        parts.append(hashlib.sha1(place.encode()).hexdigest()[:12])
     return os.path.join(*parts)

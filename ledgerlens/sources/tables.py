@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from ledgerlens.sources.schema import SCHEMAS, TABLE_NAMES
 
@@ -15,7 +15,8 @@ from ledgerlens.sources.schema import SCHEMAS, TABLE_NAMES
 def conform(df: DataFrame, schema: StructType, strict: bool = True) -> DataFrame:
     """Select the declared columns with their declared types.
 
-    With ``strict`` a non-NULL value that does not fit its type (overflow, bad text) stops the job
+    With ``strict`` a non-NULL value that does not fit its type (overflow, bad text, digits that the
+    type would round away) stops the job
     through ``raise_error`` instead of silently becoming NULL, whatever the session's ANSI setting.
     """
     cols: list[Column] = []
@@ -26,8 +27,11 @@ def conform(df: DataFrame, schema: StructType, strict: bool = True) -> DataFrame
             continue
         converted = raw.try_cast(field.dataType)
         if strict:
+            misfit = converted.isNull()
+            if isinstance(df.schema[field.name].dataType, NumericType):
+                misfit = misfit | (converted.try_cast(df.schema[field.name].dataType) != raw)
             converted = F.when(
-                raw.isNotNull() & converted.isNull(),
+                raw.isNotNull() & misfit,
                 F.raise_error(
                     F.concat(
                         F.lit(f"value does not fit {field.name} {field.dataType.simpleString()}: "),

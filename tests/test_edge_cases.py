@@ -163,6 +163,13 @@ def test_search_repeats_revenue_per_bridge_row(spark):
             customers.customer_search(invoices, custs, bridge, sellers_df, CUSTOMER_PERIOD, "12").collect()}
     assert rows == {"X": money(200), "Y": money(100)}
 
+    def found(**options):
+        return customers.customer_search(invoices, custs, bridge, sellers_df, CUSTOMER_PERIOD, **options).count()
+
+    assert found(seller_id=987654) == 0  # named by no seller
+    assert found(term="1%2") >= found(term="12") > 0
+    assert found(term="_" * 500) == 0
+
 
 def test_channels_use_the_upper_cased_first_letter(spark):
     orders = frame(spark, "sales_orders", [

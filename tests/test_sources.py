@@ -11,6 +11,8 @@ from ledgerlens.sources import load_tables, read_table
 from ledgerlens.sources.curated import load_sales_tables, merge_invoice_batch, read_merged_invoices
 from ledgerlens.sources.files import read_report, write_report
 from ledgerlens.sources.jdbc import ingest_jdbc_snapshot, read_jdbc
+from ledgerlens.sources.schema import SCHEMAS
+from ledgerlens.sources.tables import conform
 from ledgerlens.operators.revenue import BRANCH_MONTHLY_REVENUE_SCHEMA, branch_monthly_revenue
 from oracle import assert_same_rows, rows_of_spark
 
@@ -32,13 +34,27 @@ def test_curated_tables_keep_every_row_and_normalise_codes(spark, data_dir):
     assert again == {k: v[1] for k, v in counts.items()}
 
 
-def test_values_that_do_not_fit_the_schema_fail_the_load(spark):
-    folder = scratch()
-    # Made-up raw table whose branch id overflows the declared int column.
-    spark.createDataFrame([(2**40, "1", 1)], "branch_id bigint, series string, invoice_no bigint").write.parquet(
-        os.path.join(folder, "invoices.parquet"))
-    with pytest.raises(Exception):
-        read_table(spark, folder, "invoices").collect()
+@pytest.mark.parametrize("column, kind, value", [
+    ("branch_id", "bigint", 2**40),  # overflows the declared int
+    ("branch_id", "double", 1.9),  # a fraction in a whole number
+    ("total", "double", 2.123456),  # more decimals than declared
+])
+def test_values_that_do_not_fit_the_schema_fail_the_load(spark, column, kind, value):
+    # Made-up invoice with every declared column, one of them delivered in a wider type.
+    row = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["invoices"]))
+    fits, misfit = (row.withColumn(column, F.lit(v).cast(kind)) for v in (2, value))
+    assert conform(fits, SCHEMAS["invoices"]).first()[column] == 2
+    with pytest.raises(Exception, match="does not fit"):
+        conform(misfit, SCHEMAS["invoices"]).collect()
+
+
+def test_merge_keeps_series_that_look_like_numbers_apart(spark):
+    row = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["invoices"]))
+    batch = row.withColumns({"branch_id": F.lit(0), "invoice_no": F.lit(7).cast("long"), "series": F.explode(F.array(F.lit("01"), F.lit("1")))})
+    path = os.path.join(scratch(), "curated")
+    for _ in range(2):
+        merge_invoice_batch(spark, batch, path)
+    assert sorted(r.series for r in read_merged_invoices(spark, path).collect()) == ["01", "1"]
 
 
 def test_report_files_read_back_to_the_same_rows(spark, data_dir):
