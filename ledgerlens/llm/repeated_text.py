@@ -4,8 +4,8 @@ Every window of LENGTH bytes has an anchor: the smallest hash among the short st
 Equal windows have equal anchors, so text is cut into segments of windows with one anchor, and only
 segments whose anchor occurs again can hold a repeat. Those are dealt to shards by anchor. Each shard
 builds a suffix array and the common prefixes of neighbours; a window is repeated where a neighbour
-shares LENGTH bytes. Anchors with more segments than a shard takes are spread over several, which are
-merged by looking up the digests of their windows in each other's sorted digests.
+shares LENGTH bytes. Anchors with more segments than a shard takes are spread over several, and windows
+that equal one of another shard are found by grouping their digests.
 """
 
 from __future__ import annotations
