@@ -3,7 +3,8 @@
 1. Documents with the same set are one from here on.
 2. Two sets can only be alike if they share one of their rarest shingles (a quarter of each set), so
    sets meet per such shingle. Those that share one stand in a shuffled chain, and every set is first
-   tried against the likeliest of its neighbours in these chains, which joins most groups of copies.
+   tried against a few of its neighbours in these chains, which joins most groups of copies. A second
+   turn does the same between the groups found so far.
 3. What still lies in different groups is compared in tiles: sets that share a rare shingle and have
    sizes within one band of each other. Hashed bitmaps bound their overlap from above, and only pairs
    that may pass are intersected as sorted arrays.
@@ -16,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
@@ -198,6 +199,59 @@ def bounded(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long, bound long")
 
 
+def beside(rows: DataFrame) -> DataFrame:
+    """Rows ``(token, set_id, n, component)`` whose token other sets have too, and ``before``.
+
+    ``before`` is the set next to it in a shuffled order of the token's sets, null if that is in the same
+    component. Sorting splits a token that very many sets have over several partitions. A partition's first
+    and last row stay in any case, as their neighbours may lie in the next one.
+    """
+
+    def run(batches):
+        part, done = None, 0  # rows from the last one written on; how many of them are written
+        for batch in batches:
+            part = pa.Table.from_batches([batch] if part is None else [*part.to_batches(), batch])
+            if part.num_rows > done + 1:
+                yield from chained(part, done, part.num_rows - 1)
+                part, done = part.slice(part.num_rows - 2), 1
+        if part is not None and part.num_rows:
+            yield from chained(part, done, part.num_rows)
+
+    def chained(part: pa.Table, start: int, stop: int):
+        token, set_id, component = (part[c].to_numpy() for c in ("token", "set_id", "component"))
+        same = np.concatenate(([True], token[1:] == token[:-1], [True]))
+        joins = np.concatenate(([False], same[1:-1] & (component[1:] != component[:-1])))
+        before = pa.array(np.roll(set_id, 1), mask=~joins)
+        kept = (same[:-1] | same[1:])[start:stop]
+        yield from part.append_column("before", before).slice(start, stop - start).filter(pa.array(kept)).to_batches()
+
+    order = ["token", F.xxhash64("token", "set_id")]
+    dealt = rows.select("token", "set_id", "n", "component").repartitionByRange(*order).sortWithinPartitions(*order)
+    return dealt.mapInArrow(run, "token long, set_id long, n long, component long, before long")
+
+
+def likely_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between neighbours in the chains of ``beside``.
+
+    Of its neighbours that the bitmaps allow, each set tries the likeliest and two random ones. Nearest
+    neighbours alone would leave a large group of near copies in very many small parts.
+    """
+    chains = rows.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
+    near = bounded(chains, sets.select("set_id", "n", "bits"), percent).groupBy("b")
+    some = near.agg(F.max_by("a", F.struct("bound", "a")), *(F.min_by("a", F.xxhash64("a", "b", F.lit(k))) for k in range(2)))
+    tried = some.select("b", F.explode(F.array_distinct(F.array(*some.columns[1:]))).alias("a"))
+    return stored(linked(tried.select("a", "b"), sets, percent), "shingle-links")
+
+
+def still_apart(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with their components over ``links``, without tokens that lie in one component."""
+    groups = components(links).select(F.col("node").alias("set_id"), "component")
+    grouped = rows.select("token", "set_id", "n").join(groups, "set_id", "left")
+    grouped = stored(grouped.withColumn("component", F.coalesce("component", "set_id")), "shared-shingles")
+    spread = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return grouped.join(spread.where("low != high").select("token"), "token", "left_semi")
+
+
 def size_band(n: Column, percent: int) -> Column:
     """Sets that link lie in the same band or in neighbouring ones."""
     return F.floor(F.log(n.cast("double")) / math.log(100 / percent)).cast("int")
@@ -226,11 +280,8 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     stays null and lends its component no name. Rows with the same text are linked, copies included.
     """
     described = stored(describe(docs, percent), "shingle-heads")
-    token = Window.partitionBy("token")
-    shuffled = token.orderBy(F.xxhash64("token", "set_id"), "set_id")
-    rows = exploded(described.dropDuplicates(["set_id"])).withColumn("before", F.lag("set_id").over(shuffled))
-    rows = rows.withColumn("after", F.lead("set_id").over(shuffled)).where("before is not null or after is not null")
-    shared = stored(rows.drop("after"), "shared-shingles")
+    rows = exploded(described.dropDuplicates(["set_id"])).withColumn("component", F.col("set_id"))
+    shared = stored(beside(rows), "shared-shingles")
 
     def make():
         return lambda ids, texts: ((set_id(s), len(s), bitmap(s), s.tobytes()) for s in shingle_sets(texts) if len(s))
@@ -240,15 +291,10 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = texts.dropDuplicates(["doc_id", "text"])  # repeated rows; the join has already put them together
     sets = map_texts(texts, make, "set_id long, n long, bits binary, shingles binary")
     sets = stored(sets, "shingle-sets")
-    bitmaps = sets.select("set_id", "n", "bits")
 
-    chains = shared.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
-    likely = bounded(chains, bitmaps, percent).groupBy("b").agg(F.max_by("a", F.struct("bound", "a")).alias("a"))
-    links = stored(linked(likely.select("a", "b"), sets, percent), "shingle-links")
-    groups = components(links).select(F.col("node").alias("set_id"), "component")
-    grouped = shared.select("token", "set_id", "n").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    apart = grouped.withColumn("low", F.min("component").over(token)).withColumn("high", F.max("component").over(token))
-    candidates = bounded(tile_pairs(apart.where("low != high"), percent), bitmaps, percent)
+    links = likely_links(shared, sets, percent)
+    links = links.unionByName(likely_links(stored(beside(still_apart(shared, links)), "shared-shingles"), sets, percent))
+    candidates = bounded(tile_pairs(still_apart(shared, links), percent), sets.select("set_id", "n", "bits"), percent)
     more = stored(linked(candidates.select("a", "b"), sets, percent), "shingle-links")
     groups = components(links.unionByName(more)).select(F.col("node").alias("set_id"), "component")
 

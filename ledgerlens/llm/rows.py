@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.storage import ensure_checkpoint_dir, shared_root
 
 BYTES_AT_ONCE = 1 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ARROW_TYPES = {
     "long": pa.int64(),
     "int": pa.int32(),
@@ -64,11 +65,17 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable], columns: str) -> Da
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
 
-    Lineage ends there, so a lost executor costs no recomputation, and later steps see fixed rows.
+    Lineage ends there, so a lost executor costs no recomputation, and later steps see fixed rows. Shuffle
+    files of the write go as soon as it is done; nothing reads them again.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/ledgerlens/{job}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
