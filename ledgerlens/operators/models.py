@@ -13,13 +13,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import Period, billed, days_between, ts_lit
-from ledgerlens.functions.dates import add_months
 from ledgerlens.functions.ranking import global_position
 from ledgerlens.operators.products import INVOICE_KEY, header_lines
 from ledgerlens.sources.storage import ensure_checkpoint_dir
@@ -94,50 +92,31 @@ def customer_segments_kmeans(invoices: DataFrame, period: Period, recency_to: da
 # Product recommendations ---------------------------------------------------------------------
 
 def purchase_strength(invoices: DataFrame, items: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Quantity bought per customer and product with ``start <= issued_at < end``, kept when positive."""
-    return strength_between(monthly_purchases(invoices, items, start, end), start, end)
-
-
-def monthly_purchases(invoices: DataFrame, items: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Quantity per customer, product and month start, for billed invoices with ``start <= issued_at < end``."""
+    """Positive quantity per customer and product, from billed invoices with ``start <= issued_at < end``."""
     headers = invoices.filter(
         billed("status") & F.col("customer_id").isNotNull()
         & (F.col("issued_at") >= ts_lit(start)) & (F.col("issued_at") < ts_lit(end))
-    ).select("customer_id", *INVOICE_KEY, F.trunc("issued_at", "month").alias("month"))
+    ).select("customer_id", *INVOICE_KEY)
     lines = items.filter(F.col("product_id").isNotNull()).select(*INVOICE_KEY, "product_id", "qty")
     return (
         header_lines(headers, lines, full_key=True)
-        .groupBy("customer_id", "product_id", "month")
-        .agg(F.sum("qty").alias("qty"))
-    )
-
-
-def strength_between(monthly: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Positive quantity per customer and product over the whole months in ``[start, end)``."""
-    return (
-        monthly.filter((F.col("month") >= F.lit(start.date())) & (F.col("month") < F.lit(end.date())))
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("qty").cast("double").alias("strength"))
+        .agg(F.sum("qty").alias("strength"))
         .filter(F.col("strength") > 0)
     )
 
 
-def _dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Map ids to dense 0-based ints for ALS, with distributed global positions."""
-    ids = df.select(col).distinct()
-    return global_position(ids, [F.asc(col)], name=name).select(col, (F.col(name) - 1).cast("int").alias(name))
-
-
 def popular_unbought(strength: DataFrame, n: int = 10) -> DataFrame:
-    """Each customer's ``n`` most-bought products (by distinct buyers, ties to the smaller id) it has
-    not bought itself, exactly and without pairing customers with the catalogue.
+    """Each customer's ``n`` most popular products it has not bought itself, exactly and without pairing
+    customers with the catalogue. Popularity is the number of buyers, then the quantity they bought, then
+    the smaller id.
 
     Products get global popularity ranks.  If a customer's bought ranks are r_1 < ... < r_m, then
     r_i - i unbought products precede r_i, so its k-th unbought product has rank
     k + #{i : r_i - i < k}; that is evaluated on the customer's own array of ranks.
     """
-    popularity = strength.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    ranks = global_position(popularity, [F.desc("buyers"), F.asc("product_id")], name="prank")
+    popularity = strength.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"), F.sum("strength").alias("qty"))
+    ranks = global_position(popularity, [F.desc("buyers"), F.desc("qty"), F.asc("product_id")], name="prank")
     bought = strength.select("customer_id", "product_id").join(ranks.select("product_id", "prank"), "product_id")
     per_user = bought.groupBy("customer_id").agg(F.array_sort(F.collect_list("prank")).alias("ranks"))
     gaps = F.transform("ranks", lambda r, i: r - (i + 1))
@@ -151,93 +130,11 @@ def popular_unbought(strength: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def als_unbought(strength: DataFrame, n: int = 10, rank: int = 8, reg: float = 0.1, alpha: float = 0.5,
-                 seed: int = 3, only: DataFrame | None = None) -> DataFrame:
-    """Each customer's top ``n`` unbought products by implicit-feedback ALS preference.
-
-    ALS proposes a list per customer; already-bought products are removed.  Customers left with
-    fewer than ``n`` are asked again with a list four times longer, until the whole catalogue is
-    covered, so nobody is cut short by a fixed candidate cap.
-    """
-    users = _dense_index(strength, "customer_id", "u")
-    products = _dense_index(strength, "product_id", "p")
-    train = strength.join(users, "customer_id").join(products, "product_id")
-    train = train.withColumn("rating", F.log1p("strength")).checkpoint(eager=True)
-    model = ALS(userCol="u", itemCol="p", ratingCol="rating", implicitPrefs=True, rank=rank, regParam=reg,
-                alpha=alpha, seed=seed, coldStartStrategy="drop", nonnegative=True).fit(train)
-    n_products = products.count()
-    bought = train.select("u", "p")
-
-    def top_unbought(recs: DataFrame) -> DataFrame:
-        flat = recs.select("u", F.posexplode("recommendations").alias("pos", "r")).select(
-            "u", "pos", F.col("r")["p"].alias("p")
-        )
-        fresh = flat.join(bought, ["u", "p"], "left_anti")
-        w = Window.partitionBy("u").orderBy("pos")
-        return fresh.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).drop("pos")
-
-    width = min(n_products, 4 * n)
-    if only is not None:
-        users = users.join(only.select("customer_id"), "customer_id", "left_semi")
-        first = model.recommendForUserSubset(users.select("u"), width)
-    else:
-        first = model.recommendForAllUsers(width)
-    picked = top_unbought(first).checkpoint(eager=True)
-    results = [picked]
-    while width < n_products:
-        short = picked.groupBy("u").agg(F.count(F.lit(1)).alias("got")).filter(F.col("got") < n)
-        missing = users.select("u").join(picked.select("u").distinct(), "u", "left_anti")
-        again = short.select("u").unionByName(missing)
-        if again.limit(1).count() == 0:
-            break
-        width = min(n_products, width * 4)
-        redo = top_unbought(model.recommendForUserSubset(again, width)).checkpoint(eager=True)
-        results = [r.join(again, "u", "left_anti") for r in results] + [redo]
-        picked = redo
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.join(users, "u").join(products, "p").select("customer_id", F.col("rank").cast("int"), "product_id")
-
-
-def judged_customers(train: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Customers with training purchases who buy a product later that they had not bought, and those buys."""
-    new = later.select("customer_id", "product_id").join(train.select("customer_id", "product_id"),
-                                                        ["customer_id", "product_id"], "left_anti")
-    new = new.join(train.select("customer_id").distinct(), "customer_id", "left_semi")
-    return new.select("customer_id").distinct(), new
-
-
-def hit_rate(recs: DataFrame, judged: DataFrame, new: DataFrame) -> tuple[float, int]:
-    """Share of judged customers who bought at least one recommended product."""
-    hits = recs.join(new, ["customer_id", "product_id"]).select("customer_id").distinct()
-    n, h = judged.count(), hits.count()
-    return (h / n if n else 0.0), n
-
-
 def product_recommendations(invoices: DataFrame, items: DataFrame, start: datetime, end: datetime,
                             n: int = 10) -> DataFrame:
-    """Ten products per customer it has not bought, learned from purchase quantities up to ``end``.
-
-    Two recommenders compete on the last month before ``end``, each trained on the months before
-    it: buyer popularity (customers mostly add what many others buy) and implicit-feedback ALS
-    (personal taste).  ALS is used only when its hit rate there beats popularity by two standard
-    errors; otherwise the popularity model, refit on the whole window, recommends.  Purchases are
-    aggregated per month once and every window is cut from that.
-    """
+    """``n`` products per customer it has not bought, learned from purchases with ``start <= issued_at < end``."""
     ensure_checkpoint_dir(invoices.sparkSession)
-    val_start = add_months(end, -1)
-    monthly = monthly_purchases(invoices, items, start, end).checkpoint(eager=True)
-    early = strength_between(monthly, start, val_start).checkpoint(eager=True)
-    judged, new = judged_customers(early, strength_between(monthly, val_start, end))
-    judged = judged.checkpoint(eager=True)
-    pop_rate, n_judged = hit_rate(popular_unbought(early, n), judged, new)
-    als_rate, _ = hit_rate(als_unbought(early, n, only=judged), judged, new)
-    margin = 2.0 * (max(pop_rate * (1.0 - pop_rate), 1e-9) / max(n_judged, 1)) ** 0.5
-    strength = strength_between(monthly, start, end)
-    if als_rate > pop_rate + margin:
-        return als_unbought(strength.checkpoint(eager=True), n)
-    return popular_unbought(strength, n)
+    return popular_unbought(purchase_strength(invoices, items, start, end).checkpoint(), n)
 
 
 # Churn risk ----------------------------------------------------------------------------------
