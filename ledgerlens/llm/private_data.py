@@ -123,43 +123,51 @@ def identifiers(text: Column) -> Column:
     return F.coalesce(F.transform(mixed, described), F.array().cast("array<struct<value:string,label:string,form:string,start:int,end:int>>"))
 
 
-def trusted_patterns(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, share: float = 0.001) -> list[str]:
-    """Patterns of which at least ``confidence`` of the distinct identifiers are known to be private.
+def trusted_patterns(found: DataFrame, rounds: int = 3, confidence: float = 0.8) -> DataFrame:
+    """The column ``pattern``: those of which at least ``confidence`` of the distinct identifiers are known to be private.
 
     Identifiers and patterns form a graph. Seeds are known first; each round scores all patterns and
-    then knows every identifier inside a trusted one. A pattern must hold ``share`` of the distinct
-    identifiers, so at most ``2 / share`` short strings come back, whatever the corpus size.
+    then knows every identifier inside a trusted one. All identifiers that match a seed rule share a
+    pattern that holds no others, so they are always found. Size plays no part: a pattern below five
+    identifiers is trusted only if all of them are known already.
     """
-    found = docs.select(F.explode(identifiers(F.col("text"))).alias("i")).select("i.value", "i.label", "i.form")
     seed = F.col("value").rlike(SEED_FORM) | F.coalesce(F.rtrim("label", F.lit("=")).isin(*SEED_LABELS), F.lit(False))
     edges = found.select("value", F.explode(F.array_compact(F.array("label", "form"))).alias("pattern"), seed.alias("seed"))
     graph = stored(edges.groupBy("value", "pattern").agg(F.max("seed").alias("seed")), "identifier-patterns")
-    least = share * graph.select(F.count_distinct("value")).first()[0]
     known = graph.groupBy("value").agg(F.max("seed").alias("known"))
-    trusted: list[str] = []
+    size = 0
     for _ in range(rounds):
-        scored = graph.join(known, "value").groupBy("pattern").agg(F.avg(F.col("known").cast("int")).alias("score"), F.count("*").alias("n"))
-        now = [r["pattern"] for r in scored.where((F.col("score") >= confidence) & (F.col("n") >= least)).collect()]
-        if set(now) == set(trusted):
+        scored = graph.join(known, "value").groupBy("pattern").agg(F.avg(F.col("known").cast("int")).alias("score"))
+        trusted = stored(scored.where(F.col("score") >= confidence).select("pattern"), "trusted-patterns")
+        before, size = size, trusted.count()
+        if size == before:  # trusted patterns stay trusted, so the set is the same
             break
-        trusted = sorted(now)
-        known = graph.groupBy("value").agg(F.max(F.col("seed") | F.col("pattern").isin(trusted)).alias("known"))
+        marked = graph.join(trusted.withColumn("trusted", F.lit(True)), "pattern", "left")
+        known = marked.groupBy("value").agg(F.max(F.col("seed") | F.col("trusted").isNotNull()).alias("known"))
     return trusted
 
 
-def private_spans(docs: DataFrame, patterns: list[str]) -> DataFrame:
+def learned_spans(docs: DataFrame) -> DataFrame:
+    """``text_sha256`` and ``learned``, the identifiers inside trusted patterns, for each text that has any."""
+    text = F.coalesce("text", F.lit(""))
+    places = docs.select(F.sha2(text, 256).alias("text_sha256"), F.explode(identifiers(text)).alias("i"))
+    found = stored(places.select("text_sha256", "i.*"), "identifiers")
+    span = F.struct(F.lit("secret").alias("kind"), "start", "end").alias("span")
+    held = found.select("text_sha256", span, F.explode(F.array_compact(F.array("label", "form"))).alias("pattern"))
+    private = held.join(trusted_patterns(found), "pattern", "left_semi")
+    return stored(private.groupBy("text_sha256").agg(F.sort_array(F.collect_set("span")).alias("learned")), "learned-spans")
+
+
+def private_spans(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` and ``private``: per kind and then all together, (kind, start, end) in code points.
 
     Learned identifiers have the kind ``secret``. A null or empty text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
-    trusted = F.array(*map(F.lit, patterns)).cast("array<string>")
-    learned = F.filter(
-        identifiers(text),
-        lambda i: F.array_contains(trusted, i["form"]) | F.coalesce(F.array_contains(trusted, i["label"]), F.lit(False)),
-    )
-    secret = F.transform(learned, lambda i: F.struct(F.lit("secret").alias("kind"), i["start"].alias("start"), i["end"].alias("end")))
-    return docs.withColumn("private", F.struct(*(base_spans(text, k).alias(k) for k in KINDS), secret.alias("secret")))
+    fixed = docs.withColumns({"private": F.struct(*(base_spans(text, k).alias(k) for k in KINDS)), "text_sha256": F.sha2(text, 256)})
+    secret = F.coalesce("learned", F.array().cast(FOUND))
+    found = fixed.join(learned_spans(docs), "text_sha256", "left")
+    return found.withColumn("private", F.col("private").withField("secret", secret)).drop("text_sha256", "learned")
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -186,7 +194,7 @@ def all_spans(kinds: tuple[str, ...]) -> Column:
 
 def mask_private(docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data and learned identifiers masked; a null text stays null."""
-    found = private_spans(docs, trusted_patterns(docs))
+    found = private_spans(docs)
     text = F.when(F.col("text").isNotNull(), masked(F.col("text"), all_spans((*KINDS, "secret"))))
     return found.withColumn("text", text).select(docs.columns)
 
@@ -194,7 +202,7 @@ def mask_private(docs: DataFrame) -> DataFrame:
 def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where all documents hold personal data: counts per kind, a digest of the fixed formats, all spans."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    found = private_spans(docs, trusted_patterns(docs))
+    found = private_spans(docs)
 
     def written(kinds: tuple[str, ...]) -> Column:
         parts = F.transform(all_spans(kinds), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
