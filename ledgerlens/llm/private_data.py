@@ -26,7 +26,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-IDENTIFIER = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{12,200}(?![A-Za-z0-9_])"
+# Only with a digit and a letter, so a long plain word stays in the text before the match, as its label.
+IDENTIFIER = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{12,200}(?![A-Za-z0-9_])"
 LABEL = r"([A-Za-z_]{3,24})\x20?[=:]\x20?[\"']?$"
 LABEL_REACH = 30
 SEED_LABELS = ("password", "passwd", "secret", "token", "api_key")  # common names of credentials
@@ -103,7 +104,6 @@ def base_spans(text: Column, kind: str) -> Column:
 
 def identifiers(text: Column) -> Column:
     """Unbroken strings of letters and digits, 12 characters or more, each with its two patterns."""
-    mixed = F.filter(matches(text, IDENTIFIER), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
 
     def described(m: Column) -> Column:
         value = m["value"]
@@ -120,7 +120,7 @@ def identifiers(text: Column) -> Column:
             m["end"].alias("end"),
         )
 
-    return F.coalesce(F.transform(mixed, described), F.array().cast("array<struct<value:string,label:string,form:string,start:int,end:int>>"))
+    return F.coalesce(F.transform(matches(text, IDENTIFIER), described), F.array().cast("array<struct<value:string,label:string,form:string,start:int,end:int>>"))
 
 
 def trusted_patterns(found: DataFrame, rounds: int = 3, confidence: float = 0.8) -> DataFrame:
