@@ -3,7 +3,7 @@
 Emails, IP addresses, payment cards and phone numbers have fixed formats. Other identifiers (keys,
 tokens, passwords) are learned: some are recognised by a seed rule, the patterns around seeds are
 scored over the whole corpus, identifiers inside trusted patterns become known and raise the score
-of further patterns. After a few rounds the trusted patterns mark identifiers no seed rule names.
+of further patterns. In the end the trusted patterns mark identifiers no seed rule names.
 
 A pattern is the label before an identifier (``token=``) or its form (lead, alphabet and length).
 """
@@ -27,7 +27,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 # Only with a digit and a letter, so a long plain word stays in the text before the match, as its label.
-IDENTIFIER = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{12,200}(?![A-Za-z0-9_])"
+IDENTIFIER = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{12,}+"
 LABEL = r"([A-Za-z_]{3,24})\x20?[=:]\x20?[\"']?$"
 LABEL_REACH = 30
 SEED_LABELS = ("password", "passwd", "secret", "token", "api_key")  # common names of credentials
@@ -123,28 +123,28 @@ def identifiers(text: Column) -> Column:
     return F.coalesce(F.transform(matches(text, IDENTIFIER), described), F.array().cast("array<struct<value:string,label:string,form:string,start:int,end:int>>"))
 
 
-def trusted_patterns(found: DataFrame, rounds: int = 3, confidence: float = 0.8) -> DataFrame:
+def trusted_patterns(found: DataFrame, confidence: float = 0.8) -> DataFrame:
     """The column ``pattern``: those of which at least ``confidence`` of the distinct identifiers are known to be private.
 
     Identifiers and patterns form a graph. Seeds are known first; each round scores all patterns and
-    then knows every identifier inside a trusted one. All identifiers that match a seed rule share a
-    pattern that holds no others, so they are always found. Size plays no part: a pattern below five
-    identifiers is trusted only if all of them are known already.
+    then knows every identifier inside a trusted one, until a round trusts no further pattern.
+    All identifiers that match a seed rule share a pattern that holds no others, so they are always
+    found. Size plays no part: a pattern below five identifiers is trusted only if all of them are
+    known already.
     """
     seed = F.col("value").rlike(SEED_FORM) | F.coalesce(F.rtrim("label", F.lit("=")).isin(*SEED_LABELS), F.lit(False))
     edges = found.select("value", F.explode(F.array_compact(F.array("label", "form"))).alias("pattern"), seed.alias("seed"))
     graph = stored(edges.groupBy("value", "pattern").agg(F.max("seed").alias("seed")), "identifier-patterns")
     known = graph.groupBy("value").agg(F.max("seed").alias("known"))
     size = 0
-    for _ in range(rounds):
+    while True:
         scored = graph.join(known, "value").groupBy("pattern").agg(F.avg(F.col("known").cast("int")).alias("score"))
         trusted = stored(scored.where(F.col("score") >= confidence).select("pattern"), "trusted-patterns")
         before, size = size, trusted.count()
         if size == before:  # trusted patterns stay trusted, so the set is the same
-            break
+            return trusted
         marked = graph.join(trusted.withColumn("trusted", F.lit(True)), "pattern", "left")
         known = marked.groupBy("value").agg(F.max(F.col("seed") | F.col("trusted").isNotNull()).alias("known"))
-    return trusted
 
 
 def learned_spans(docs: DataFrame) -> DataFrame:
