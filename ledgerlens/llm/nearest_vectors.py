@@ -48,25 +48,22 @@ def top_scores(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
     bounds += np.minimum(queries, 0).astype(float) @ floor.T.astype(float)
     bounds += np.abs(bounds) * 1e-12  # rounding of very large sums
     for query, query_id, bound in zip(queries, query_ids, bounds):
-        bound[ids == query_id] = -np.inf
+        unread = ids != query_id
         size = min(READ_FIRST, len(ids))
         read = np.argpartition(-bound, size - 1)[:size]
+        read = read[unread[read]]
+        unread[read] = False
         scores = vectors[read] @ query
         while True:
-            usable = np.isfinite(bound[read])
-            read, scores = read[usable], scores[usable]
             best = np.lexsort((ids[read], -scores))[:k]
             read, scores = read[best], scores[best]
-            bound[read] = -np.inf
             certain = scores[-1] if len(read) == k else -np.inf
-            left = np.flatnonzero((bound >= certain) & (bound > -np.inf))
+            left = np.flatnonzero(unread & (bound >= certain))
             if not len(left):
                 break
             more = left[np.argsort(-bound[left])[: 8 * READ_FIRST]]
-            their_scores = vectors[more] @ query
-            bound[more] = -np.inf
-            read, scores = np.append(read, more), np.append(scores, their_scores)
-            bound[read] = 0
+            unread[more] = False
+            read, scores = np.append(read, more), np.append(scores, vectors[more] @ query)
         yield query_id, ids[read], scores
 
 
