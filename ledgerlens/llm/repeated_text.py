@@ -1,10 +1,10 @@
 """Removal of long byte strings that occur more than once in a corpus, by suffix arrays.
 
-Every window of LENGTH bytes has an anchor: the smallest hash among the short stretches inside it.
+Every window of ``length`` bytes has an anchor: the smallest hash among the short stretches inside it.
 Equal windows have equal anchors, so text is cut into segments of windows with one anchor, and only
 segments whose anchor occurs again can hold a repeat. Those are dealt to shards by anchor. Each shard
 builds a suffix array and the common prefixes of neighbours; a window is repeated where a neighbour
-shares LENGTH bytes. Anchors with more segments than a shard takes are spread over several, and windows
+shares ``length`` bytes. Anchors with more segments than a shard takes are spread over several, and windows
 that equal one of another shard are found by grouping their digests.
 """
 
@@ -21,7 +21,6 @@ from ledgerlens.llm.rows import map_texts, read_table, stored
 from ledgerlens.llm.stretch_hash import StretchHash
 
 LENGTH = 400
-STRETCH = 160
 LONGEST_SEGMENT = 4096  # windows; longer segments, as in periodic text, are cut
 SHARD_BYTES = 3 << 20
 SHARD_SEGMENTS = 5_000
@@ -37,25 +36,25 @@ def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
-def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """``(text, start, windows, anchor, digest, periodic)`` of the segments of all texts that have a window.
 
     A periodic segment holds its anchor more than once, so it may repeat itself.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
-    if len(data) < LENGTH:
+    if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(6))
-    hashed = StretchHash(data)
-    at = np.arange(len(data) - STRETCH + 1)
-    width = LENGTH - STRETCH + 1
-    stretches = hashed(at, at + STRETCH)
+    hashed, stretch = StretchHash(data), 2 * length // 5
+    at = np.arange(len(data) - stretch + 1)
+    width = length - stretch + 1
+    stretches = hashed(at, at + stretch)
     anchors = smallest_in_windows(stretches, width)
     stops = np.cumsum([len(t) for t in texts])
     starts = np.append(0, stops[:-1])
     new = np.ones(len(anchors), bool)
     new[1:] = anchors[1:] != anchors[:-1]
     new[starts[starts < len(new)]] = True
-    past = np.maximum(stops - LENGTH + 1, starts)  # windows from here on would leave the text
+    past = np.maximum(stops - length + 1, starts)  # windows from here on would leave the text
     new[past[past < len(new)]] = True
     begin = np.flatnonzero(new)
     count = np.diff(np.append(begin, len(new)))
@@ -66,7 +65,7 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(stops, begin, side="right")
     inside = begin < past[text]
     begin, count, text = begin[inside], count[inside], text[inside]
-    digest = hashed(begin, begin + count + LENGTH - 1) + count.astype(np.uint64)
+    digest = hashed(begin, begin + count + length - 1) + count.astype(np.uint64)
     ends = (begin + count + width - 1).tolist()
     times = [np.count_nonzero(stretches[a:b] == anchors[a]) for a, b in zip(begin.tolist(), ends)]
     periodic = np.array(times, np.int64) > 1
@@ -101,15 +100,15 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         compared *= 2
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each window start, the bytes shared with the suffix before it in ``order``, up to LENGTH.
+def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """For each window start, the bytes shared with the suffix before it in ``order``, up to ``length``.
 
     A suffix shares at least one byte less than the suffix one place to its left did. All segments
     advance together, one place at a time.
     """
     before = np.full(len(data), -1)
     before[order[1:]] = order[:-1]
-    words = np.lib.stride_tricks.sliding_window_view(np.append(data, np.full(LENGTH + 8, SEPARATOR, np.uint8)), 8)
+    words = np.lib.stride_tricks.sliding_window_view(np.append(data, np.full(length + 8, SEPARATOR, np.uint8)), 8)
     words = words.copy().view("<u8").ravel()
     shared = np.zeros(len(data), np.int32)
     by_count = np.argsort(-counts, kind="stable")
@@ -121,24 +120,24 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, cou
         other = before[here]
         common = np.maximum(common[:active] - 1, 0)
         common[other < 0] = 0
-        going = np.flatnonzero((other >= 0) & (common < LENGTH))
+        going = np.flatnonzero((other >= 0) & (common < length))
         while len(going):
             differ = words[here[going] + common[going]] ^ words[other[going] + common[going]]
             lowest = differ & (~differ + np.uint64(1))
             equal = np.where(differ == 0, 8, np.searchsorted(1 << np.arange(8, 64, 8, dtype=np.uint64), lowest, side="right"))
             common[going] += equal
-            going = going[(equal == 8) & (common[going] < LENGTH)]
-        shared[here] = np.minimum(common, LENGTH)
+            going = going[(equal == 8) & (common[going] < length)]
+        shared[here] = np.minimum(common, length)
     return shared
 
 
-def repeated_windows(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_windows(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which windows of the segments occur more than once among them, as (segment, first, stop) runs."""
     data = np.frombuffer(bytes([SEPARATOR]).join([*pieces, b""]), np.uint8)
     lengths = np.array([len(p) for p in pieces])
-    starts, counts = np.cumsum(lengths + 1) - lengths - 1, lengths - LENGTH + 1
+    starts, counts = np.cumsum(lengths + 1) - lengths - 1, lengths - length + 1
     order = suffix_array(data)
-    again = common_prefixes(data, order, starts, counts) >= LENGTH
+    again = common_prefixes(data, order, starts, counts, length) >= length
     in_order = again[order]
     again[order[:-1]] |= in_order[1:]
     edges = np.flatnonzero(np.diff(np.concatenate(([0], again.astype(np.int8), [0]))))
@@ -151,13 +150,13 @@ def text_key() -> Column:
     return F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("key")
 
 
-def find_segments(docs: DataFrame) -> DataFrame:
+def find_segments(docs: DataFrame, length: int) -> DataFrame:
     """Segments whose anchor occurs more than once: key, start, windows, anchor, digest, and ``alike``:
     whether all segments of the anchor are equal."""
 
     def make():
         def rows(ids, texts):
-            text, *columns = segments([t.encode() for t in texts])
+            text, *columns = segments([t.encode() for t in texts], length)
             return zip((ids[i] for i in text.tolist()), *(c.tolist() for c in columns))
 
         return rows
@@ -170,7 +169,7 @@ def find_segments(docs: DataFrame) -> DataFrame:
     return counted.withColumn("alike", alike).drop("n", "periodic")
 
 
-def compare_segments(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+def compare_segments(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
     """Repeated windows of distinct segments: anchor, digest and a run from ``first`` to ``stop``.
 
     ``kinds`` has one place (key, start, windows) for each distinct anchor and digest.
@@ -180,19 +179,19 @@ def compare_segments(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     wanted = dealt.groupBy("key").agg(F.collect_list(F.struct("anchor", "shard", "shards", "digest", "start", "windows")).alias("wanted"))
     texts = docs.select(text_key(), F.col("text").cast("binary").alias("text")).dropDuplicates(["key"])
     place = texts.join(wanted, "key").select("text", F.explode("wanted").alias("w"))
-    piece = F.substring("text", F.col("w.start").cast("int") + 1, (F.col("w.windows") + LENGTH - 1).cast("int"))
+    piece = F.substring("text", F.col("w.start").cast("int") + 1, (F.col("w.windows") + length - 1).cast("int"))
     pieces = place.select("w.anchor", "w.shard", "w.shards", "w.digest", piece.alias("piece"))
     names = ["anchor", "digest", "first", "stop", "window"]
 
     def search(rows: list[tuple]):
         """Runs of repeats; of anchors in several shards, also the digest of every other window."""
         anchors, shards, digests, texts = zip(*rows)
-        segment, first, stop = repeated_windows(list(texts))
+        segment, first, stop = repeated_windows(list(texts), length)
         anchors, digests = np.array(anchors, np.int64), np.array(digests, np.int64)
         yield pa.record_batch([anchors[segment], digests[segment], first, stop, pa.nulls(len(first), pa.int64())], names=names)
         for k in np.flatnonzero(np.array(shards) > 1):
-            at = np.arange(len(texts[k]) - LENGTH + 1)
-            windows = StretchHash(np.frombuffer(texts[k], np.uint8))(at, at + LENGTH).view(np.int64)
+            at = np.arange(len(texts[k]) - length + 1)
+            windows = StretchHash(np.frombuffer(texts[k], np.uint8))(at, at + length).view(np.int64)
             yield pa.record_batch([np.full(len(at), anchors[k]), np.full(len(at), digests[k]), at, at + 1, windows], names=names)
 
     def run(batches):
@@ -214,47 +213,59 @@ def compare_segments(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     return found.where("window is null").drop("window").union(spread.drop("window", "n"))
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     """``(key, ranges)``: byte ranges (start, end) of each distinct text that occur elsewhere too."""
-    found = stored(find_segments(docs), "repeated-segments")
+    found = stored(find_segments(docs, length), "repeated-segments")
     kinds = found.where("not alike").groupBy("anchor", "digest").agg(
         F.min(F.struct("key", "start", "windows")).alias("place"), F.count("*").alias("n")
     )
     kinds = stored(kinds.select("anchor", "digest", "place.*", "n"), "distinct-segments")
-    partly = compare_segments(docs, kinds.drop("n")).select("anchor", "digest", "first", "stop")
+    partly = compare_segments(docs, kinds.drop("n"), length).select("anchor", "digest", "first", "stop")
     wholly = kinds.where("n > 1").select("anchor", "digest", F.lit(0).cast("long").alias("first"), F.col("windows").alias("stop"))
     runs = found.where("not alike").join(partly.union(wholly), ["anchor", "digest"]).select("key", "start", "first", "stop")
     runs = runs.union(found.where("alike").select("key", "start", F.lit(0).cast("long"), "windows"))
-    ranges = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("stop") + LENGTH - 1).alias("end"))
+    ranges = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("stop") + length - 1).alias("end"))
     return runs.groupBy("key").agg(F.collect_set(ranges).alias("ranges"))
 
 
-@F.pandas_udf(StructType().add("kept", BinaryType()).add("n_spans", LongType()))
-def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    """Each text without its ranges, and the number of maximal runs that were removed."""
+def cut(words: int):
+    """A function of texts and ranges: each text without its ranges, and the number of maximal runs removed.
+
+    Runs of fewer than ``words`` words stay, unless they have LENGTH bytes.
+    """
 
     def one(text, spans):
-        parts, end, runs = [], 0, 0
-        for span in sorted((s["start"], s["end"]) for s in spans) if spans is not None else ():
-            if span[0] > end or not runs:
-                parts.append(text[end : span[0]])
-                runs += 1
-            end = max(end, span[1])
-        return b"".join([*parts, text[end:]]), runs
+        runs = []
+        for start, end in sorted((s["start"], s["end"]) for s in spans) if spans is not None else ():
+            if runs and start <= runs[-1][1]:
+                runs[-1][1] = max(end, runs[-1][1])
+            else:
+                runs.append([start, end])
+        runs = [(a, b) for a, b in runs if b - a >= LENGTH or len(text[a:b].split()) >= words]
+        starts, ends = [a for a, _ in runs], [b for _, b in runs]
+        return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])), len(runs)
 
-    return pd.DataFrame([one(*x) for x in zip(texts, ranges)], columns=["kept", "n_spans"])
+    @F.pandas_udf(StructType().add("kept", BinaryType()).add("n_spans", LongType()))
+    def cut_all(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([one(*x) for x in zip(texts, ranges)], columns=["kept", "n_spans"])
 
+    return cut_all
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+
+def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """All columns of ``docs`` and ``cut``: the text's remaining bytes and the number of removed runs.
 
     A byte goes if a string of LENGTH bytes around it starts anywhere else too, in the same text or in
     another row; rows with equal texts repeat each other. A null text counts as empty.
+
+    With ``words``, repeated passages of so many words go too, however short the words are. They are
+    found as runs in which every string of the fewest bytes that so many words can take is repeated.
     """
-    ranges = repeated_ranges(docs).withColumnRenamed("key", "text_key").withColumnRenamed("ranges", "repeated_ranges")
+    length = min(LENGTH, 2 * words - 1) if words else LENGTH
+    ranges = repeated_ranges(docs, length).withColumnRenamed("key", "text_key").withColumnRenamed("ranges", "repeated_ranges")
     joined = docs.withColumn("text_key", text_key()).join(ranges, "text_key", "left")
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return joined.withColumn("cut", cut(text, F.col("repeated_ranges"))).drop("text_key", "repeated_ranges")
+    return joined.withColumn("cut", cut(words or 0)(text, F.col("repeated_ranges"))).drop("text_key", "repeated_ranges")
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
