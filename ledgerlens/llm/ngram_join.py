@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import components
-from ledgerlens.llm.rows import map_texts, read_table, stored
+from ledgerlens.llm.components import components, regrouped
+from ledgerlens.llm.rows import Scratch, map_texts, read_table
 from ledgerlens.llm.stretch_hash import StretchHash, mixed
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -106,7 +106,7 @@ def common_shingles(docs: DataFrame) -> dict[int, int]:
 
 
 def describe(docs: DataFrame, percent: int) -> DataFrame:
-    """Per document: its id, text key, set size, set id and the rarest shingles that a partner must share."""
+    """Per document: its id, set size, set id, bitmap, and the rarest shingles that a partner must share."""
     common = common_shingles(docs)
     hashes = np.array(sorted(common), np.int64)
     broadcast = docs.sparkSession.sparkContext.broadcast((hashes, np.array([common[h] for h in hashes.tolist()])))
@@ -124,12 +124,14 @@ def describe(docs: DataFrame, percent: int) -> DataFrame:
 
         def rows(ids, texts):
             for doc_id, shingles in zip(ids, shingle_sets(texts)):
-                some = len(shingles) > 0
-                yield doc_id, len(shingles), set_id(shingles) if some else None, rarest(shingles).tobytes() if some else b""
+                if len(shingles):
+                    yield doc_id, len(shingles), set_id(shingles), bitmap(shingles), rarest(shingles).tobytes()
+                else:
+                    yield doc_id, 0, None, None, None
 
         return rows
 
-    return map_texts(docs, make, "doc_id long, n long, set_id long, rare binary")
+    return map_texts(docs, make, "doc_id long, n long, set_id long, bits binary, rare binary")
 
 
 def exploded(described: DataFrame) -> DataFrame:
@@ -142,30 +144,35 @@ def exploded(described: DataFrame) -> DataFrame:
             ids, sizes = (np.repeat(batch.column(i).to_numpy(), times) for i in (0, 1))
             yield pa.record_batch([pa.array(np.concatenate(rare)), pa.array(ids), pa.array(sizes)], names=["token", "set_id", "n"])
 
-    sets = described.where("set_id is not null").select("set_id", "n", "rare")
+    sets = described.where("set_id is not null").select("set_id", "n", "rare").dropDuplicates(["set_id"])
     return sets.mapInArrow(run, "token long, set_id long, n long")
 
 
-def named_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``sets`` without most of those that no pair names, so that joins move few of them.
+def exact_sets(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(set_id, shingles)`` of the sets that pairs name, made again from a document of each.
 
-    At most SLOTS numbers reach the driver. Sets that share a slot with a named one stay, so a very
-    large number of pairs only makes the filter weaker.
+    At most SLOTS numbers reach the driver. Documents that share a slot with a named one are read too, so a
+    very large number of pairs only makes the filter weaker. Documents without an id are always read.
     """
-    slot = F.explode(F.transform(F.array("a", "b"), lambda x: F.pmod(x, F.lit(SLOTS)).cast("int"))).alias("slot")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    slots = sets.join(ids, "set_id").where("doc_id is not null").select(F.pmod("doc_id", F.lit(SLOTS)).cast("int").alias("slot"))
     used = np.zeros(SLOTS, bool)
-    used[pairs.select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    broadcast = sets.sparkSession.sparkContext.broadcast(np.packbits(used))
+    used[slots.distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    broadcast = docs.sparkSession.sparkContext.broadcast(np.packbits(used))
 
-    def run(batches):
+    def make():
         named = np.unpackbits(broadcast.value).astype(bool)
-        for batch in batches:
-            yield batch.filter(pa.array(named[batch.column(0).to_numpy() % SLOTS]))
 
-    return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, shingles binary")
+        def rows(ids, texts):
+            wanted = [text for i, text in zip(ids, texts) if i is None or named[i % SLOTS]]
+            return ((set_id(s), s.tobytes()) for s in (shingle_sets(wanted) if wanted else ()) if len(s))
 
+        return rows
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    return map_texts(docs, make, "set_id long, shingles binary").dropDuplicates(["set_id"])
+
+
+def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, scratch: Scratch, name: str) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are alike, by exact intersection."""
 
     def run(batches):
@@ -175,10 +182,13 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             sizes = (np.array([len(s) for s in side], np.int64) for side in (left, right))
             yield batch.select(["a", "b"]).filter(pa.array(may_link(*sizes, shared, percent)))
 
-    pairs = stored(pairs, "shingle-pairs")
-    named = named_sets(pairs, sets)
+    pairs = scratch.store(pairs, f"{name}-pairs")
+    named = scratch.store(exact_sets(pairs, sets, docs), f"{name}-sets")
     a, b = (named.select(F.col("set_id").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long")
+    both = pairs.join(b, "b").join(a, "a").select("a", "b", "in_a", "in_b")
+    links = scratch.store(both.mapInArrow(run, "a long, b long"), f"{name}-links")
+    scratch.remove(f"{name}-pairs", f"{name}-sets")
+    return links
 
 
 def bounded(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
@@ -199,11 +209,11 @@ def bounded(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long, bound long")
 
 
-def beside(rows: DataFrame) -> DataFrame:
+def beside(rows: DataFrame, percent: int) -> DataFrame:
     """Rows ``(token, set_id, n, component)`` whose token other sets have too, and ``before``.
 
     ``before`` is the set next to it in a shuffled order of the token's sets, null if that is in the same
-    component. Sorting splits a token that very many sets have over several partitions. A partition's first
+    component or its size rules a link out. Sorting splits a token that very many sets have over several partitions. A partition's first
     and last row stay in any case, as their neighbours may lie in the next one.
     """
 
@@ -218,9 +228,10 @@ def beside(rows: DataFrame) -> DataFrame:
             yield from chained(part, done, part.num_rows)
 
     def chained(part: pa.Table, start: int, stop: int):
-        token, set_id, component = (part[c].to_numpy() for c in ("token", "set_id", "component"))
+        token, set_id, n, component = (part[c].to_numpy() for c in ("token", "set_id", "n", "component"))
         same = np.concatenate(([True], token[1:] == token[:-1], [True]))
-        joins = np.concatenate(([False], same[1:-1] & (component[1:] != component[:-1])))
+        fits = may_link(n[1:], n[:-1], np.minimum(n[1:], n[:-1]), percent)
+        joins = np.concatenate(([False], same[1:-1] & fits & (component[1:] != component[:-1])))
         before = pa.array(np.roll(set_id, 1), mask=~joins)
         kept = (same[:-1] | same[1:])[start:stop]
         yield from part.append_column("before", before).slice(start, stop - start).filter(pa.array(kept)).to_batches()
@@ -230,24 +241,22 @@ def beside(rows: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "token long, set_id long, n long, component long, before long")
 
 
-def likely_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between neighbours in the chains of ``beside``.
+def likely_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of neighbours in the chains of ``beside`` that are worth an exact comparison.
 
     Of its neighbours that the bitmaps allow, each set tries the likeliest and two random ones. Nearest
     neighbours alone would leave a large group of near copies in very many small parts.
     """
     chains = rows.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
-    near = bounded(chains, sets.select("set_id", "n", "bits"), percent).groupBy("b")
+    near = bounded(chains, sets, percent).groupBy("b")
     some = near.agg(F.max_by("a", F.struct("bound", "a")), *(F.min_by("a", F.xxhash64("a", "b", F.lit(k))) for k in range(2)))
-    tried = some.select("b", F.explode(F.array_distinct(F.array(*some.columns[1:]))).alias("a"))
-    return stored(linked(tried.select("a", "b"), sets, percent), "shingle-links")
+    return some.select(F.explode(F.array_distinct(F.array(*some.columns[1:]))).alias("a"), "b")
 
 
-def still_apart(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """``rows`` with their components over ``links``, without tokens that lie in one component."""
-    groups = components(links).select(F.col("node").alias("set_id"), "component")
-    grouped = rows.select("token", "set_id", "n").join(groups, "set_id", "left")
-    grouped = stored(grouped.withColumn("component", F.coalesce("component", "set_id")), "shared-shingles")
+def still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with their components in ``groups``, without tokens that lie in one component."""
+    grouped = rows.select("token", F.col("set_id").alias("node"), "n").join(groups, "node", "left")
+    grouped = grouped.select("token", F.col("node").alias("set_id"), "n", F.coalesce("component", "node").alias("component"))
     spread = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return grouped.join(spread.where("low != high").select("token"), "token", "left_semi")
 
@@ -279,27 +288,29 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     wordless text has no shingles and links with nothing; its component is its own id. A null ``doc_id``
     stays null and lends its component no name. Rows with the same text are linked, copies included.
     """
-    described = stored(describe(docs, percent), "shingle-heads")
-    rows = exploded(described.dropDuplicates(["set_id"])).withColumn("component", F.col("set_id"))
-    shared = stored(beside(rows), "shared-shingles")
-
-    def make():
-        return lambda ids, texts: ((set_id(s), len(s), bitmap(s), s.tobytes()) for s in shingle_sets(texts) if len(s))
-
-    wanted = described.join(shared.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = texts.dropDuplicates(["doc_id", "text"])  # repeated rows; the join has already put them together
-    sets = map_texts(texts, make, "set_id long, n long, bits binary, shingles binary")
-    sets = stored(sets, "shingle-sets")
-
-    links = likely_links(shared, sets, percent)
-    links = links.unionByName(likely_links(stored(beside(still_apart(shared, links)), "shared-shingles"), sets, percent))
-    candidates = bounded(tile_pairs(still_apart(shared, links), percent), sets.select("set_id", "n", "bits"), percent)
-    more = stored(linked(candidates.select("a", "b"), sets, percent), "shingle-links")
-    groups = components(links.unionByName(more)).select(F.col("node").alias("set_id"), "component")
-
-    members = described.select("doc_id", "n", "set_id").join(groups, "set_id", "left")
-    members = members.withColumn("component", F.coalesce("component", "set_id"))
+    scratch = Scratch(docs.sparkSession, "similar-documents")
+    heads = scratch.store(describe(docs, percent), "heads")
+    rows = exploded(heads).withColumn("component", F.col("set_id"))
+    first = scratch.store(beside(rows, percent), "first-tokens")
+    members = scratch.store(heads.select("doc_id", "n", "set_id"), "members")
+    shared = heads.join(first.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
+    sets = scratch.store(shared.agg(F.any_value("n").alias("n"), F.any_value("bits").alias("bits"), F.min("doc_id").alias("doc_id")), "sets")
+    scratch.remove("heads")
+
+    links = linked(likely_pairs(first, sets, percent), sets, docs, percent, scratch, "first")
+    groups = scratch.store(components(links), "first-groups")
+    second = scratch.store(beside(still_apart(first, groups), percent), "second-tokens")
+    scratch.remove("first-tokens", "first-links")
+    links = linked(likely_pairs(second, sets, percent), sets, docs, percent, scratch, "second")
+    groups = scratch.store(regrouped(groups, links), "second-groups")
+    last = scratch.store(still_apart(second, groups), "last-tokens")
+    scratch.remove("second-tokens", "second-links", "first-groups")
+    candidates = bounded(tile_pairs(last, percent), sets, percent)
+    links = linked(candidates.select("a", "b"), sets, docs, percent, scratch, "last")
+    groups = scratch.store(regrouped(groups, links).withColumnRenamed("node", "set_id"), "groups")
+    scratch.remove("last-tokens", "last-links", "second-groups", "sets")
+
+    members = members.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("name"))
     named = members.join(names, "component", "left")
     name: Column = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("name"))

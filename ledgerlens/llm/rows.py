@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.storage import ensure_checkpoint_dir, shared_root
+from ledgerlens.sources.storage import shared_root
 
 BYTES_AT_ONCE = 1 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -68,18 +68,30 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Lineage ends there, so a lost executor costs no recomputation, and later steps see fixed rows. Shuffle
     files of the write go as soon as it is done; nothing reads them again.
     """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/ledgerlens/{job}-{uuid.uuid4().hex}"
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` with its lineage cut in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return Scratch(df.sparkSession, job).store(df, "rows")
+
+
+class Scratch:
+    """Tables that a job writes to a new folder below ``spark.checkpoint.dir`` and removes once they are used up."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = f"{shared_root(spark)}/ledgerlens/{job}-{uuid.uuid4().hex}"
+        self.paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written and read back, see ``stored``. A name is used once."""
+        path = self.paths[name] = f"{self.folder}/{name}"
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Delete tables of this job that no later step reads."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,4 +1,8 @@
-"""Position-independent 64-bit hashes of many stretches of a byte array at once."""
+"""Position-independent hashes of many stretches of a byte array at once.
+
+A stretch is a polynomial over the prime 2 ** 31 - 1, taken at two points. A power of two as modulus
+would let some periodic texts always collide.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +10,29 @@ from functools import lru_cache
 
 import numpy as np
 
-BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
-BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64)
+PRIME = 2**31 - 1
+BITS = np.uint64(31)
+POINTS = (1_123_581_321, 1_618_033_988)
+BYTE_VALUES = np.random.default_rng(20).integers(1, PRIME, 256, np.uint64)
+
+
+def folded(x: np.ndarray) -> np.ndarray:
+    """Numbers below 2 ** 62 to equal ones modulo PRIME that are little larger than it."""
+    return (x & np.uint64(PRIME)) + (x >> BITS)
+
+
+def reduced(x: np.ndarray) -> np.ndarray:
+    """Remainders modulo PRIME."""
+    return x % np.uint64(PRIME)
 
 
-@lru_cache(4)
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse."""
-    up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+@lru_cache(8)
+def powers(point: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a point, by doubling."""
+    found = np.ones(1, np.uint64)
+    while len(found) < n:
+        found = np.concatenate((found, reduced(found * np.uint64(pow(point, len(found), PRIME)))))
+    return found[:n]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -28,9 +45,17 @@ class StretchHash:
     """Hashes ``data[start:end]`` for arrays of starts and ends."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = (p[: len(data) + 1] for p in powers(1 << int(len(data) + 1).bit_length()))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * up[:-1], out=self.sums[1:])
+        self.size = 1 << int(len(data) + 1).bit_length()
+        self.sums = []
+        values = BYTE_VALUES[data]
+        for point in POINTS:
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(folded(values * powers(point, self.size)[: len(data)]), out=sums[1:])
+            self.sums.append(sums)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * self.down[start])
+        halves = []
+        for point, sums in zip(POINTS, self.sums):
+            down = powers(pow(point, -1, PRIME), self.size)
+            halves.append(reduced(reduced(sums[end] - sums[start]) * down[start]))
+        return mixed((halves[0] << np.uint64(32)) | halves[1])

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.rows import read_table, stored
 from ledgerlens.llm.word_pieces import byte_alphabet
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: A word with the white space before it. A cut lies before a space or line end that follows a word.
 WORD = re.compile(r"[ \n]\s*(?:\S+(?:[^\S \n]\s*)?)*")
 WHOLE = re.compile(r"(?s).+")
