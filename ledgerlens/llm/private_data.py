@@ -31,6 +31,11 @@ IDENTIFIER = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0
 LABEL = r"([A-Za-z_]{3,24})\x20?[=:]\x20?[\"']?$"
 LABEL_REACH = 30
 SEED_LABELS = ("password", "passwd", "secret", "token", "api_key")  # common names of credentials
+# The whole value after such a name, symbols included, if it has six characters and a digit and a letter among them.
+SEED_VALUE = (
+    rf"(?<=(?:{'|'.join(SEED_LABELS)})\x20?[=:]\x20?[\"']?)"
+    r"(?=[^\s\"']*[0-9])(?=[^\s\"']*[A-Za-z])[^\s\"']{5,}[^\s\"'.,;:!?)\]}]"
+)
 SEED_FORM = "^AKIA[A-Z0-9]{16}$"  # public format of access key ids
 
 FOUND = "array<struct<kind:string,start:int,end:int>>"
@@ -69,29 +74,46 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {  # kind: what
 }
 
 
+def running_sums(values: Column) -> Column:
+    """The sum of each number of an array and all before it.
+
+    Sums grow an array step by step, which copies it, so they are taken over about as many parts as a part has numbers.
+    """
+
+    def sums(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.array(F.lit(0)), lambda done, v: F.array_append(done, F.element_at(done, -1) + v))
+
+    def whole(given: Column) -> Column:
+        part = F.ceil(F.sqrt(F.size(given))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(given), part)
+        return bound(F.transform(starts, lambda start: sums(F.slice(given, start, part))), joined)
+
+    def joined(parts: Column) -> Column:
+        before = sums(F.transform(parts, lambda p: F.element_at(p, -1)))
+        moved = F.zip_with(parts, before, lambda p, b: F.transform(F.slice(p, F.lit(2), F.size(p)), lambda v: v + b))
+        return F.flatten(F.slice(moved, F.lit(1), F.size(parts)))
+
+    return bound(values, lambda v: F.when(F.size(v) > 0, whole(v)).otherwise(v))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches as (value, before, start, end) in code points; ``before`` is the text since the last match."""
 
-    def place(values: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        pairs = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<value:string,before:string,start:int,end:int>>").alias("out"))
-
-        def step(state: Column, pair: Column) -> Column:
-            begin = state["at"] + F.length(pair["gap"])
-            end = begin + F.length(pair["value"])
-            found = F.struct(
-                pair["value"].alias("value"),
-                F.right(pair["gap"], F.lit(LABEL_REACH)).alias("before"),
-                begin.alias("start"),
-                end.alias("end"),
-            )
-            return F.struct(end.alias("at"), F.concat(state["out"], F.array(found)).alias("out"))
+    def place(found: Column) -> Column:
+        values, gaps = found["values"], found["gaps"]
+        steps = F.transform(values, lambda v, i: F.length(F.get(gaps, i)) + F.length(v))
+        return bound(running_sums(steps), lambda ends: F.transform(values, lambda v, i: F.struct(
+            v.alias("value"),
+            F.right(F.get(gaps, i), F.lit(LABEL_REACH)).alias("before"),
+            (F.get(ends, i) - F.length(v)).alias("start"),
+            F.get(ends, i).alias("end"),
+        )))
 
-        return F.aggregate(F.slice(pairs, F.lit(1), F.size(values)), start, step, lambda state: state["out"])
+    def some(values: Column) -> Column:
+        both = F.struct(values.alias("values"), F.split(text, pattern, -1).alias("gaps"))
+        return F.when(F.size(values) > 0, bound(both, place))
 
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return bound(values, lambda v: F.when(F.size(v) > 0, place(v)))
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), some)
 
 
 def base_spans(text: Column, kind: str) -> Column:
@@ -103,7 +125,7 @@ def base_spans(text: Column, kind: str) -> Column:
 
 
 def identifiers(text: Column) -> Column:
-    """Unbroken strings of letters and digits, 12 characters or more, each with its two patterns."""
+    """Values of named credentials and other strings of 12 letters and digits or more, each with its two patterns."""
 
     def described(m: Column) -> Column:
         value = m["value"]
@@ -120,7 +142,7 @@ def identifiers(text: Column) -> Column:
             m["end"].alias("end"),
         )
 
-    return F.coalesce(F.transform(matches(text, IDENTIFIER), described), F.array().cast("array<struct<value:string,label:string,form:string,start:int,end:int>>"))
+    return F.coalesce(F.transform(matches(text, f"{SEED_VALUE}|{IDENTIFIER}"), described), F.array().cast("array<struct<value:string,label:string,form:string,start:int,end:int>>"))
 
 
 def trusted_patterns(found: DataFrame, confidence: float = 0.8) -> DataFrame:
@@ -159,15 +181,16 @@ def learned_spans(docs: DataFrame) -> DataFrame:
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` and ``private``: per kind and then all together, (kind, start, end) in code points.
+    """The row of ``docs`` as ``row`` and ``private``: (kind, start, end) in code points, per kind.
 
-    Learned identifiers have the kind ``secret``. A null or empty text has no spans.
+    Learned identifiers have the kind ``secret``. A null or empty text has no spans. Columns of ``docs`` may have any name.
     """
     text = F.coalesce("text", F.lit(""))
-    fixed = docs.withColumns({"private": F.struct(*(base_spans(text, k).alias(k) for k in KINDS)), "text_sha256": F.sha2(text, 256)})
+    spans = F.struct(*(base_spans(text, k).alias(k) for k in KINDS))
+    fixed = docs.select(F.struct("*").alias("row"), spans.alias("private"), F.sha2(text, 256).alias("text_sha256"))
     secret = F.coalesce("learned", F.array().cast(FOUND))
     found = fixed.join(learned_spans(docs), "text_sha256", "left")
-    return found.withColumn("private", F.col("private").withField("secret", secret)).drop("text_sha256", "learned")
+    return found.select("row", F.col("private").withField("secret", secret).alias("private"))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -195,8 +218,9 @@ def all_spans(kinds: tuple[str, ...]) -> Column:
 def mask_private(docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data and learned identifiers masked; a null text stays null."""
     found = private_spans(docs)
-    text = F.when(F.col("text").isNotNull(), masked(F.col("text"), all_spans((*KINDS, "secret"))))
-    return found.withColumn("text", text).select(docs.columns)
+    given = F.col("row.text")
+    text = F.when(given.isNotNull(), masked(given, all_spans((*KINDS, "secret"))))
+    return found.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,8 +233,8 @@ def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     return found.select(
-        "doc_id",
-        *(F.size(f"private.{kind}").cast("long").alias(f"n_{kind}") for kind in KINDS),
+        "row.doc_id",
+        *(F.size(f"private.{kind}").cast("long").alias(f"n_{kind}") for kind in (*KINDS, "secret")),
         F.sha2(written(tuple(KINDS)), 256).alias("base_sha256"),
         written((*KINDS, "secret")).alias("spans"),
     )

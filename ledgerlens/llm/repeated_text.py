@@ -4,8 +4,9 @@ Every window of ``length`` bytes has an anchor: the smallest hash among the shor
 Equal windows have equal anchors, so text is cut into segments of windows with one anchor, and only
 segments whose anchor occurs again can hold a repeat. Those are dealt to shards by anchor. Each shard
 builds a suffix array and the common prefixes of neighbours; a window is repeated where a neighbour
-shares ``length`` bytes. Anchors with more segments than a shard takes are spread over several, and windows
-that equal one of another shard are found by grouping their digests.
+shares ``length`` bytes. Anchors with more segments than a shard takes are spread over several. Such shards
+also write their windows' digests in order, cut into ranges, and each range is merged over all shards of the
+anchor by binary search.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from ledgerlens.llm.rows import map_texts, read_table, stored
+from ledgerlens.llm.rows import Scratch, map_texts, read_table
 from ledgerlens.llm.stretch_hash import StretchHash
 
 LENGTH = 400
@@ -25,6 +26,9 @@ LONGEST_SEGMENT = 4096  # windows; longer segments, as in periodic text, are cut
 SHARD_BYTES = 3 << 20
 SHARD_SEGMENTS = 5_000
 SEPARATOR = 255  # occurs in no UTF-8 text
+PASSAGE_WORDS = 51
+WINDOW = np.dtype([("window", np.int64), ("digest", np.int64), ("at", np.int64)])
+RUNS = ["anchor", "digest", "first", "stop"]
 
 
 def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -150,7 +154,7 @@ def text_key() -> Column:
     return F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("key")
 
 
-def find_segments(docs: DataFrame, length: int) -> DataFrame:
+def find_segments(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Segments whose anchor occurs more than once: key, start, windows, anchor, digest, and ``alike``:
     whether all segments of the anchor are equal."""
 
@@ -163,13 +167,30 @@ def find_segments(docs: DataFrame, length: int) -> DataFrame:
 
     keyed = docs.select(text_key().alias("doc_id"), "text")
     found = map_texts(keyed, make, "key string, start long, windows long, anchor long, digest long, periodic boolean")
-    anchor = Window.partitionBy("anchor")
-    counted = found.withColumn("n", F.count("*").over(anchor)).where("n > 1 or periodic")
-    alike = (F.col("n") > 1) & (F.min("digest").over(anchor) == F.max("digest").over(anchor))
-    return counted.withColumn("alike", alike).drop("n", "periodic")
-
-
-def compare_segments(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    found = scratch.store(found, "segments")
+    anchors = found.groupBy("anchor").agg(
+        (F.min("digest") == F.max("digest")).alias("same"), F.count("*").alias("n"), F.max("periodic").alias("periodic")
+    )
+    again = anchors.where("n > 1 or periodic").select("anchor", (F.col("same") & (F.col("n") > 1)).alias("alike"), "n")
+    # Anchors that occur once matter only in the periodic segments themselves.
+    kept = found.join(again, "anchor").where("n > 1 or periodic").drop("n", "periodic")
+    kept = scratch.store(kept.select("key", "start", "windows", "anchor", "digest", "alike"), "repeated-segments")
+    scratch.remove("segments")
+    return kept
+
+
+def merge_shards(rows: pa.Table) -> pa.Table:
+    """The windows of one range of digests that occur more than once, in whichever shards of the anchor."""
+    shards = [np.frombuffer(w, WINDOW) for w in rows["windows"].to_pylist()]
+    every = np.sort(np.concatenate([s["window"] for s in shards]))
+    found = np.concatenate([
+        s[np.searchsorted(every, s["window"], "right") - np.searchsorted(every, s["window"]) > 1] for s in shards
+    ])
+    columns = np.full(len(found), rows["anchor"][0].as_py()), found["digest"], found["at"], found["at"] + 1
+    return pa.table([pa.array(np.ascontiguousarray(c), pa.int64()) for c in columns], names=RUNS)
+
+
+def compare_segments(docs: DataFrame, kinds: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Repeated windows of distinct segments: anchor, digest and a run from ``first`` to ``stop``.
 
     ``kinds`` has one place (key, start, windows) for each distinct anchor and digest.
@@ -181,18 +202,36 @@ def compare_segments(docs: DataFrame, kinds: DataFrame, length: int) -> DataFram
     place = texts.join(wanted, "key").select("text", F.explode("wanted").alias("w"))
     piece = F.substring("text", F.col("w.start").cast("int") + 1, (F.col("w.windows") + length - 1).cast("int"))
     pieces = place.select("w.anchor", "w.shard", "w.shards", "w.digest", piece.alias("piece"))
-    names = ["anchor", "digest", "first", "stop", "window"]
+    names = [*RUNS, "range", "windows"]
 
     def search(rows: list[tuple]):
-        """Runs of repeats; of anchors in several shards, also the digest of every other window."""
+        """Runs of repeats; of anchors in several shards, also all windows, ordered and cut into ranges."""
         anchors, shards, digests, texts = zip(*rows)
         segment, first, stop = repeated_windows(list(texts), length)
-        anchors, digests = np.array(anchors, np.int64), np.array(digests, np.int64)
-        yield pa.record_batch([anchors[segment], digests[segment], first, stop, pa.nulls(len(first), pa.int64())], names=names)
-        for k in np.flatnonzero(np.array(shards) > 1):
-            at = np.arange(len(texts[k]) - length + 1)
-            windows = StretchHash(np.frombuffer(texts[k], np.uint8))(at, at + length).view(np.int64)
-            yield pa.record_batch([np.full(len(at), anchors[k]), np.full(len(at), digests[k]), at, at + 1, windows], names=names)
+        of_anchor, digests = np.array(anchors, np.int64), np.array(digests, np.int64)
+        none = pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.binary())
+        yield pa.record_batch([of_anchor[segment], digests[segment], first, stop, *none], names=names)
+        several = {(a, n) for a, n in zip(anchors, shards) if n > 1}
+        for anchor, n in several:
+            windows = []
+            for k in (k for k, a in enumerate(anchors) if a == anchor):
+                at = np.arange(len(texts[k]) - length + 1)
+                found = np.empty(len(at), WINDOW)
+                found["window"] = StretchHash(np.frombuffer(texts[k], np.uint8))(at, at + length).view(np.int64)
+                found["digest"], found["at"] = digests[k], at
+                windows.append(found)
+            windows = np.concatenate(windows)
+            windows = windows[np.argsort(windows["window"])]
+            # As many ranges as shards, so a merge is about as large as a shard.
+            bounds = np.linspace(-(2.0**63), 2.0**63, n + 1)[1:-1].astype(np.int64)
+            parts = np.split(windows, np.searchsorted(windows["window"], bounds))
+            zeros = [0] * n
+            yield pa.record_batch(
+                [pa.array(c, t) for c, t in zip(
+                    ([anchor] * n, zeros, zeros, zeros, range(n), [p.tobytes() for p in parts]), [pa.int64()] * 5 + [pa.binary()]
+                )],
+                names=names,
+            )
 
     def run(batches):
         rows, size, group = [], 0, None
@@ -208,32 +247,44 @@ def compare_segments(docs: DataFrame, kinds: DataFrame, length: int) -> DataFram
             yield from search(rows)
 
     sharded = pieces.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-    found = stored(sharded.mapInArrow(run, "anchor long, digest long, first long, stop long, window long"), "repeated-windows")
-    spread = found.where("window is not null").withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1")
-    return found.where("window is null").drop("window").union(spread.drop("window", "n"))
+    schema = "anchor long, digest long, first long, stop long, range long, windows binary"
+    found = scratch.store(sharded.mapInArrow(run, schema), "repeated-windows")
+    ranges = found.where("windows is not null").groupBy("anchor", "range")
+    merged = ranges.applyInArrow(merge_shards, "anchor long, digest long, first long, stop long")
+    return found.where("windows is null").select(RUNS).union(merged)
 
 
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     """``(key, ranges)``: byte ranges (start, end) of each distinct text that occur elsewhere too."""
-    found = stored(find_segments(docs, length), "repeated-segments")
+    scratch = Scratch(docs.sparkSession, "repeated-text")
+    found = find_segments(docs, length, scratch)
     kinds = found.where("not alike").groupBy("anchor", "digest").agg(
         F.min(F.struct("key", "start", "windows")).alias("place"), F.count("*").alias("n")
     )
-    kinds = stored(kinds.select("anchor", "digest", "place.*", "n"), "distinct-segments")
-    partly = compare_segments(docs, kinds.drop("n"), length).select("anchor", "digest", "first", "stop")
+    kinds = scratch.store(kinds.select("anchor", "digest", "place.*", "n"), "distinct-segments")
+    partly = compare_segments(docs, kinds.drop("n"), length, scratch)
     wholly = kinds.where("n > 1").select("anchor", "digest", F.lit(0).cast("long").alias("first"), F.col("windows").alias("stop"))
     runs = found.where("not alike").join(partly.union(wholly), ["anchor", "digest"]).select("key", "start", "first", "stop")
     runs = runs.union(found.where("alike").select("key", "start", F.lit(0).cast("long"), "windows"))
     ranges = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("stop") + length - 1).alias("end"))
-    return runs.groupBy("key").agg(F.collect_set(ranges).alias("ranges"))
+    # Written before texts join them, so that the copies of one text can be split over several tasks there.
+    done = scratch.store(runs.groupBy("key").agg(F.collect_set(ranges).alias("ranges")), "ranges")
+    scratch.remove("repeated-segments", "distinct-segments", "repeated-windows")
+    return done
 
 
 def cut(words: int):
     """A function of texts and ranges: each text without its ranges, and the number of maximal runs removed.
 
-    Runs of fewer than ``words`` words stay, unless they have LENGTH bytes.
+    Runs of fewer than ``words`` words stay, unless they have LENGTH bytes. With ``words``, a character that a run
+    cuts in half goes whole, so the rest is still text.
     """
 
+    def character(text: bytes, at: int, step: int) -> int:
+        while 0 < at < len(text) and 0x80 <= text[at] < 0xC0:
+            at += step
+        return at
+
     def one(text, spans):
         runs = []
         for start, end in sorted((s["start"], s["end"]) for s in spans) if spans is not None else ():
@@ -243,6 +294,8 @@ def cut(words: int):
                 runs.append([start, end])
         runs = [(a, b) for a, b in runs if b - a >= LENGTH or len(text[a:b].split()) >= words]
         starts, ends = [a for a, _ in runs], [b for _, b in runs]
+        if words:
+            starts, ends = [character(text, a, -1) for a in starts], [character(text, b, 1) for b in ends]
         return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])), len(runs)
 
     @F.pandas_udf(StructType().add("kept", BinaryType()).add("n_spans", LongType()))
@@ -252,8 +305,13 @@ def cut(words: int):
     return cut_all
 
 
+def fewest_bytes(words: int) -> int:
+    """What so many words take at least: a letter each and a space between them."""
+    return min(LENGTH, 2 * words - 1)
+
+
 def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
-    """All columns of ``docs`` and ``cut``: the text's remaining bytes and the number of removed runs.
+    """The row of ``docs`` as ``row`` and ``cut``: the text's remaining bytes and the number of removed runs.
 
     A byte goes if a string of LENGTH bytes around it starts anywhere else too, in the same text or in
     another row; rows with equal texts repeat each other. A null text counts as empty.
@@ -261,21 +319,32 @@ def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     With ``words``, repeated passages of so many words go too, however short the words are. They are
     found as runs in which every string of the fewest bytes that so many words can take is repeated.
     """
-    length = min(LENGTH, 2 * words - 1) if words else LENGTH
-    ranges = repeated_ranges(docs, length).withColumnRenamed("key", "text_key").withColumnRenamed("ranges", "repeated_ranges")
-    joined = docs.withColumn("text_key", text_key()).join(ranges, "text_key", "left")
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return joined.withColumn("cut", cut(words or 0)(text, F.col("repeated_ranges"))).drop("text_key", "repeated_ranges")
+    ranges = repeated_ranges(docs, fewest_bytes(words) if words else LENGTH)
+    joined = docs.select(F.struct("*").alias("row"), text_key()).join(ranges, "key", "left")
+    text = F.coalesce("row.text", F.lit("")).cast("binary")
+    return joined.select("row", cut(words or 0)(text, F.col("ranges")).alias("cut"))
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What is left of every document once repeated strings of 400 bytes are removed."""
-    done = without_repeats(read_table(spark, source_dir, "documents").select("doc_id", "text"))
-    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    """What is left of every document once repeated strings of 400 bytes are removed.
+
+    ``n_passages`` counts its passages of PASSAGE_WORDS words or more that occur elsewhere too, or more than once in it.
+    """
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    passages = repeated_ranges(docs, fewest_bytes(PASSAGE_WORDS)).withColumnRenamed("ranges", "passages")
+    ranges = repeated_ranges(docs, LENGTH).join(passages, "key", "full")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    done = docs.withColumn("key", text_key()).join(ranges, "key", "left").select(
+        "doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        cut(0)(text, F.col("ranges")).alias("cut"),
+        cut(PASSAGE_WORDS)(text, F.col("passages"))["n_spans"].alias("n_passages"),
+    )
     return done.select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("cut.kept")).alias("n_removed"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("cut.kept")).alias("n_removed"),
         "cut.n_spans",
         F.sha2("cut.kept", 256).alias("kept_sha256"),
+        "n_passages",
     )
