@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import days_between, open_receivable, ts_lit
+from ledgerlens.functions import days_between, open_receivable, pct, ts_lit
 from ledgerlens.operators.sellers import assigned_pairs
 
 MONEY_SUM = "decimal(28,4)"
@@ -46,6 +46,21 @@ def open_totals(receivables: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def portfolio_default_rate(receivables: DataFrame, as_of: datetime) -> DataFrame:
+    """One row: what is open and overdue over all customers, by value and by number of customers; zeros if nothing is open."""
+    totals = open_totals(receivables, as_of)
+    row = totals.agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM).alias(c) for c in ("total_open", "total_overdue")),
+        F.count("customer_id").alias("open_customers"),
+        F.count(F.when(F.col("overdue_items") > 0, F.col("customer_id"))).alias("overdue_customers"),
+    )
+    return row.select(
+        "*",
+        pct(F.col("total_overdue"), F.col("total_open")).alias("overdue_pct"),
+        pct(F.col("overdue_customers"), F.col("open_customers")).alias("overdue_customers_pct"),
+    )
+
+
 def credit_status(receivables: DataFrame, customers: DataFrame, as_of: datetime,
                   customer_id: int | None = None) -> DataFrame:
     """For every customer: open and overdue totals, remaining credit and a payment status label."""
@@ -192,3 +207,12 @@ SELECT c.customer_id, c.customer_name, c.credit_limit, o.total_open, COALESCE(o.
 FROM customers c JOIN o ON o.customer_id = c.customer_id
 WHERE c.credit_limit > 0 AND o.total_open > c.credit_limit
 """
+
+PORTFOLIO_DEFAULT_RATE_SQL = """
+WITH o AS (SELECT *, COALESCE(CAST(due_at AS DATE) < DATE '2025-06-20', FALSE) AS late FROM receivables
+           WHERE upper(rtrim(status)) IN ('A', 'P') AND balance > 0),
+t AS (SELECT COALESCE(SUM(balance), 0) AS total_open, COALESCE(SUM(balance) FILTER (WHERE late), 0) AS total_overdue,
+             COUNT(DISTINCT customer_id) AS open_customers, COUNT(DISTINCT customer_id) FILTER (WHERE late) AS overdue_customers FROM o)
+SELECT *, COALESCE(CAST(total_overdue AS DOUBLE) / NULLIF(CAST(total_open AS DOUBLE), 0) * 100, 0) AS overdue_pct,
+       COALESCE(CAST(overdue_customers AS DOUBLE) / NULLIF(open_customers, 0) * 100, 0) AS overdue_customers_pct FROM t
+"""

@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import Period, billed, days_between, month_label, safe_ratio, ts_lit
+from ledgerlens.functions import Period, billed, days_between, month_label, pct, safe_ratio, ts_lit
 from ledgerlens.functions.dates import add_months
 from ledgerlens.functions.ranking import global_position
 from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 MONEY_SUM = "decimal(28,4)"
+PURCHASE_BANDS = (0, 1_000, 10_000, 100_000, 1_000_000)
 
 
 def _branch(df: DataFrame, branch: int | None) -> DataFrame:
@@ -115,7 +116,7 @@ def customer_search(invoices: DataFrame, customers: DataFrame, customer_sellers:
                     seller_id: int | None = None, n: int = 50) -> DataFrame:
     """Customers whose id or name contains ``term`` (ignoring case), with each assigned seller.
 
-    In ``term``, ``%`` stands for any text and ``_`` for any character. A ``seller_id`` that names no
+    In ``term``, ``%`` stands for any text and ``_`` for any character; a backslash is itself. A ``seller_id`` that names no
     seller gives no rows.
 
     Every bridge row adds the customer's whole period revenue again, as the portfolio screen
@@ -123,7 +124,8 @@ def customer_search(invoices: DataFrame, customers: DataFrame, customer_sellers:
     """
     found = customers.select("customer_id", "customer_name", "tax_id")
     if term:
-        pattern = f"%{term.lower()}%"
+        literal = term.lower().replace("\\", "\\\\")
+        pattern = f"%{literal}%"
         found = found.filter(
             F.lower(F.col("customer_id").cast("string")).like(pattern)
             | F.coalesce(F.lower(F.col("customer_name")).like(pattern), F.lit(False))
@@ -149,6 +151,32 @@ def customer_search(invoices: DataFrame, customers: DataFrame, customer_sellers:
     return rows.orderBy(F.desc("revenue"), "customer_id", F.asc_nulls_first("seller_name")).limit(n)
 
 
+def customer_purchase_bands(invoices: DataFrame, customers: DataFrame, period: Period,
+                            bounds: tuple[int, ...] = PURCHASE_BANDS) -> DataFrame:
+    """How many known customers with positive period revenue fall in each band, and what they bought.
+
+    A band runs from its lower bound up to the next one. Every band has a row; empty ones hold zeros.
+    """
+    revenue = customer_revenue(invoices, customers, period).select("revenue")
+    measures = []
+    for k, low in enumerate(bounds):
+        inside = F.col("revenue") >= low
+        if k + 1 < len(bounds):
+            inside = inside & (F.col("revenue") < bounds[k + 1])
+        measures += [F.count(F.when(inside, 1)).alias(f"n_{k}"), F.sum(F.when(inside, F.col("revenue"))).alias(f"revenue_{k}")]
+    row = revenue.agg(F.count(F.lit(1)).alias("everyone"), *measures)
+    bands = [
+        F.struct(
+            F.lit(low).cast("long").alias("band_from"),
+            F.col(f"n_{k}").alias("customer_count"),
+            F.coalesce(F.col(f"revenue_{k}"), F.lit(0)).cast("decimal(38,4)").alias("revenue"),
+            pct(F.col(f"n_{k}"), F.col("everyone")).alias("customer_pct"),
+        )
+        for k, low in enumerate(bounds)
+    ]
+    return row.select(F.inline(F.array(*bands)))
+
+
 def customer_profile(customers: DataFrame, customer_id: int | None = None) -> DataFrame:
     """Name and credit limit as stored; an unknown id gives no row."""
     out = customers.select("customer_id", "customer_name", "credit_limit")
@@ -442,3 +470,16 @@ SELECT r.customer_id, c.customer_name, r.day AS returned_on, r.previous_day,
 FROM r LEFT JOIN customers c ON c.customer_id = r.customer_id
 WHERE rn = 1
 """
+
+CUSTOMER_PURCHASE_BANDS_SQL = """
+WITH r AS (
+  SELECT customer_id, SUM(total) AS revenue FROM invoices
+  WHERE upper(rtrim(status)) = 'F' AND customer_id IN (SELECT customer_id FROM customers)
+    AND issued_at BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-06-30 23:59:00'
+  GROUP BY 1 HAVING SUM(total) > 0),
+b(band_from, band_to) AS (VALUES (0, 1000), (1000, 10000), (10000, 100000), (100000, 1000000), (1000000, NULL))
+SELECT CAST(b.band_from AS BIGINT) AS band_from, COUNT(r.revenue) AS customer_count, COALESCE(SUM(r.revenue), 0) AS revenue,
+       COALESCE(100.0 * COUNT(r.revenue) / NULLIF((SELECT COUNT(*) FROM r), 0), 0)::DOUBLE AS customer_pct
+FROM b LEFT JOIN r ON r.revenue >= b.band_from AND (b.band_to IS NULL OR r.revenue < b.band_to)
+GROUP BY 1
+"""

@@ -183,6 +183,37 @@ def seller_quota_trend(product_quotas: DataFrame, invoices: DataFrame, items: Da
     return trend.withColumn("attainment_pct", F.col("units").cast("double") / F.col("quota").cast("double") * F.lit(100.0))
 
 
+def manufacturer_quota_trend(manufacturer_quotas: DataFrame, sellers: DataFrame, manufacturers: DataFrame,
+                             products: DataFrame, invoices: DataFrame, items: DataFrame) -> DataFrame:
+    """Monthly manufacturer-quota attainment per seller over every month that has positive quotas.
+
+    Lines meet invoices on the number alone, as in ``manufacturer_monthly_units``, and a line with a NULL
+    qty or bonus adds nothing. Quotas without sales count in full. Only invoices of sellers and months with
+    quotas reach the lines.
+    """
+    q = (
+        manufacturer_quotas.filter(F.col("quota") > 0).distinct()
+        .join(sellers.select("seller_id", "seller_name"), "seller_id")
+        .join(manufacturers.select("manufacturer_id"), "manufacturer_id", "left_semi")
+    )
+    month = [F.year("issued_at").alias("ref_year"), F.month("issued_at").alias("ref_month")]
+    headers = invoices.filter(billed("status")).select("seller_id", *INVOICE_KEY, *month)
+    headers = headers.join(q.select("seller_id", "ref_year", "ref_month").distinct(), ["seller_id", "ref_year", "ref_month"], "left_semi")
+    lines = items.select(*INVOICE_KEY, "product_id", (F.col("qty") + F.col("bonus_qty")).alias("units")).filter(F.col("units").isNotNull())
+    keys = ["seller_id", "ref_year", "ref_month"]
+    sold = header_lines(headers, lines, full_key=False).groupBy(*keys, "product_id").agg(F.sum("units").alias("units"))
+    sold = sold.join(products.select("product_id", "manufacturer_id"), "product_id").groupBy(*keys, "manufacturer_id").agg(F.sum("units").alias("units"))
+    rows = q.join(sold, [*keys, "manufacturer_id"], "left").withColumn("units", _zero("units"))
+    trend = rows.groupBy("seller_id", "seller_name", "ref_year", "ref_month").agg(
+        F.count(F.lit(1)).alias("quota_count"),
+        F.count(F.when(F.col("units") >= F.col("quota"), F.lit(1))).alias("met_count"),
+        F.sum("quota").alias("quota"),
+        F.sum("units").cast("decimal(38,4)").alias("units"),
+        F.sum(_shortfall(F.col("quota"), F.col("units"))).cast("decimal(38,4)").alias("shortfall"),
+    )
+    return trend.withColumn("attainment_pct", F.col("units").cast("double") / F.col("quota").cast("double") * F.lit(100.0))
+
+
 BILLED_SQL = "upper(rtrim(i.status)) = 'F'"
 QUOTA_PERIOD_SQL = "i.issued_at BETWEEN TIMESTAMP '2025-06-01 00:00:00' AND TIMESTAMP '2025-06-30 00:00:00'"
 
@@ -265,3 +296,16 @@ SELECT seller_id, year, month, COUNT(*) AS quota_products, COUNT(*) FILTER (WHER
        SUM(quota) AS quota, SUM(units) AS units, CAST(SUM(units) AS DOUBLE) / CAST(SUM(quota) AS DOUBLE) * 100 AS attainment_pct
 FROM r GROUP BY 1, 2, 3
 """
+
+MANUFACTURER_QUOTA_TREND_SQL = """
+WITH q AS (SELECT DISTINCT * FROM manufacturer_quotas WHERE quota > 0 AND manufacturer_id IN (SELECT manufacturer_id FROM manufacturers)),
+sold AS (
+  SELECT i.seller_id, p.manufacturer_id, year(i.issued_at) AS ref_year, month(i.issued_at) AS ref_month, SUM(l.qty + l.bonus_qty) AS units
+  FROM invoice_items l JOIN products p USING (product_id) JOIN invoices i ON i.invoice_no = l.invoice_no
+  WHERE upper(rtrim(i.status)) = 'F' GROUP BY ALL),
+r AS (SELECT q.*, COALESCE(sold.units, 0) AS units FROM q LEFT JOIN sold USING (seller_id, manufacturer_id, ref_year, ref_month))
+SELECT r.seller_id, s.seller_name, ref_year, ref_month, COUNT(*) AS quota_count, COUNT(*) FILTER (WHERE units >= quota) AS met_count,
+       SUM(quota) AS quota, SUM(units) AS units, SUM(GREATEST(quota - units, 0)) AS shortfall,
+       CAST(SUM(units) AS DOUBLE) / CAST(SUM(quota) AS DOUBLE) * 100 AS attainment_pct
+FROM r JOIN sellers s USING (seller_id) GROUP BY ALL
+"""

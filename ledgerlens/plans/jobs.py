@@ -7,14 +7,15 @@ its main result read back from what was written.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import billed, days_between, pct, safe_ratio, ts_lit
+from ledgerlens.functions import billed, customer_period, day_period, days_between, pct, safe_ratio, ts_lit
 from ledgerlens.operators import channels, customers, quotas, revenue, sellers
-from ledgerlens.settings import ReportSettings
+from ledgerlens.settings import ReportRequest, ReportSettings
 from ledgerlens.sources.files import write_report
 
 
@@ -104,6 +105,23 @@ def manufacturer_quota_job(spark: SparkSession, tables: Mapping[str, DataFrame],
     return written
 
 
+def report_requests_job(spark: SparkSession, tables: Mapping[str, DataFrame], requests: Sequence[ReportRequest],
+                        output_dir: str, branch: int | None = 0) -> DataFrame:
+    """Customer search and channel comparison for each request, numbered from 1, in one run."""
+    found, compared = [], []
+    for k, asked in enumerate(requests, 1):
+        number = F.lit(k).alias("request")
+        rows = customers.customer_search(
+            tables["invoices"], tables["customers"], tables["customer_sellers"], tables["sellers"],
+            customer_period(asked.first, asked.last), asked.term, asked.seller_id,
+        )
+        found.append(rows.select(number, "*"))
+        rows = channels.channel_comparison(tables["sales_orders"], day_period(asked.first, asked.last), asked.seller_id, branch)
+        compared.append(rows.select(number, "*"))
+    _write(reduce(DataFrame.unionByName, compared), output_dir, "channel_comparison")
+    return spark.read.parquet(_write(reduce(DataFrame.unionByName, found), output_dir, "customers"))
+
+
 DASHBOARD_JOB_SQL = f"""
 WITH k AS ({revenue.MONTH_KPIS_SQL}), r AS ({revenue.MONTH_RATIOS_SQL})
 SELECT k.revenue, k.prev_revenue, k.invoice_count, k.active_customers, r.avg_ticket, r.growth_pct FROM k, r

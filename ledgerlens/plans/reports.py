@@ -13,20 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import (
     approx,
+    assortment,
     audits,
     baskets,
     channels,
     credit,
     customers,
     models,
+    orders,
     products,
     quotas,
     revenue,
     sellers,
 )
 from ledgerlens.plans import jobs
+from ledgerlens.settings import EXTRACT_REQUESTS
 from ledgerlens.settings import EXTRACT_SETTINGS as S
-from ledgerlens.sources import curated, files, load_tables
+from ledgerlens.sources import checks, curated, files, load_tables
 from ledgerlens.sources.storage import job_folder
 from ledgerlens.streaming import jobs as sjobs
 
@@ -461,3 +464,77 @@ def streaming_invoice_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = sjobs.read_stream(spark, source_dir, "invoices", "invoices.parquet")
     sjobs.run_to_end(sjobs.invoice_dedup_stream(stream, ckpt, table))
     return spark.read.parquet(table)
+
+
+def streaming_unbilled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    ckpt, table = _stream_paths(spark, "streaming_unbilled_orders", source_dir)
+    arriving = (sjobs.read_stream(spark, source_dir, name, f"{name}.parquet") for name in ("sales_orders", "order_invoices"))
+    sjobs.run_to_end(sjobs.unbilled_orders_stream(*arriving, ckpt, table))
+    return sjobs.read_unbilled_orders(spark, table)
+
+
+# Dated lines and what they tell about the assortment ------------------------------------------
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return curated.dated_lines(t["invoices"], t["invoice_items"])
+
+
+def dated_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return curated.write_dated_lines(t["invoices"], t["invoice_items"], _out(spark, "dated_invoice_lines", source_dir))
+
+
+def product_abc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.product_abc_curve(_lines(spark, source_dir), S.customer_period)
+
+
+def reorder_reminders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.reorder_reminders(_lines(spark, source_dir), S.as_of)
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.revenue_change_drivers(_lines(spark, source_dir), S.as_of.date())
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assortment.sales_cube(_lines(spark, source_dir), _t(spark, source_dir)["products"])
+
+
+# Orders, quotas and the portfolio -------------------------------------------------------------
+
+def order_to_invoice_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return orders.order_to_invoice_conversion(t["sales_orders"], t["order_invoices"], t["invoices"], S.main_branch)
+
+
+def order_billing_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return orders.order_billing_time(t["sales_orders"], t["order_invoices"], t["invoices"])
+
+
+def manufacturer_quota_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quotas.manufacturer_quota_trend(
+        t["manufacturer_quotas"], t["sellers"], t["manufacturers"], t["products"], t["invoices"], t["invoice_items"]
+    )
+
+
+def customer_purchase_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return customers.customer_purchase_bands(t["invoices"], t["customers"], S.customer_period)
+
+
+def portfolio_default_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return credit.portfolio_default_rate(_t(spark, source_dir)["receivables"], S.as_of)
+
+
+def quarantine_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    out = _out(spark, "quarantine_invoices", source_dir)
+    return checks.quarantine_invoices(t["invoices"], t["invoice_items"], t["customers"], t["sellers"], S.as_of.year, out)
+
+
+def report_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = _out(spark, "report_requests_job", source_dir)
+    return jobs.report_requests_job(spark, _t(spark, source_dir), EXTRACT_REQUESTS, out, S.main_branch)

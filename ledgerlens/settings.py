@@ -33,3 +33,22 @@ EXTRACT_SETTINGS = ReportSettings(
     customer_period=customer_period(date(2025, 1, 1), date(2025, 6, 30)),
     channel_period=day_period(date(2025, 6, 1), date(2025, 6, 30)),
 )
+
+
+@dataclass(frozen=True)
+class ReportRequest:
+    """What a user asks for on a report page: first and last day, and optionally a seller and a search text."""
+
+    first: date
+    last: date
+    seller_id: int | None = None
+    term: str | None = None
+
+
+# A month of one seller, half a year of one name, a running month of both, and a text that no name holds.
+EXTRACT_REQUESTS = (
+    ReportRequest(date(2025, 3, 1), date(2025, 3, 31), 1001),
+    ReportRequest(date(2024, 7, 1), date(2024, 12, 31), None, "vida"),
+    ReportRequest(date(2025, 6, 1), date(2025, 6, 20), 1001, "farm"),
+    ReportRequest(date(2025, 1, 1), date(2025, 6, 30), None, "\\"),
+)

@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven sales tables.
+"""Declared schemas of the eleven sales tables and of the links from orders to invoices.
 
 Money and quantities are ``decimal(18,4)``, ids ``bigint``, times naive local ``timestamp_ntz``.
 """
@@ -92,6 +92,11 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Which invoices billed which order; delivered beside the sales tables, for reports on orders only.
+SCHEMAS["order_invoices"] = _schema(
+    ("order_no", LongType()), ("branch_id", IntegerType()), ("series", StringType()), ("invoice_no", LongType())
+)
+
 # Code columns whose values are compared case-insensitively without trailing spaces.
 CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     "invoices": ("status",),

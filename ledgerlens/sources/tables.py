@@ -7,11 +7,14 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DecimalType, NumericType, StringType, StructType
 
 from ledgerlens.sources.schema import SCHEMAS, TABLE_NAMES
 
 
+WIDEST = DecimalType(38, 18)
+
+
 def conform(df: DataFrame, schema: StructType, strict: bool = True) -> DataFrame:
     """Select the declared columns with their declared types.
 
@@ -30,6 +33,9 @@ def conform(df: DataFrame, schema: StructType, strict: bool = True) -> DataFrame
             misfit = converted.isNull()
             if isinstance(df.schema[field.name].dataType, NumericType):
                 misfit = misfit | (converted.try_cast(df.schema[field.name].dataType) != raw)
+            elif isinstance(df.schema[field.name].dataType, StringType) and isinstance(field.dataType, NumericType):
+                # Read with all the digits that a number can have, text must give the same value.
+                misfit = misfit | ~converted.cast(WIDEST).eqNullSafe(raw.try_cast(WIDEST))
             converted = F.when(
                 raw.isNotNull() & misfit,
                 F.raise_error(

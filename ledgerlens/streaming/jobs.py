@@ -26,6 +26,7 @@ from ledgerlens.sources.curated import upsert
 from ledgerlens.sources.schema import SCHEMAS
 
 INVOICE_KEY = ["branch_id", "series", "invoice_no"]
+ORDER_COLUMNS = ["branch_id", "seller_id", "ordered_at", "amount"]
 # Version of the state each job keeps; bump it when a job's aggregation changes shape.
 STATE_VERSION = "state-v2"
 
@@ -132,6 +133,40 @@ def read_open_receivables(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select("customer_id", "open_items", "open_balance")
 
 
+def unbilled_orders_stream(orders: DataFrame, links: DataFrame, checkpoint: str, table_path: str,
+                           available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+    """Orders still waiting for an invoice, from a stream of orders and one of their invoice links.
+
+    Both streams share one state per order number, so a link may arrive before, with or long after its order.
+    A stream-to-stream outer join would need a watermark and lose late links. Rows of the same order are copies.
+    Each micro-batch upserts the orders that it changed, with whether they still wait.
+    """
+    known = orders.filter(qualifying_order("order_type", "status")).select("order_no", *ORDER_COLUMNS, F.lit(1).alias("ordered"))
+    linked = links.select("order_no", F.lit(1).alias("linked"))
+    agg = known.unionByName(linked, allowMissingColumns=True).groupBy("order_no").agg(
+        *(F.max(c).alias(c) for c in (*ORDER_COLUMNS, "ordered", "linked"))
+    )
+    bucket = {"bucket": F.pmod(F.xxhash64("order_no"), F.lit(buckets)).cast("int")}
+
+    def write(batch: DataFrame, _epoch: int) -> None:
+        changed = batch.filter("ordered = 1").select("order_no", *ORDER_COLUMNS, F.col("linked").isNull().alias("waiting"))
+        upsert(batch.sparkSession, changed, table_path, ["order_no"], ["bucket"], bucket)
+
+    writer = (
+        agg.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .queryName("unbilled_orders")
+        .foreachBatch(write)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_unbilled_orders(spark: SparkSession, table_path: str) -> DataFrame:
+    """The orders that wait for an invoice now."""
+    return spark.read.parquet(table_path).filter("waiting").select("order_no", *ORDER_COLUMNS)
+
+
 def invoice_dedup_stream(stream: DataFrame, checkpoint: str, table_path: str,
                          available_now: bool = True) -> StreamingQuery:
     """Pass each invoice key on the first time it arrives; re-deliveries are dropped at any lateness."""
@@ -177,3 +212,8 @@ FROM receivables WHERE upper(rtrim(status)) IN ('A', 'P') AND balance > 0 GROUP
 """
 
 STREAMING_INVOICE_DEDUP_SQL = "SELECT DISTINCT * FROM invoices"
+
+STREAMING_UNBILLED_ORDERS_SQL = """
+SELECT DISTINCT order_no, branch_id, seller_id, ordered_at, amount FROM sales_orders
+WHERE upper(rtrim(order_type)) <> 'C' AND upper(rtrim(status)) IN ('P', 'D') AND order_no NOT IN (SELECT order_no FROM order_invoices)
+"""
