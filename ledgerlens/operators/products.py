@@ -311,57 +311,6 @@ def price_outlier_lines(invoices: DataFrame, items: DataFrame, period: Period, f
 BILLED_SQL = "upper(rtrim(i.status)) = 'F'"
 PERIOD_SQL = "i.issued_at BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-06-30 23:59:00'"
 
-PURCHASES_SQL = f"""
-SELECT i.customer_id, it.product_id, p.description, p.manufacturer_id,
-       SUM(it.qty) AS qty, COUNT(DISTINCT i.invoice_no) AS purchase_count
-FROM invoices i
-JOIN invoice_items it ON it.invoice_no = i.invoice_no
-JOIN products p ON p.product_id = it.product_id
-WHERE i.customer_id IS NOT NULL AND {BILLED_SQL} AND {PERIOD_SQL}
-GROUP BY 1, 2, 3, 4
-"""
-
-CUSTOMER_PRODUCTS_SQL = PURCHASES_SQL
-
-CUSTOMER_PRODUCTS_FULL_KEY_SQL = PURCHASES_SQL.replace(
-    "it.invoice_no = i.invoice_no",
-    "it.invoice_no = i.invoice_no AND it.branch_id = i.branch_id AND it.series = i.series",
-)
-
-# The literal self-join over manufacturers, restricted to other customers.
-PRODUCT_AFFINITY_SQL = f"""
-WITH p AS (SELECT DISTINCT customer_id, description, manufacturer_id FROM ({PURCHASES_SQL}) x
-           WHERE manufacturer_id IS NOT NULL)
-SELECT a.customer_id, a.description AS base, b.description AS related,
-       COUNT(DISTINCT b.customer_id) AS popularity
-FROM p a JOIN p b ON a.manufacturer_id = b.manufacturer_id AND a.customer_id <> b.customer_id
-GROUP BY 1, 2, 3
-"""
-
-FAVOURITE_PRODUCTS_SQL = f"""
-WITH r AS (
-  SELECT customer_id, product_id,
-         trim(description || ' (' || CAST(trunc(qty) AS BIGINT) || ' un)') AS label,
-         row_number() OVER (PARTITION BY customer_id ORDER BY qty DESC NULLS LAST, product_id) AS rk
-  FROM ({PURCHASES_SQL}) x)
-SELECT customer_id, list(label ORDER BY rk) FILTER (WHERE label IS NOT NULL) AS items
-FROM r WHERE rk <= 5
-GROUP BY customer_id
-HAVING COUNT(label) > 0
-"""
-
-SUGGESTED_PRODUCTS_SQL = f"""
-WITH r AS (
-  SELECT customer_id, trim(related || ' (Base: ' || base || ')') AS label,
-         row_number() OVER (PARTITION BY customer_id
-                            ORDER BY popularity DESC, related ASC NULLS FIRST, base ASC NULLS FIRST) AS rk
-  FROM ({PRODUCT_AFFINITY_SQL}) x)
-SELECT customer_id, list(label ORDER BY rk) FILTER (WHERE label IS NOT NULL) AS items
-FROM r WHERE rk <= 5
-GROUP BY customer_id
-HAVING COUNT(label) > 0
-"""
-
 CUSTOMER_TOP_ITEMS_SQL = f"""
 SELECT customer_id, description, qty, CAST(rk AS INTEGER) AS rank FROM (
   SELECT i.customer_id, p.description, SUM(it.qty) AS qty,

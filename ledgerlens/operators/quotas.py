@@ -234,36 +234,6 @@ SELECT COALESCE(SUM(net * copies), 0) AS net_revenue,
 FROM targets JOIN sold USING (seller_id, product_id)
 """
 
-MANUFACTURER_MONTHLY_UNITS_SQL = f"""
-SELECT CAST(year(i.issued_at) AS INTEGER) AS year, CAST(month(i.issued_at) AS INTEGER) AS month,
-       m.manufacturer_id, m.manufacturer_name, s.seller_id, s.seller_name,
-       SUM(it.qty + it.bonus_qty) AS units
-FROM invoices i
-JOIN invoice_items it ON it.invoice_no = i.invoice_no
-JOIN products p ON p.product_id = it.product_id
-JOIN manufacturers m ON m.manufacturer_id = p.manufacturer_id
-JOIN sellers s ON s.seller_id = i.seller_id
-WHERE {BILLED_SQL} AND {QUOTA_PERIOD_SQL}
-GROUP BY 1, 2, 3, 4, 5, 6
-"""
-
-MANUFACTURER_QUOTA_ATTAINMENT_SQL = f"""
-SELECT u.*, q.quota,
-       CASE WHEN q.quota - u.units > 0 THEN q.quota - u.units ELSE 0 END AS shortfall,
-       CASE WHEN u.units >= q.quota THEN 'META BATIDA' ELSE 'PENDENTE' END AS status,
-       CAST(u.units AS DOUBLE) / CAST(q.quota AS DOUBLE) * 100 AS attainment_pct
-FROM ({MANUFACTURER_MONTHLY_UNITS_SQL}) u
-JOIN manufacturer_quotas q ON q.seller_id = u.seller_id AND q.manufacturer_id = u.manufacturer_id
-                          AND q.ref_year = u.year AND q.ref_month = u.month
-WHERE q.quota > 0
-"""
-
-MANUFACTURER_QUOTA_TOTALS_SQL = f"""
-SELECT CAST(COALESCE(trunc(SUM(units)), 0) AS BIGINT) AS units,
-       CAST(COALESCE(trunc(SUM(quota)), 0) AS BIGINT) AS quota
-FROM ({MANUFACTURER_QUOTA_ATTAINMENT_SQL}) a
-"""
-
 QUOTA_COVERAGE_SQL = f"""
 WITH q AS (SELECT DISTINCT seller_id, product_id, quota FROM product_quotas
            WHERE ref_year = 2025 AND ref_month = 6 AND quota > 0),

@@ -134,4 +134,3 @@ SELECT a.active_customers, n.new_customers, i.inactive_customers, t.avg_ticket F
 """
 
 CHANNEL_COMPARISON_SQL = channels.CHANNEL_COMPARISON_SQL
-MANUFACTURER_QUOTA_ATTAINMENT_SQL = quotas.MANUFACTURER_QUOTA_ATTAINMENT_SQL
