@@ -30,6 +30,7 @@ WORDS = 5
 COMMON = 0.0005  # share of documents from which on a shingle counts as common
 COMMON_IN_BATCH = 2
 SLOTS = 1 << 22
+TRIED = 4
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
@@ -244,13 +245,14 @@ def beside(rows: DataFrame, percent: int) -> DataFrame:
 def likely_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of neighbours in the chains of ``beside`` that are worth an exact comparison.
 
-    Of its neighbours that the bitmaps allow, each set tries the likeliest and two random ones. Nearest
-    neighbours alone would leave a large group of near copies in very many small parts.
+    Each set tries its neighbours in TRIED chains picked at random, as far as the bitmaps allow. Near copies are
+    neighbours in many chains, so most find each other, whatever the size of their group.
     """
-    chains = rows.where("before is not null").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
-    near = bounded(chains, sets, percent).groupBy("b")
-    some = near.agg(F.max_by("a", F.struct("bound", "a")), *(F.min_by("a", F.xxhash64("a", "b", F.lit(k))) for k in range(2)))
-    return some.select(F.explode(F.array_distinct(F.array(*some.columns[1:]))).alias("a"), "b")
+    some = rows.where("before is not null").groupBy("set_id").agg(
+        *(F.min_by("before", F.xxhash64("token", "set_id", F.lit(k))).alias(f"before_{k}") for k in range(TRIED))
+    )
+    tried = some.select(F.explode(F.array_distinct(F.array(*some.columns[1:]))).alias("a"), F.col("set_id").alias("b"))
+    return bounded(tried, sets, percent).select("a", "b")
 
 
 def still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -267,10 +269,14 @@ def size_band(n: Column, percent: int) -> Column:
 
 
 def tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that share a token and have sizes that allow a link.
+    """Pairs of sets in different groups that share enough rare shingles and have sizes that allow a link.
 
     ``rows`` has token, set_id, n and component. A tile is a token and a size band; each set meets those
     of its own band and of the band below.
+
+    All sets order their shingles alike. If two of n and m shingles share at least s, the first n - s + k of the
+    one and the first m - s + k of the other share at least k. The rows hold a quarter of each set, which for sets
+    of equal size makes k a tenth of their size.
     """
     banded = rows.withColumn("band", size_band(F.col("n"), percent))
     a = banded.select("token", "band", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("group_a"))
@@ -278,7 +284,11 @@ def tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
     b = banded.select("token", below, F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("group_b"))
     larger = (F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b")))
     fits = (F.col("group_a") != F.col("group_b")) & larger & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    return a.join(b, ["token", "band"]).where(fits).select("a", "b").distinct()
+    met = a.join(b, ["token", "band"]).where(fits).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("met"))
+    # What a set's rare part has beyond the shingles that the other may lack.
+    shared = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
+    spare = [shared - F.expr(f"({percent} * {n} + 99) div 100") + 1 for n in ("n_a", "n_b")]
+    return met.where(F.col("met") >= F.least(*spare)).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -312,6 +322,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     members = members.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("name"))
+    names = scratch.store(names, "names")  # so that the join below can split a large group
     named = members.join(names, "component", "left")
     name: Column = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("name"))
     return named.select("doc_id", F.col("n").alias("n_shingles"), name.alias("component_id"))

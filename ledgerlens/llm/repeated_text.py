@@ -11,6 +11,8 @@ anchor by binary search.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -18,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from ledgerlens.llm.rows import Scratch, map_texts, read_table
+from ledgerlens.llm.ngram_join import SPACE
+from ledgerlens.llm.rows import BYTES_AT_ONCE, Scratch, map_texts, read_table
 from ledgerlens.llm.stretch_hash import StretchHash
 
 LENGTH = 400
@@ -27,6 +30,8 @@ SHARD_BYTES = 3 << 20
 SHARD_SEGMENTS = 5_000
 SEPARATOR = 255  # occurs in no UTF-8 text
 PASSAGE_WORDS = 51
+CODE = 4  # letters that stand for a word where passages are compared by words
+LETTERS = np.arange(48, 48 + 64, dtype=np.uint8)
 WINDOW = np.dtype([("window", np.int64), ("digest", np.int64), ("at", np.int64)])
 RUNS = ["anchor", "digest", "first", "stop"]
 
@@ -273,18 +278,36 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     return done
 
 
-def cut(words: int):
+def coded_words(texts: list[bytes]) -> list[bytes]:
+    """CODE letters for each word of a text, whatever white space lies between the words."""
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], SPACE[data])).astype(np.int8)))
+    words = StretchHash(data)(edges[::2], edges[1::2])
+    letters = LETTERS[(words[:, None] >> np.arange(0, 6 * CODE, 6, dtype=np.uint64)) & np.uint64(63)]
+    stops = np.searchsorted(edges[::2], np.cumsum([len(t) + 1 for t in texts])).tolist()
+    return [letters[start:stop].tobytes() for start, stop in zip([0, *stops], stops)]
+
+
+def words_only(docs: DataFrame) -> DataFrame:
+    """``docs`` with coded words for texts."""
+
+    @F.pandas_udf("string")
+    def coded(texts: pd.Series) -> pd.Series:
+        given = [t.encode() for t in texts]
+        part_of = np.cumsum([len(t) for t in given]) // BYTES_AT_ONCE
+        starts = np.flatnonzero(np.diff(part_of, prepend=-1)).tolist()
+        parts = (coded_words(given[start:stop]) for start, stop in zip(starts, [*starts[1:], len(given)]))
+        return pd.Series([codes.decode() for part in parts for codes in part], dtype=object)
+
+    return docs.withColumn("text", coded(F.coalesce("text", F.lit(""))))
+
+
+def cut(passages: bool):
     """A function of texts and ranges: each text without its ranges, and the number of maximal runs removed.
 
-    Runs of fewer than ``words`` words stay, unless they have LENGTH bytes. With ``words``, a character that a run
-    cuts in half goes whole, so the rest is still text.
+    Ranges of ``passages`` are ranges of coded words; white space beside a passage goes with it.
     """
 
-    def character(text: bytes, at: int, step: int) -> int:
-        while 0 < at < len(text) and 0x80 <= text[at] < 0xC0:
-            at += step
-        return at
-
     def one(text, spans):
         runs = []
         for start, end in sorted((s["start"], s["end"]) for s in spans) if spans is not None else ():
@@ -292,10 +315,11 @@ def cut(words: int):
                 runs[-1][1] = max(end, runs[-1][1])
             else:
                 runs.append([start, end])
-        runs = [(a, b) for a, b in runs if b - a >= LENGTH or len(text[a:b].split()) >= words]
+        if passages and runs:
+            words = [(0, 0), *(m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)), (len(text), len(text))]
+            # From the word before to the word after; there is one more word in front of the list.
+            runs = [(words[-(-start // CODE)][1], words[end // CODE + 1][0]) for start, end in runs]
         starts, ends = [a for a, _ in runs], [b for _, b in runs]
-        if words:
-            starts, ends = [character(text, a, -1) for a in starts], [character(text, b, 1) for b in ends]
         return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])), len(runs)
 
     @F.pandas_udf(StructType().add("kept", BinaryType()).add("n_spans", LongType()))
@@ -305,24 +329,23 @@ def cut(words: int):
     return cut_all
 
 
-def fewest_bytes(words: int) -> int:
-    """What so many words take at least: a letter each and a space between them."""
-    return min(LENGTH, 2 * words - 1)
-
-
 def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """The row of ``docs`` as ``row`` and ``cut``: the text's remaining bytes and the number of removed runs.
 
     A byte goes if a string of LENGTH bytes around it starts anywhere else too, in the same text or in
     another row; rows with equal texts repeat each other. A null text counts as empty.
 
-    With ``words``, repeated passages of so many words go too, however short the words are. They are
-    found as runs in which every string of the fewest bytes that so many words can take is repeated.
+    With ``words``, passages of so many words go instead that occur more than once, however long their words
+    are and whatever white space lies between them.
     """
-    ranges = repeated_ranges(docs, fewest_bytes(words) if words else LENGTH)
-    joined = docs.select(F.struct("*").alias("row"), text_key()).join(ranges, "key", "left")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    if words:
+        ranges = repeated_ranges(words_only(docs.select("text")), CODE * words)
+        keyed = words_only(rows.select("row", "text")).select("row", text_key())
+    else:
+        ranges, keyed = repeated_ranges(docs, LENGTH), rows.select("row", text_key())
     text = F.coalesce("row.text", F.lit("")).cast("binary")
-    return joined.select("row", cut(words or 0)(text, F.col("ranges")).alias("cut"))
+    return keyed.join(ranges, "key", "left").select("row", cut(bool(words))(text, F.col("ranges")).alias("cut"))
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,20 +354,14 @@ def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     ``n_passages`` counts its passages of PASSAGE_WORDS words or more that occur elsewhere too, or more than once in it.
     """
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    passages = repeated_ranges(docs, fewest_bytes(PASSAGE_WORDS)).withColumnRenamed("ranges", "passages")
-    ranges = repeated_ranges(docs, LENGTH).join(passages, "key", "full")
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    done = docs.withColumn("key", text_key()).join(ranges, "key", "left").select(
-        "doc_id",
-        F.octet_length(text).cast("long").alias("n_bytes"),
-        cut(0)(text, F.col("ranges")).alias("cut"),
-        cut(PASSAGE_WORDS)(text, F.col("passages"))["n_spans"].alias("n_passages"),
-    )
-    return done.select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.octet_length("cut.kept")).alias("n_removed"),
+    passages = without_repeats(docs, PASSAGE_WORDS).select("row.doc_id", F.col("cut.n_spans").alias("n_passages"))
+    passages = Scratch(spark, "passages").store(passages, "counts")
+    n_bytes = F.octet_length(F.coalesce("row.text", F.lit(""))).cast("long")
+    done = without_repeats(docs).select(
+        "row.doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("cut.kept")).alias("n_removed"),
         "cut.n_spans",
         F.sha2("cut.kept", 256).alias("kept_sha256"),
-        "n_passages",
     )
+    return done.join(passages, "doc_id", "left")
