@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from ledgerlens.llm.ngram_join import SPACE
-from ledgerlens.llm.rows import BYTES_AT_ONCE, Scratch, map_texts, read_table
+from ledgerlens.llm.rows import Scratch, map_texts, read_table
 from ledgerlens.llm.stretch_hash import StretchHash
 
 LENGTH = 400
@@ -288,18 +288,20 @@ def coded_words(texts: list[bytes]) -> list[bytes]:
     return [letters[start:stop].tobytes() for start, stop in zip([0, *stops], stops)]
 
 
-def words_only(docs: DataFrame) -> DataFrame:
-    """``docs`` with coded words for texts."""
+def repeated_passages(docs: DataFrame, words: int) -> DataFrame:
+    """``(key, ranges)`` as of ``repeated_ranges``, but ranges of the coded words of each text."""
 
-    @F.pandas_udf("string")
-    def coded(texts: pd.Series) -> pd.Series:
-        given = [t.encode() for t in texts]
-        part_of = np.cumsum([len(t) for t in given]) // BYTES_AT_ONCE
-        starts = np.flatnonzero(np.diff(part_of, prepend=-1)).tolist()
-        parts = (coded_words(given[start:stop]) for start, stop in zip(starts, [*starts[1:], len(given)]))
-        return pd.Series([codes.decode() for part in parts for codes in part], dtype=object)
+    def make():
+        return lambda keys, texts: zip(keys, (c.decode() for c in coded_words([t.encode() for t in texts])))
 
-    return docs.withColumn("text", coded(F.coalesce("text", F.lit(""))))
+    scratch = Scratch(docs.sparkSession, "passages")
+    # Written once, so that later steps read codes instead of making them again.
+    coded = scratch.store(map_texts(docs.select(text_key().alias("doc_id"), "text"), make, "doc_id string, text string"), "words")
+    ranges = repeated_ranges(coded.select("text"), CODE * words)
+    of_texts = coded.select(F.col("doc_id").alias("of_text"), text_key()).distinct()
+    found = scratch.store(of_texts.join(ranges, "key").select(F.col("of_text").alias("key"), "ranges"), "ranges")
+    scratch.remove("words")
+    return found
 
 
 def cut(passages: bool):
@@ -338,12 +340,8 @@ def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     With ``words``, passages of so many words go instead that occur more than once, however long their words
     are and whatever white space lies between them.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    if words:
-        ranges = repeated_ranges(words_only(docs.select("text")), CODE * words)
-        keyed = words_only(rows.select("row", "text")).select("row", text_key())
-    else:
-        ranges, keyed = repeated_ranges(docs, LENGTH), rows.select("row", text_key())
+    ranges = repeated_passages(docs, words) if words else repeated_ranges(docs, LENGTH)
+    keyed = docs.select(F.struct("*").alias("row"), text_key())
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     return keyed.join(ranges, "key", "left").select("row", cut(bool(words))(text, F.col("ranges")).alias("cut"))
 
