@@ -47,46 +47,38 @@ def segment_features(invoices: DataFrame, period: Period, recency_to: date) -> D
     return raw.select("customer_id", z("v1").alias("x1"), z("v2").alias("x2"), z("v3").alias("x3"))
 
 
-def _nearest(centres: list[tuple[float, float, float]]) -> Column:
-    """Index of the nearest centre, as literal arithmetic (k is small and fixed)."""
-    dists = [
-        sum(((F.col(f"x{d + 1}") - F.lit(c[d])) ** 2 for d in range(3)), F.lit(0.0))
-        for c in centres
-    ]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    out = F.lit(len(dists) - 1)
-    for i in range(len(dists) - 2, -1, -1):
-        out = F.when(dists[i] == best, F.lit(i)).otherwise(out)
-    return out
+def _distances(centres: list[tuple[float, float, float]]) -> list[Column]:
+    """Squared distance to each centre, as literal arithmetic (k is small and fixed)."""
+    return [sum(((F.col(f"x{d + 1}") - F.lit(c[d])) ** 2 for d in range(3)), F.lit(0.0)) for c in centres]
 
 
 def customer_segments_kmeans(invoices: DataFrame, period: Period, recency_to: date, k: int = 5,
-                             seed: int = 11, max_rounds: int = 100) -> DataFrame:
+                             seed: int = 11, tolerance: float = 1e-9) -> DataFrame:
     """k-means segments of buying customers, refined until the assignment is a fixed point.
 
-    Spark ML k-means (k-means|| seeding) gives the first centres; then Lloyd rounds recompute each
-    centre as the mean of its members and reassign, until no customer moves.  Each round is one
-    distributed pass over the features; only the k centres come back to the driver.
+    Spark ML k-means (k-means|| seeding) gives the first centres; then Lloyd rounds assign each customer
+    to the nearest centre and move each centre to the mean of its members. They end when no customer's
+    squared distance to its own centre exceeds that to another by more than ``tolerance``. Every other
+    round shortens the distances, so an end is certain. Each round is two distributed passes over the
+    features; only the k centres come back to the driver.
     """
     ensure_checkpoint_dir(invoices.sparkSession)
     feats = segment_features(invoices, period, recency_to).checkpoint(eager=True)
     vec = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    assigned = feats.withColumn("segment", _nearest(centres))
-    for _ in range(max_rounds):
+    while True:
+        distances = F.array(*_distances(centres))
+        segment = F.array_position(distances, F.array_min(distances)) - 1
+        assigned = feats.withColumn("segment", segment.cast("int"))
         rows = assigned.groupBy("segment").agg(*[F.avg(f"x{d}").alias(f"c{d}") for d in (1, 2, 3)]).collect()
         means = {r["segment"]: (r["c1"], r["c2"], r["c3"]) for r in rows}
         # A centre that lost all members keeps its place, so every segment stays available.
-        new_centres = [means.get(i, centres[i]) for i in range(len(centres))]
-        moved = feats.select(
-            (_nearest(centres) != _nearest(new_centres)).alias("moved")
-        ).filter("moved").limit(1).count()
-        centres = new_centres
-        assigned = feats.withColumn("segment", _nearest(centres))
-        if moved == 0:
-            break
-    return assigned.select("customer_id", "x1", "x2", "x3", F.col("segment").cast("int"))
+        centres = [means.get(i, centre) for i, centre in enumerate(centres)]
+        distances = F.array(*_distances(centres))
+        excess = assigned.agg(F.max(F.get(distances, F.col("segment")) - F.array_min(distances))).first()[0]
+        if excess <= tolerance:
+            return assigned.select("customer_id", "x1", "x2", "x3", "segment")
 
 
 # Product recommendations ---------------------------------------------------------------------

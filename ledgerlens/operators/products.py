@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import Period, billed, month_label, share_pct
 from ledgerlens.functions.ranking import global_position
+from ledgerlens.sources.storage import ensure_checkpoint_dir
 
 MONEY_SUM = "decimal(28,4)"
 # Bases of one manufacturer set handled together when the set fans out into affinity rows.
 SALT_ROWS = 256
+SET_KEY = ["set_id", "salt", "customer_id"]
 INVOICE_KEY = ["branch_id", "series", "invoice_no"]
 
 
@@ -52,7 +54,12 @@ def _ids(values: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top: int | None = None):
-    """Affinity rows as (customer_id, base_id, related_id, popularity) plus the description ids.
+    """Popularity of related descriptions per customer and manufacturer set, the bases, and the description ids.
+
+    The first has (set_id, salt, customer_id, first_base, related_id, popularity), where ``first_base``
+    is the customer's smallest base with that set, and the second (set_id, salt, customer_id, base_id).
+    All bases of a customer that share a set have the same related descriptions, so each is scored
+    once; joining both on their common columns gives the affinity rows.
 
     Descriptions and manufacturer sets are replaced by integer ids up front, so the large joins
     shuffle numbers instead of long names.
@@ -70,13 +77,15 @@ def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top
     """
     spark = purchases.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    # Purchases, their ids and the bases feed many joins below, so each is computed once.
     bought = purchases.filter(F.col("manufacturer_id").isNotNull()).select(
         "customer_id", "description", "manufacturer_id"
-    )
+    ).repartition(width, "customer_id").checkpoint()
     descriptions = _ids(bought, "description", "desc_id")
     p = bought.join(F.broadcast(descriptions), bought["description"].eqNullSafe(descriptions["description"])).select(
         "customer_id", "desc_id", "manufacturer_id"
-    ).distinct()
+    ).distinct().repartition(width, "customer_id").checkpoint()
     # The manufacturer set of each (customer, base).  Almost all have one or two members, which a
     # plain count/min/max aggregation pins down; only larger sets are collected as arrays.
     shape = p.groupBy("customer_id", F.col("desc_id").alias("base_id")).agg(
@@ -92,7 +101,7 @@ def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top
         F.when(F.col("n_m") == 1, F.array("m_lo"))
         .when(F.col("n_m") == 2, F.array("m_lo", "m_hi"))
         .otherwise(F.col("m_all")).alias("mset"),
-    )
+    ).repartition(width, "customer_id").checkpoint()
     if customer_id is not None:
         base = base.filter(F.col("customer_id") == F.lit(customer_id))
     sets = _ids(base, "mset", "set_id")
@@ -136,42 +145,41 @@ def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top
             F.col("_cut").isNull() | (F.col("buyers") >= F.col("_cut") - 1)
         ).drop("_cut")
 
-    # Whether the customer itself bought ``related`` from one of the set's manufacturers.  It is
-    # the same for every base sharing a set, so it is kept per (customer, set): linear in the
-    # purchases.  The join emits more than it reads, so its width is fixed rather than coalesced.
-    customer_sets = base.select("customer_id", "set_id").distinct().join(members, "set_id").repartition(
-        width, "customer_id", "manufacturer_id"
+    # A popular set meets many customers and fans out into most of the output: its customers are
+    # spread over enough salt buckets that each holds about SALT_ROWS bases. Bases, buyers and own
+    # purchases are all dealt by (set, salt), so the rows they fan out to are never shuffled.
+    salts = base.groupBy("set_id").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(SALT_ROWS))).cast("int").alias("n_salt")
     )
+    bases = base.join(salts, "set_id").select(
+        "set_id", F.pmod(F.xxhash64("customer_id"), F.col("n_salt")).cast("int").alias("salt"), "customer_id", "base_id"
+    ).repartition(width, "set_id", "salt")
+    customer_sets = bases.groupBy(*SET_KEY).agg(F.min("base_id").alias("first_base"))
+    salted_buyers = buyers.join(salts, "set_id").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1))
+    ).drop("n_salt").repartition(width, "set_id", "salt")
+
+    # Whether the customer itself bought ``related`` from one of the set's manufacturers. The join
+    # emits more than it reads, so its width is fixed rather than coalesced.
     own_lines = p.select("customer_id", "manufacturer_id", F.col("desc_id").alias("related_id")).repartition(
         width, "customer_id", "manufacturer_id"
     )
     own = (
-        customer_sets.join(own_lines, ["customer_id", "manufacturer_id"])
-        .select("customer_id", "set_id", "related_id")
+        customer_sets.join(members, "set_id").repartition(width, "customer_id", "manufacturer_id")
+        .join(own_lines, ["customer_id", "manufacturer_id"])
+        .select(*SET_KEY, "related_id")
+        .repartition(width, "set_id", "salt")
         .distinct()
         .withColumn("is_buyer", F.lit(1))
     )
-
-    # A popular set meets many bases and fans out into most of the output: spread each set over
-    # enough salt buckets that no bucket pairs more than SALT_ROWS bases with the set's buyers.
-    salts = base.groupBy("set_id").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(SALT_ROWS))).cast("int").alias("n_salt")
-    )
-    salted_base = base.join(salts, "set_id").withColumn(
-        "salt", F.pmod(F.xxhash64("customer_id", "base_id"), F.col("n_salt")).cast("int")
-    ).repartition(width, "set_id", "salt")
-    salted_buyers = buyers.join(salts, "set_id").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1))
-    ).drop("n_salt").repartition(width, "set_id", "salt")
-    candidates = salted_base.join(salted_buyers, ["set_id", "salt"])
-    # ``own`` is small next to the candidates: hash it instead of sorting the candidates.
     scored = (
-        candidates.join(own.hint("shuffle_hash"), ["customer_id", "set_id", "related_id"], "left")
-        .select("customer_id", "base_id", "related_id",
-                (F.col("buyers") - F.coalesce(F.col("is_buyer"), F.lit(0))).alias("popularity"))
+        customer_sets.join(salted_buyers, ["set_id", "salt"])
+        .join(own, [*SET_KEY, "related_id"], "left")
+        .withColumn("popularity", F.col("buyers") - F.coalesce(F.col("is_buyer"), F.lit(0)))
         .filter(F.col("popularity") > 0)
+        .select(*SET_KEY, "first_base", "related_id", "popularity")
     )
-    return scored, descriptions
+    return scored, bases, descriptions
 
 
 def _with_names(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
@@ -194,8 +202,8 @@ def product_affinity(purchases: DataFrame, customer_id: int | None = None) -> Da
     description are counted per distinct S, and the customer itself is subtracted when it is among
     them.  Descriptions compare exactly and a NULL description is a value of its own.
     """
-    scored, descriptions = _affinity_ids(purchases, customer_id)
-    return _with_names(scored, descriptions).select("customer_id", "base", "related", "popularity")
+    scored, bases, descriptions = _affinity_ids(purchases, customer_id)
+    return _with_names(scored.join(bases, SET_KEY), descriptions).select("customer_id", "base", "related", "popularity")
 
 
 def _ranked_labels(df: DataFrame, order: list, n: int, label) -> DataFrame:
@@ -221,10 +229,17 @@ def suggested_products(purchases: DataFrame, n: int = 5, customer_id: int | None
     Candidates are :func:`product_affinity` rows; ties go to the smaller related, then base
     description (NULL first).  The ranking runs on order-preserving description ids, and names are
     attached only to the kept rows.
+
+    Rows are ranked per manufacturer set first: every set ahead of a row's own puts at least one
+    row, that of its first base, ahead of it, so the first ``n`` sets hold the first ``n`` rows.
     """
-    scored, descriptions = _affinity_ids(purchases, customer_id, keep_top=n)
-    w = Window.partitionBy("customer_id").orderBy(F.desc("popularity"), "related_id", "base_id")
-    top = scored.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    scored, bases, descriptions = _affinity_ids(purchases, customer_id, keep_top=n)
+
+    def first_rows(rows: DataFrame, base: str) -> DataFrame:
+        w = Window.partitionBy("customer_id").orderBy(F.desc("popularity"), "related_id", base)
+        return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+
+    top = first_rows(first_rows(scored, "first_base").drop("_rn").join(bases, SET_KEY), "base_id")
     named = _with_names(top, descriptions)
     label = F.trim(F.concat(F.col("related"), F.lit(" (Base: "), F.col("base"), F.lit(")")))
     return _ranked_labels(named, [F.asc("_rn")], n, label)
