@@ -71,7 +71,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 819
     """The ``k`` vectors of highest inner product for each query: query_id, rank, vec_id, score.
 
     Both inputs have ``(vec_id, v)`` as ``integer_vectors`` gives them. A query's own id is no
-    candidate. Ties go to the smaller id; a query with fewer candidates gets them all. Repeated
+    candidate, nor are vectors of another length. Ties go to the smaller id; a query with fewer
+    candidates gets them all. Repeated
     candidate rows count as candidates of their own, a repeated query id is asked once.
     """
     queries = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("v").alias("q"))
@@ -85,6 +86,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 819
     left = left.withColumn("vb", every(vector_blocks))
     right = vectors.withColumn("vb", F.pmod(F.xxhash64("vec_id"), F.lit(vector_blocks)).cast("int"))
     right = right.withColumn("qb", every(query_blocks))
+    left, right = left.withColumn("length", F.size("q")), right.withColumn("length", F.size("v"))
+    tile = ["qb", "vb", "length"]
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = []
@@ -97,7 +100,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 819
         columns = np.array(found, np.int64).reshape(-1, 3).T
         return pa.table([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
-    tiles = left.groupBy("qb", "vb").cogroup(right.groupBy("qb", "vb")).applyInArrow(search, FOUND)
+    tiles = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = tiles.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

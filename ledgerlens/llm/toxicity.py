@@ -1,9 +1,11 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Two transducers are composed. The first turns words into symbols: abuse (insults and threats, with a
-weight), target, negation, report, or nothing. The second reads the symbols of one clause and puts
-out each abusive word's weight under the state that the clause is in, so "you idiot", "not an idiot"
-and "he said idiot" count differently. How much each state counts is fitted to labels.
+Transducers for insults, threats, targets, negation and reported speech turn the words of a clause into
+symbols. They are composed with one that reads these symbols to the clause's end and only then puts out
+the weight of its abuse, under what the whole clause says: "you idiot" and "idiot, you" are insults with a
+target, "not an idiot" is negated, "the word idiot" is reported. A threat counts in full only if it is
+aimed at someone, as in "I will kill you" but not in "you kill time". How much each reading counts is
+fitted to labels.
 
 Insults differ by language and time, so words and word beginnings that mark toxic texts are learned
 from labelled documents, beside a short list of common ones.
@@ -26,34 +28,51 @@ from ledgerlens.llm.rows import bound, map_texts, read_table, stored
 # Common words of English, German, French and Spanish for each symbol of the grammar.
 INSULTS = "idiot moron stupid loser scum pathetic worthless disgusting idiota dummkopf abschaum imbécile estúpido".split()
 THREATS = "kill murder strangle umbringen tuer matar".split()
-TARGETS = "you your he she they du ihr dich er sie tu vous toi il elle tú usted él ella".split()
-NEGATIONS = "not never no isn't aren't nicht kein keine nie pas jamais ni nunca".split()
-REPORTS = "said says called quoted wrote sagte schrieb dit écrit dijo escribió".split()
-
-STATES = ("plain", "targeted", "negated", "reported")
-NEXT = {  # a symbol moves a clause to this state, unless it is in a later one of STATES already
-    **dict.fromkeys(TARGETS, 1),
-    **dict.fromkeys(NEGATIONS, 2),
-    **dict.fromkeys(REPORTS, 3),
+TARGETS = "you your he she they du ihr er sie tu vous il elle ils tú usted él ella ellos".split()
+OBJECTS = "him her them dich dir euch ihn te toi os".split()  # targets that a verb acts on, before or after it
+NEGATIONS = "not never no isn't aren't won't nicht kein keine nie pas jamais ni nunca".split()
+REPORTS = (
+    "said says called quoted wrote word term sagte schrieb wort begriff dit écrit mot terme dijo escribió palabra término"
+).split()
+
+# What has been read of a clause, as bits of its state.
+TARGET, THREAT, AIMED, NEGATED, REPORTED = 1, 2, 4, 8, 16
+CONTEXT = {
+    **dict.fromkeys(TARGETS, TARGET),
+    **dict.fromkeys(OBJECTS, TARGET | AIMED),
+    **dict.fromkeys(NEGATIONS, NEGATED),
+    **dict.fromkeys(REPORTS, REPORTED),
 }
-FEATURES = (*STATES, "length")
-PRIOR = np.array([-4.0, 1.5, 2.0, 0.5, 0.5, 0.0])  # intercept and a weight per feature, before any label is seen
+READINGS = ("insult", "targeted_insult", "threat", "aimed_threat", "negated", "reported")
+FEATURES = (*READINGS, "length")
+# Intercept and a weight per feature, before any label is seen.
+PRIOR = np.array([-4.0, 1.5, 4.0, 0.5, 4.5, 0.5, 0.5, 0.0])
 LISTED_WEIGHT = 3.0
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-CLAUSE_END = re.compile(r"[.!?;\n]+")
+CLAUSE_ENDS = ".!?;\n"
+TOKEN = re.compile(WORD.pattern + f"|[{CLAUSE_ENDS}]")
 SHORTEST, LONGEST = 3, 8  # lengths of learned word beginnings
 REMEMBERED = 1 << 20
 LABELLED_ROWS = 20_000
 
 
+def readings(state: int) -> tuple[str, str]:
+    """What the insults and the threats of a clause count as, once it is read to its end."""
+    if state & REPORTED:
+        return "reported", "reported"
+    if state & NEGATED:
+        return "negated", "negated"
+    return ("targeted_insult" if state & TARGET else "insult"), ("aimed_threat" if state & AIMED else "threat")
+
+
 def cues_of(word: str) -> list[str]:
     """The word itself, marked by a final blank, and its beginnings."""
     return [word + " ", *(word[:n] for n in range(SHORTEST, min(len(word), LONGEST + 1)))]
 
 
 class Grammar:
-    """Sums the abuse in a text per clause state, and measures the text's length, on log scales."""
+    """Sums the abuse in a text per reading of its clauses, and measures the text's length, on log scales."""
 
     def __init__(self, cues: dict[str, float]):
         self.cues = {w + " ": LISTED_WEIGHT for w in (*INSULTS, *THREATS)} | cues
@@ -73,16 +92,25 @@ class Grammar:
 
     def __call__(self, text: str) -> list[float]:
         text = text.lower()
-        sums = [0.0] * len(STATES)
-        if self.abusive(set(WORD.findall(text))):
-            for clause in CLAUSE_END.split(text):
-                state = 0
-                for word in WORD.findall(clause):
-                    if word in NEXT:
-                        state = max(state, NEXT[word])
-                    elif weight := self.weight(word):
-                        sums[state] += weight
-        return [math.log1p(total) for total in (*sums, len(text) / 100)]
+        tokens = TOKEN.findall(text)
+        sums = dict.fromkeys(READINGS, 0.0)
+        if self.abusive(set(tokens)):
+            state, insults, threats = 0, 0.0, 0.0
+            for token in (*tokens, "."):
+                if token in CLAUSE_ENDS:
+                    if insults or threats:
+                        for_insults, for_threats = readings(state)
+                        sums[for_insults] += insults
+                        sums[for_threats] += threats
+                    state, insults, threats = 0, 0.0, 0.0
+                elif seen := CONTEXT.get(token):
+                    state |= seen | (AIMED if seen & TARGET and state & THREAT else 0)
+                elif token not in self.harmless and (weight := self.weight(token)):
+                    if token in THREATS:
+                        state, threats = state | THREAT, threats + weight
+                    else:
+                        insults += weight
+        return [math.log1p(total) for total in (*sums.values(), len(text) / 100)]
 
 
 def count_cues(labelled: DataFrame) -> DataFrame:
@@ -132,10 +160,10 @@ def one_window(text: Column) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, fold: Column, max_rows: int = LABELLED_ROWS) -> tuple[dict[str, float], np.ndarray]:
-    """Learn cues and state weights from at most about ``max_rows`` labelled documents.
+    """Learn cues and the weights of readings from at most about ``max_rows`` labelled documents.
 
     ``labels`` has (doc_id, toxic) and ``fold`` gives 0 or 1 from ``doc_id``. Documents outside both
-    folds are not read. State weights are fitted on each fold with the cues of the other, as if the
+    folds are not read. The readings' weights are fitted on each fold with the cues of the other, as if the
     texts were new. Texts that share their smallest three-word hash, as copies do, count once. Without labels the listed words and PRIOR hold.
     """
     usable = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
