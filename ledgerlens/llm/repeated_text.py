@@ -307,7 +307,7 @@ def repeated_passages(docs: DataFrame, words: int) -> DataFrame:
 def cut(passages: bool):
     """A function of texts and ranges: each text without its ranges, and the number of maximal runs removed.
 
-    Ranges of ``passages`` are ranges of coded words; white space beside a passage goes with it.
+    Ranges of ``passages`` are ranges of coded words; white space before a passage goes with it, that after it stays.
     """
 
     def one(text, spans):
@@ -319,8 +319,8 @@ def cut(passages: bool):
                 runs.append([start, end])
         if passages and runs:
             words = [(0, 0), *(m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)), (len(text), len(text))]
-            # From the word before to the word after; there is one more word in front of the list.
-            runs = [(words[-(-start // CODE)][1], words[end // CODE + 1][0]) for start, end in runs]
+            # From the end of the word before to that of the last word; there is one more word in front of the list.
+            runs = [(words[-(-start // CODE)][1], words[end // CODE][1]) for start, end in runs]
         starts, ends = [a for a, _ in runs], [b for _, b in runs]
         return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])), len(runs)
 
