@@ -1,12 +1,14 @@
-"""From order to invoice: how many orders are billed, and how soon."""
+"""From order to invoice: how many orders are billed, how soon, and whether the amounts agree."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import billed, channel_letter, month_label, qualifying_order
 from ledgerlens.operators.channels import CHANNELS, TOTAL
+from ledgerlens.operators.components import components
+from ledgerlens.sources.storage import Scratch
 
 INVOICE_KEY = ["branch_id", "series", "invoice_no"]
 
@@ -52,6 +54,39 @@ def order_billing_time(sales_orders: DataFrame, order_invoices: DataFrame, invoi
     )
 
 
+def order_billing_reconciliation(sales_orders: DataFrame, order_invoices: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Ordered against invoiced value per group of orders and billed invoices that links connect.
+
+    An order may be billed in parts and an invoice may bill several orders, so only whole groups compare. A group
+    is named by its smallest order. Copies of a header or a link count once, and a null amount counts as 0.
+    Orders of any status take part; orders and invoices without a link are in no group.
+    """
+    scratch = Scratch(sales_orders.sparkSession, "order-billing")
+    headers = invoices.filter(billed("status")).groupBy(*INVOICE_KEY).agg(F.max("total").alias("total"))
+    orders = sales_orders.groupBy("order_no").agg(F.max("amount").alias("amount"))
+    known = order_invoices.join(orders.select("order_no"), "order_no", "left_semi")
+    links = scratch.store(known.join(headers, INVOICE_KEY).select("order_no", *INVOICE_KEY, "total"), "links")
+    # All orders of an invoice link to its smallest one: as many edges as links, however many orders it bills.
+    heads = scratch.store(links.groupBy(*INVOICE_KEY).agg(F.min("order_no").alias("head"), F.max("total").alias("total")), "invoices")
+    edges = links.join(heads.drop("total"), INVOICE_KEY).select(F.col("order_no").alias("a"), F.col("head").alias("b"))
+    groups = components(edges)
+    ordered = groups.join(orders, F.col("node") == F.col("order_no")).groupBy(F.col("component").alias("group_id")).agg(
+        F.count(F.lit(1)).alias("order_count"), amount_sum("amount").alias("ordered_amount")
+    )
+    invoiced = groups.join(heads, F.col("node") == F.col("head")).groupBy(F.col("component").alias("group_id")).agg(
+        F.count(F.lit(1)).alias("invoice_count"), amount_sum("total").alias("invoiced_total")
+    )
+    return ordered.join(invoiced, "group_id").select(
+        "group_id", "order_count", "invoice_count", "ordered_amount", "invoiced_total",
+        (F.col("invoiced_total") - F.col("ordered_amount")).alias("difference"),
+    )
+
+
+def amount_sum(name: str) -> Column:
+    """The exact sum of an amount, 0 where all are null."""
+    return F.coalesce(F.sum(name), F.lit(0)).cast("decimal(28,4)")
+
+
 QUALIFYING_SQL = "upper(rtrim(o.order_type)) <> 'C' AND upper(rtrim(o.status)) IN ('P', 'D')"
 FIRST_BILLED_SQL = """
 SELECT order_no, MIN(issued_at) AS billed_at FROM order_invoices JOIN invoices USING (branch_id, series, invoice_no)
@@ -74,3 +109,17 @@ d AS (SELECT branch_id, strftime(ordered_at, '%Y/%m') AS period, CAST(CAST(bille
 SELECT branch_id, period, COUNT(*) AS billed_orders, quantile_disc(days, 0.5) AS median_days, quantile_disc(days, 0.9) AS p90_days
 FROM d GROUP BY 1, 2
 """
+
+ORDER_BILLING_RECONCILIATION_SQL = """
+WITH RECURSIVE i AS (SELECT branch_id, series, invoice_no, MAX(total) AS total FROM invoices WHERE upper(rtrim(status)) = 'F' GROUP BY ALL),
+o AS (SELECT order_no, MAX(amount) AS amount FROM sales_orders GROUP BY ALL),
+l AS (SELECT DISTINCT order_no, branch_id, series, invoice_no FROM order_invoices SEMI JOIN o USING (order_no) SEMI JOIN i USING (branch_id, series, invoice_no)),
+pair AS (SELECT DISTINCT x.order_no AS a, y.order_no AS b FROM l x JOIN l y USING (branch_id, series, invoice_no)),
+reached(a, b) AS (SELECT a, b FROM pair UNION SELECT r.a, p.b FROM reached r JOIN pair p ON r.b = p.a),
+g AS (SELECT a AS order_no, MIN(b) AS group_id FROM reached GROUP BY 1),
+ordered AS (SELECT group_id, COUNT(*) AS order_count, SUM(COALESCE(amount, 0)) AS amount FROM g JOIN o USING (order_no) GROUP BY 1),
+billed AS (SELECT DISTINCT group_id, branch_id, series, invoice_no FROM l JOIN g USING (order_no)),
+invoiced AS (SELECT group_id, COUNT(*) AS invoice_count, SUM(COALESCE(total, 0)) AS total FROM billed JOIN i USING (branch_id, series, invoice_no) GROUP BY 1)
+SELECT group_id, order_count, invoice_count, amount AS ordered_amount, total AS invoiced_total, total - amount AS difference
+FROM ordered JOIN invoiced USING (group_id)
+"""

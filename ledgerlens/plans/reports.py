@@ -513,6 +513,11 @@ def order_billing_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.order_billing_time(t["sales_orders"], t["order_invoices"], t["invoices"])
 
 
+def order_billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return orders.order_billing_reconciliation(t["sales_orders"], t["order_invoices"], t["invoices"])
+
+
 def manufacturer_quota_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return quotas.manufacturer_quota_trend(

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "ledgerlens"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,3 +37,32 @@ def job_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
         place = source.rstrip("/") if "://" in source else os.path.abspath(source)
         parts.append(hashlib.sha1(place.encode()).hexdigest()[:12])
     return os.path.join(*parts)
+
+
+class Scratch:
+    """Tables that a job writes to a new folder below ``spark.checkpoint.dir`` and removes once they are used up."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = f"{shared_root(spark)}/{APP_FOLDER}/{job}-{uuid.uuid4().hex}"
+        self.paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written and read back, which ends its lineage. A name is used once.
+
+        Shuffle files of the write go as soon as it is done; nothing reads them again.
+        """
+        path = self.paths[name] = f"{self.folder}/{name}"
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Delete tables of this job that no later step reads."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

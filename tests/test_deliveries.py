@@ -102,6 +102,29 @@ def test_an_order_billed_in_parts_counts_once(spark):
     assert [tuple(r) for r in orders.order_billing_time(sales, links, invoices).collect()] == [(0, "2025/01", 1, 2, 2)]
 
 
+def test_orders_and_invoices_compare_in_linked_groups(spark):
+    sales = frame(spark, "sales_orders", [{"order_no": n, "amount": a} for n, a in
+                                          [(1, money(10)), (1, money(10)), (2, None), (3, money(5)), (4, money(7)), (5, money(1)), (6, money(3))]])
+    pairs = [(3, 11), (2, 11), (2, 12), (1, 12), (1, 12), (4, 13), (4, 14), (5, 15), (9, 13), (6, 99)]
+    links = frame(spark, "order_invoices", [{"order_no": o, "branch_id": 0, "series": "1", "invoice_no": i} for o, i in pairs])
+    heads = [(11, "F", money(6)), (12, "f ", money(8)), (12, "f ", money(8)), (13, "F", money(7)), (14, "F", None), (15, "C", money(1))]
+    invoices = frame(spark, "invoices", [{"branch_id": 0, "series": "1", "invoice_no": i, "status": s, "total": t} for i, s, t in heads])
+    got = sorted(tuple(r) for r in orders.order_billing_reconciliation(sales, links, invoices).collect())
+    assert got == [(1, 3, 2, money(15), money(14), money(-1)), (4, 1, 2, money(7), money(7), money(0))]
+    assert orders.order_billing_reconciliation(sales, links.limit(0), invoices).count() == 0
+
+
+def test_a_chain_of_orders_is_one_group(spark):
+    orders_in_chain = 40
+    sales = frame(spark, "sales_orders", [{"order_no": n, "amount": money(1)} for n in range(orders_in_chain)])
+    pairs = [(n + k, n) for n in range(orders_in_chain - 1) for k in (0, 1)]  # invoice n bills orders n and n + 1
+    links = frame(spark, "order_invoices", [{"order_no": o, "branch_id": 0, "series": "1", "invoice_no": i} for o, i in pairs])
+    invoices = frame(spark, "invoices", [{"branch_id": 0, "series": "1", "invoice_no": n, "status": "F", "total": money(1)}
+                                         for n in range(orders_in_chain - 1)])
+    got = [tuple(r) for r in orders.order_billing_reconciliation(sales, links, invoices).collect()]
+    assert got == [(0, 40, 39, money(40), money(39), money(-1))]
+
+
 def test_reminders_start_after_the_average_gap(spark):
     def late(*days):
         rows = [(1, 2, datetime(2025, 6, d, 9), "F") for d in days]
