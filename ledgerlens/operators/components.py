@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.storage import Scratch
@@ -26,10 +26,11 @@ def components(edges: DataFrame) -> DataFrame:
             "node", F.col("component").alias("old"), F.least("component", "near").alias("label")
         )
         further = labels.select(F.col("node").alias("label"), F.col("component").alias("next"))
-        moved = scratch.store(nearer.join(further, "label").select("node", "old", F.col("next").alias("component")), f"labels-{k}")
+        moved, seen = nearer.join(further, "label"), Observation()
+        counted = moved.observe(seen, F.count_if(F.col("old") != F.col("next")).alias("changed"))
+        labels = scratch.store(counted.select("node", F.col("next").alias("component")), f"labels-{k}")
         scratch.remove(f"labels-{k - 1}")
-        labels = moved.drop("old")
-        if moved.where("old != component").isEmpty():
+        if not seen.get["changed"]:
             scratch.remove("links")
             return labels
 
