@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import components, regrouped
-from ledgerlens.llm.rows import Scratch, map_texts, read_table
+from ledgerlens.llm.rows import map_texts, read_table
 from ledgerlens.llm.stretch_hash import StretchHash, mixed
+from ledgerlens.operators.components import components, regrouped
+from ledgerlens.sources.storage import Scratch
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
