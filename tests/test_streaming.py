@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.plans import reports
 from ledgerlens.sources import load_tables
 from ledgerlens.streaming import jobs
 from oracle import assert_same_rows, rows_of_spark
@@ -82,3 +84,17 @@ def test_dedup_writes_each_key_once_across_restarts(spark, data_dir):
     got = _run_in_two_legs(spark, parts, jobs.invoice_dedup_stream, "invoices")
     keys = ["branch_id", "series", "invoice_no"]
     assert got.count() == got.select(*keys).distinct().count() == df.select(*keys).distinct().count()
+
+
+@pytest.mark.parametrize("job, tables", [
+    ("streaming_billed_revenue", ["invoices"]),
+])
+def test_tables_may_be_folders_of_files(spark, data_dir, job, tables):
+    single = os.path.join(data_dir, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in tables:
+        spark.read.parquet(os.path.join(single, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    run = getattr(reports, job)
+    expected = rows_of_spark(run(spark, single))
+    assert expected
+    assert_same_rows(rows_of_spark(run(spark, folder)), expected)
