@@ -90,6 +90,7 @@ def test_dedup_writes_each_key_once_across_restarts(spark, data_dir):
     ("streaming_billed_revenue", ["invoices"]),
     ("streaming_channel_stats", ["sales_orders"]),
     ("streaming_invoice_dedup", ["invoices"]),
+    ("streaming_open_receivables", ["receivables"]),
 ])
 def test_tables_may_be_folders_of_files(spark, data_dir, job, tables):
     single = os.path.join(data_dir, "sf0.001")
