@@ -91,6 +91,7 @@ def test_dedup_writes_each_key_once_across_restarts(spark, data_dir):
     ("streaming_channel_stats", ["sales_orders"]),
     ("streaming_invoice_dedup", ["invoices"]),
     ("streaming_open_receivables", ["receivables"]),
+    ("streaming_unbilled_orders", ["sales_orders", "order_invoices"]),
 ])
 def test_tables_may_be_folders_of_files(spark, data_dir, job, tables):
     single = os.path.join(data_dir, "sf0.001")
