@@ -24,3 +24,14 @@ def test_buyers_of_overlapping_sets_are_counted_once(spark):
     rows = products._set_buyers(base, sets).collect()
     assert len(rows) == len(expected)
     assert {(r["set_id"], r["related_id"]): r["buyers"] for r in rows} == expected
+
+
+def test_suggestions_carry_no_more_bases_than_they_need(spark):
+    # Ten customers buy the same six descriptions of one manufacturer.
+    purchases = spark.createDataFrame(
+        [(c, f"item {d}", 7) for c in range(10) for d in range(6)], "customer_id bigint, description string, manufacturer_id bigint"
+    )
+    scored, _ = products._affinity_ids(purchases, keep_top=2)
+    assert {tuple(r["bases"]) for r in scored.collect()} == {(1, 2)}
+    items = {tuple(r["items"]) for r in products.suggested_products(purchases, 2).collect()}
+    assert items == {("item 0 (Base: item 0)", "item 0 (Base: item 1)")}
