@@ -194,9 +194,11 @@ def churn_risk_model(invoices: DataFrame, items: DataFrame, receivables: DataFra
     ``features``; on small books it overfits, so the compact set is the default.
     """
     cols = features or CHURN_MODEL_FEATURES
+    ensure_checkpoint_dir(invoices.sparkSession)
+    # One row per customer, read by every pass of the fit and by the scoring.
     data = churn_labels(invoices, cutoff, horizon_end).join(
         churn_features(invoices, items, receivables, customers, cutoff), "customer_id"
-    ).select("customer_id", "churned", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in cols])
+    ).select("customer_id", "churned", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in cols]).checkpoint()
     holdout = (F.col("customer_id") % holdout_modulus) == 0
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),

@@ -33,6 +33,10 @@ def test_churn_model_beats_recency_on_the_holdout(spark, source):
     assert model_auc >= ev.auc(base["churned"], base["days_since"]) - 0.01
 
 
+def test_churn_scores_come_from_customer_rows_computed_once(spark, source):
+    assert reports.churn_risk_model(spark, source).inputFiles() == []
+
+
 def test_recommendations_hit_at_least_as_often_as_popularity(spark, source):
     pdf = reports.product_recommendations(spark, source).toPandas()
     assert (pdf.groupby("customer_id")["product_id"].nunique() == 10).all()
