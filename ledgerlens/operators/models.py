@@ -270,7 +270,9 @@ def product_demand_forecast(invoices: DataFrame, items: DataFrame, first_month:
     """
     lo = first_month.year * 12 + first_month.month - 1
     hi = last_history_month.year * 12 + last_history_month.month - 1
-    monthly = monthly_product_units(invoices, items).filter(F.col("m").between(lo, hi))
+    ensure_checkpoint_dir(invoices.sparkSession)
+    # One row per product and month, read many times while the model learns: the lines are joined once.
+    monthly = monthly_product_units(invoices, items).filter(F.col("m").between(lo, hi)).checkpoint()
     feats = _lag_features(monthly)
     train = (
         feats.filter(F.col("t").between(lo + 3, hi))

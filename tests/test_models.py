@@ -52,3 +52,7 @@ def test_forecast_beats_last_month(spark, source):
     assert (pdf["forecast"] >= 0).all()
     model, naive = ev.forecast_errors(con, pdf)
     assert model <= naive
+
+
+def test_forecast_comes_from_monthly_units_computed_once(spark, source):
+    assert reports.product_demand_forecast(spark, source).inputFiles() == []
