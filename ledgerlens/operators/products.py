@@ -12,6 +12,8 @@ from ledgerlens.sources.storage import Scratch, ensure_checkpoint_dir
 MONEY_SUM = "decimal(28,4)"
 # Rows of one key handled together when the key fans out into many more.
 SALT_ROWS = 1024
+# Invoice lines that one task joins and sums up.
+LINES_AT_ONCE = 1_000_000
 INVOICE_KEY = ["branch_id", "series", "invoice_no"]
 
 
@@ -23,11 +25,24 @@ def billed_headers(invoices: DataFrame, period: Period, customers_only: bool = T
     return rows
 
 
-def header_lines(headers: DataFrame, items: DataFrame, full_key: bool) -> DataFrame:
-    """Header-line pairs.  By number alone a reused number also attaches other invoices' lines."""
+def dealt_lines(rows: DataFrame, items: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over more tasks than usual where ``items``, the lines they come from, are very many.
+
+    A task's memory then has a bound, however long the history is.
+    """
+    tasks = -(-items.count() // LINES_AT_ONCE)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows
+
+
+def header_lines(headers: DataFrame, items: DataFrame, full_key: bool, few: bool = False) -> DataFrame:
+    """Header-line pairs.  By number alone a reused number also attaches other invoices' lines.
+
+    ``few`` says that the headers are those of one customer, which lines can meet without a shuffle.
+    """
     keys = INVOICE_KEY if full_key else ["invoice_no"]
     lines = items if full_key else items.drop("branch_id", "series")
-    return headers.join(lines, keys)
+    return headers.join(lines if few else dealt_lines(lines, items, *keys), keys)
 
 
 def customer_products(invoices: DataFrame, items: DataFrame, products: DataFrame, period: Period,
@@ -36,9 +51,9 @@ def customer_products(invoices: DataFrame, items: DataFrame, products: DataFrame
     headers = billed_headers(invoices, period).select("customer_id", *INVOICE_KEY)
     if customer_id is not None:
         headers = headers.filter(F.col("customer_id") == F.lit(customer_id))
-    pairs = header_lines(headers, items.select(*INVOICE_KEY, "product_id", "qty"), full_key)
+    pairs = header_lines(headers, items.select(*INVOICE_KEY, "product_id", "qty"), full_key, customer_id is not None)
     # Aggregate before meeting the product catalogue, whose key is unique.
-    per_product = pairs.groupBy("customer_id", "product_id").agg(
+    per_product = dealt_lines(pairs, items, "customer_id", "product_id").groupBy("customer_id", "product_id").agg(
         F.sum("qty").alias("qty"), F.count_distinct("invoice_no").alias("purchase_count")
     )
     return per_product.join(products.select("product_id", "description", "manufacturer_id"), "product_id").select(
@@ -91,6 +106,19 @@ def _set_buyers(base: DataFrame, sets: DataFrame) -> DataFrame:
     return sole.unionByName(shared.join(counted, ["related_id", "sellers"]).select("set_id", "related_id", "buyers"))
 
 
+def _leading_sets(baskets: DataFrame, n: int) -> DataFrame:
+    """The manufacturer sets that can hold one of a customer's ``n`` most popular related descriptions.
+
+    ``most`` is the highest buyer count in a set.  The set then has a description with that
+    popularity or one less, so a set that is more than one below the customer's ``n``-th highest
+    count loses to ``n`` others.
+    """
+    per_customer = Window.partitionBy("customer_id")
+    ranked = baskets.withColumn("_rn", F.row_number().over(per_customer.orderBy(F.desc("most"))))
+    nth = F.max(F.when(F.col("_rn") == n, F.col("most"))).over(per_customer)
+    return ranked.withColumn("_cut", nth).filter(F.col("_cut").isNull() | (F.col("most") >= F.col("_cut") - 1)).drop("_rn", "_cut")
+
+
 def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top: int | None = None):
     """Popularity of related descriptions per customer and manufacturer set, and the description ids.
 
@@ -107,22 +135,10 @@ def _affinity_ids(purchases: DataFrame, customer_id: int | None = None, keep_top
     same base.  For the same reason ``bases`` then ends after ``keep_top``, and sets that
     ``_leading_sets`` rules out are dropped before they meet their related descriptions.
     """
-def _leading_sets(baskets: DataFrame, n: int) -> DataFrame:
-    """The manufacturer sets that can hold one of a customer's ``n`` most popular related descriptions.
-
-    ``most`` is the highest buyer count in a set.  The set then has a description with that
-    popularity or one less, so a set that is more than one below the customer's ``n``-th highest
-    count loses to ``n`` others.
-    """
-    per_customer = Window.partitionBy("customer_id")
-    ranked = baskets.withColumn("_rn", F.row_number().over(per_customer.orderBy(F.desc("most"))))
-    nth = F.max(F.when(F.col("_rn") == n, F.col("most"))).over(per_customer)
-    return ranked.withColumn("_cut", nth).filter(F.col("_cut").isNull() | (F.col("most") >= F.col("_cut") - 1)).drop("_rn", "_cut")
-
-
     spark = purchases.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(spark)
+    scratch = Scratch(spark, "affinity")
     # Purchases, their ids and the bases feed many joins below, so each is computed once.
     bought = scratch.store(
         purchases.filter(F.col("manufacturer_id").isNotNull()).select("customer_id", "description", "manufacturer_id"), "purchases"
@@ -139,7 +155,6 @@ def _leading_sets(baskets: DataFrame, n: int) -> DataFrame:
     )
     larger = (
         p.withColumnRenamed("desc_id", "base_id")
-    scratch = Scratch(spark, "affinity")
         .join(shape.filter(F.col("n_m") > 2).select("customer_id", "base_id"), ["customer_id", "base_id"])
         .groupBy("customer_id", "base_id").agg(F.array_sort(F.collect_set("manufacturer_id")).alias("m_all"))
     )
@@ -160,12 +175,17 @@ def _leading_sets(baskets: DataFrame, n: int) -> DataFrame:
             .filter(F.col("_cut").isNull() | (F.col("buyers") >= F.col("_cut") - 1))
             .drop("_rn", "_cut")
         )
+        buyers = scratch.store(buyers, "buyers")
 
     # Each customer's bases per set, and what it bought itself from the set's manufacturers.
     listed = F.array_sort(F.collect_list("base_id"))
     baskets = base.groupBy("customer_id", "mset").agg(
         (listed if keep_top is None else F.slice(listed, 1, keep_top)).alias("bases")
     )
+    if keep_top is not None:
+        most = buyers.groupBy("set_id").agg(F.max("buyers").alias("most"))
+        most = scratch.store(sets.join(most, "set_id").select("mset", "most"), "most-buyers")
+        baskets = _leading_sets(baskets.join(most, "mset"), keep_top).drop("most")
     own = (
         baskets.select("customer_id", "mset", F.explode("mset").alias("manufacturer_id"))
         .join(p, ["customer_id", "manufacturer_id"])
@@ -175,17 +195,12 @@ def _leading_sets(baskets: DataFrame, n: int) -> DataFrame:
 
     # A popular set meets many customers and fans out into most of the output: its customers are
     # spread over enough salt buckets that each holds about SALT_ROWS bases.  Both sides are dealt by
-        buyers = scratch.store(buyers, "buyers")
     # (set, salt), and the rows that they fan out to are neither shuffled nor sorted.
     salts = base.groupBy("mset").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(SALT_ROWS)).cast("int").alias("n_salt")
     ).join(sets, "mset").select("set_id", "n_salt")
     salted_baskets = baskets.join(salts, "set_id").select(
         "set_id", F.pmod(F.xxhash64("customer_id"), F.col("n_salt")).cast("int").alias("salt"), "customer_id", "bases", "own"
-    if keep_top is not None:
-        most = buyers.groupBy("set_id").agg(F.max("buyers").alias("most"))
-        most = scratch.store(sets.join(most, "set_id").select("mset", "most"), "most-buyers")
-        baskets = _leading_sets(baskets.join(most, "mset"), keep_top).drop("most")
     ).repartition(width, "set_id", "salt")
     salted_buyers = buyers.join(salts, "set_id").select(
         "set_id", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"), "related_id", "buyers"
@@ -273,7 +288,8 @@ def customer_top_items(invoices: DataFrame, items: DataFrame, products: DataFram
     headers = billed_headers(invoices, period).select("customer_id", *INVOICE_KEY)
     if customer_id is not None:
         headers = headers.filter(F.col("customer_id") == F.lit(customer_id))
-    pairs = header_lines(headers, items.select(*INVOICE_KEY, "product_id", "qty"), full_key)
+    pairs = header_lines(headers, items.select(*INVOICE_KEY, "product_id", "qty"), full_key, customer_id is not None)
+    pairs = dealt_lines(pairs, items, "customer_id")
     per_product = pairs.groupBy("customer_id", "product_id").agg(F.sum("qty").alias("qty"))
     per_desc = (
         per_product.join(products.select("product_id", "description"), "product_id")

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from ledgerlens.operators import products
 from ledgerlens.plans import reports
 from oracle import duck
 
@@ -119,3 +120,12 @@ def test_frequent_sets_and_rules_match_brute_force(spark, data_dir):
                  for r in reports.association_rules(spark, source).collect()}
     assert got_rules.keys() == rules.keys()
     assert all(abs(a - b) < 1e-9 for k in rules for a, b in zip(rules[k], got_rules[k]))
+
+
+@pytest.mark.parametrize("report", [reports.customer_products])
+def test_many_lines_are_dealt_over_more_tasks(spark, data_dir, monkeypatch, report):
+    usual = sorted(map(str, report(spark, data_dir).collect()))
+    monkeypatch.setattr(products, "LINES_AT_ONCE", 200)
+    assert sorted(map(str, report(spark, data_dir).collect())) == usual
+    items = spark.range(5000)
+    assert products.dealt_lines(items, items, "id").rdd.getNumPartitions() == 25
