@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import Period
-from ledgerlens.operators.products import INVOICE_KEY, billed_headers
+from ledgerlens.operators.products import INVOICE_KEY, billed_headers, dealt_lines
 
 
 def basket_items(invoices: DataFrame, items: DataFrame, period: Period) -> DataFrame:
     """Distinct (basket, product) rows: baskets are distinct billed invoice keys in the period."""
     baskets = billed_headers(invoices, period, customers_only=False).select(*INVOICE_KEY).distinct()
     lines = items.filter(F.col("product_id").isNotNull()).select(*INVOICE_KEY, "product_id")
-    return lines.join(baskets, INVOICE_KEY, "left_semi").distinct()
+    lines = dealt_lines(lines, items, *INVOICE_KEY)
+    return lines.join(baskets, INVOICE_KEY).distinct()
 
 
 def baskets(invoices: DataFrame, items: DataFrame, period: Period) -> DataFrame:
