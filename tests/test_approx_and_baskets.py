@@ -122,7 +122,7 @@ def test_frequent_sets_and_rules_match_brute_force(spark, data_dir):
     assert all(abs(a - b) < 1e-9 for k in rules for a, b in zip(rules[k], got_rules[k]))
 
 
-@pytest.mark.parametrize("report", [reports.customer_products, reports.customer_top_items, reports.favourite_products, reports.frequent_product_sets])
+@pytest.mark.parametrize("report", [reports.customer_products, reports.customer_top_items, reports.favourite_products, reports.frequent_product_sets, reports.association_rules])
 def test_many_lines_are_dealt_over_more_tasks(spark, data_dir, monkeypatch, report):
     usual = sorted(map(str, report(spark, data_dir).collect()))
     monkeypatch.setattr(products, "LINES_AT_ONCE", 200)
