@@ -26,6 +26,7 @@ from ledgerlens.llm.stretch_hash import StretchHash
 
 LENGTH = 400
 LONGEST_SEGMENT = 4096  # windows; longer segments, as in periodic text, are cut
+HASHED_AT_ONCE = 1 << 18  # bytes of text; hashing takes more than a hundred times as much memory
 SHARD_BYTES = 3 << 20
 SHARD_SEGMENTS = 5_000
 SEPARATOR = 255  # occurs in no UTF-8 text
@@ -171,7 +172,7 @@ def find_segments(docs: DataFrame, length: int, scratch: Scratch) -> DataFrame:
         return rows
 
     keyed = docs.select(text_key().alias("doc_id"), "text")
-    found = map_texts(keyed, make, "key string, start long, windows long, anchor long, digest long, periodic boolean")
+    found = map_texts(keyed, make, "key string, start long, windows long, anchor long, digest long, periodic boolean", HASHED_AT_ONCE)
     found = scratch.store(found, "segments")
     anchors = found.groupBy("anchor").agg(
         (F.min("digest") == F.max("digest")).alias("same"), F.count("*").alias("n"), F.max("periodic").alias("periodic")
@@ -296,7 +297,8 @@ def repeated_passages(docs: DataFrame, words: int) -> DataFrame:
 
     scratch = Scratch(docs.sparkSession, "passages")
     # Written once, so that later steps read codes instead of making them again.
-    coded = scratch.store(map_texts(docs.select(text_key().alias("doc_id"), "text"), make, "doc_id string, text string"), "words")
+    coded = map_texts(docs.select(text_key().alias("doc_id"), "text"), make, "doc_id string, text string", HASHED_AT_ONCE)
+    coded = scratch.store(coded, "words")
     ranges = repeated_ranges(coded.select("text"), CODE * words)
     of_texts = coded.select(F.col("doc_id").alias("of_text"), text_key()).distinct()
     found = scratch.store(of_texts.join(ranges, "key").select(F.col("of_text").alias("key"), "ranges"), "ranges")
