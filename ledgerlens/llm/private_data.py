@@ -38,6 +38,8 @@ SEED_VALUE = (
 )
 SEED_FORM = "^AKIA[A-Z0-9]{16}$"  # public format of access key ids
 
+SLOTS = 1 << 20  # of hashes of texts that hold learned identifiers
+
 FOUND = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -180,6 +182,16 @@ def learned_spans(docs: DataFrame) -> DataFrame:
     return stored(private.groupBy("text_sha256").agg(F.sort_array(F.collect_set("span")).alias("learned")), "learned-spans")
 
 
+def parted(texts: DataFrame, learned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``texts`` that may be in ``learned``, by ``text_sha256``, and those that are surely not.
+
+    Few texts hold learned identifiers. At most SLOTS numbers tell them from the others, which need no shuffle.
+    """
+    slot = F.pmod(F.xxhash64("text_sha256"), F.lit(SLOTS)).cast("int").alias("slot")
+    used, dealt = F.broadcast(learned.select(slot).distinct()), texts.withColumn("slot", slot)
+    return dealt.join(used, "slot", "left_semi").drop("slot"), dealt.join(used, "slot", "left_anti").drop("slot")
+
+
 def private_spans(docs: DataFrame) -> DataFrame:
     """The row of ``docs`` as ``row`` and ``private``: (kind, start, end) in code points, per kind.
 
@@ -188,9 +200,11 @@ def private_spans(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     spans = F.struct(*(base_spans(text, k).alias(k) for k in KINDS))
     fixed = docs.select(F.struct("*").alias("row"), spans.alias("private"), F.sha2(text, 256).alias("text_sha256"))
-    secret = F.coalesce("learned", F.array().cast(FOUND))
-    found = fixed.join(learned_spans(docs), "text_sha256", "left")
-    return found.select("row", F.col("private").withField("secret", secret).alias("private"))
+    learned, none = learned_spans(docs), F.array().cast(FOUND)
+    some, others = parted(fixed, learned)
+    found = some.join(learned, "text_sha256", "left").select("row", "private", F.coalesce("learned", none).alias("learned"))
+    found = found.union(others.select("row", "private", none.alias("learned")))
+    return found.select("row", F.col("private").withField("secret", F.col("learned")).alias("private"))
 
 
 def masked(text: Column, spans: Column) -> Column:
