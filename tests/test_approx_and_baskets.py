@@ -6,9 +6,11 @@ from itertools import combinations
 
 import pytest
 
-from ledgerlens.operators import products
+from ledgerlens.operators import baskets, products
 from ledgerlens.plans import reports
+from ledgerlens.settings import EXTRACT_SETTINGS
 from oracle import duck
+from tables import frame, money, ts
 
 BILLED = "upper(rtrim(i.status)) = 'F'"
 PERIOD = "i.issued_at BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-06-30 23:59:00'"
@@ -122,10 +124,27 @@ def test_frequent_sets_and_rules_match_brute_force(spark, data_dir):
     assert all(abs(a - b) < 1e-9 for k in rules for a, b in zip(rules[k], got_rules[k]))
 
 
-@pytest.mark.parametrize("report", [reports.customer_products, reports.customer_top_items, reports.favourite_products, reports.frequent_product_sets, reports.association_rules])
-def test_many_lines_are_dealt_over_more_tasks(spark, data_dir, monkeypatch, report):
-    usual = sorted(map(str, report(spark, data_dir).collect()))
-    monkeypatch.setattr(products, "LINES_AT_ONCE", 200)
-    assert sorted(map(str, report(spark, data_dir).collect())) == usual
-    items = spark.range(5000)
-    assert products.dealt_lines(items, items, "id").rdd.getNumPartitions() == 25
+HALF_YEAR = EXTRACT_SETTINGS.customer_period
+DEALT = {
+    "customer_products": lambda i, lines, p: products.customer_products(i, lines, p, HALF_YEAR),
+    "customer_top_items": lambda i, lines, p: products.customer_top_items(i, lines, p, HALF_YEAR),
+    "favourite_products": lambda i, lines, p: products.favourite_products(products.customer_products(i, lines, p, HALF_YEAR)),
+    "frequent_product_sets": lambda i, lines, p: baskets.frequent_product_sets(i, lines, HALF_YEAR),
+    "association_rules": lambda i, lines, p: baskets.association_rules(i, lines, HALF_YEAR),
+}
+
+
+@pytest.mark.parametrize("report", DEALT)
+def test_many_lines_are_dealt_over_more_tasks(spark, monkeypatch, report):
+    keys = {"branch_id": 1, "series": "1"}
+    invoices = frame(spark, "invoices", [
+        {**keys, "invoice_no": i, "customer_id": i % 3, "issued_at": ts(2025, 3, 1), "status": "F"} for i in range(30)
+    ])
+    lines = frame(spark, "invoice_items", [
+        {**keys, "invoice_no": i, "product_id": (i + k) % 5, "qty": money(k + 1)} for i in range(30) for k in range(3)
+    ])
+    catalogue = frame(spark, "products", [{"product_id": p, "description": f"item {p}", "manufacturer_id": p % 2} for p in range(5)])
+    usual = sorted(map(str, DEALT[report](invoices, lines, catalogue).collect()))
+    monkeypatch.setattr(products, "LINES_AT_ONCE", 5)
+    assert usual and sorted(map(str, DEALT[report](invoices, lines, catalogue).collect())) == usual
+    assert products.dealt_lines(lines, lines, "invoice_no").rdd.getNumPartitions() == 18
