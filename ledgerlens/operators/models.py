@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import Period, billed, days_between, ts_lit
 from ledgerlens.functions.ranking import global_position
 from ledgerlens.operators.products import INVOICE_KEY, header_lines
-from ledgerlens.sources.storage import ensure_checkpoint_dir
+from ledgerlens.sources.storage import Scratch, ensure_checkpoint_dir
 
 
 # Customer segments ---------------------------------------------------------------------------
@@ -205,7 +205,10 @@ def churn_risk_model(invoices: DataFrame, items: DataFrame, receivables: DataFra
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(labelCol="churned", featuresCol="features", regParam=reg),
     ])
-    model = pipeline.fit(data.filter(~holdout))
+    # Read back without its training summary, which holds the session and can't always be sent to tasks.
+    path = f"{Scratch(invoices.sparkSession, 'churn-model').folder}/model"
+    pipeline.fit(data.filter(~holdout)).save(path)
+    model = PipelineModel.load(path)
     return model.transform(data.filter(holdout)).select(
         "customer_id", F.col("churned").cast("int"),
         vector_to_array("probability")[1].alias("churn_probability"),

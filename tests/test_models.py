@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 import evaluation as ev
 from ledgerlens.plans import reports
@@ -33,6 +35,14 @@ def test_churn_model_beats_recency_on_the_holdout(spark, source):
     assert model_auc >= ev.auc(base["churned"], base["days_since"]) - 0.01
 
 
+def test_churn_model_scores_in_a_session_that_observed_a_query(spark, source):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert reports.churn_risk_model(spark, source).count() > 0
+    assert reports.churn_risk_model(spark, source).agg(F.max("churn_probability")).first()[0] <= 1
+
+
 def test_churn_scores_come_from_customer_rows_computed_once(spark, source):
     assert reports.churn_risk_model(spark, source).inputFiles() == []
 
