@@ -22,12 +22,11 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 
 from ledgerlens.llm.ngram_join import SPACE
 from ledgerlens.llm.rows import Scratch, map_texts, read_table
-from ledgerlens.llm.stretch_hash import StretchHash
+from ledgerlens.llm.stretch_hash import HASHED_AT_ONCE, StretchHash
 
 LENGTH = 400
 LONGEST_SEGMENT = 4096  # windows; longer segments, as in periodic text, are cut
-HASHED_AT_ONCE = 1 << 18  # bytes of text; hashing takes more than a hundred times as much memory
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 1 << 20  # comparing suffixes takes over fifty times as much memory
 SHARD_SEGMENTS = 5_000
 SEPARATOR = 255  # occurs in no UTF-8 text
 PASSAGE_WORDS = 51
@@ -201,7 +200,8 @@ def compare_segments(docs: DataFrame, kinds: DataFrame, length: int, scratch: Sc
 
     ``kinds`` has one place (key, start, windows) for each distinct anchor and digest.
     """
-    sizes = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_SEGMENTS).cast("int").alias("shards"))
+    shards = F.greatest(F.count("*") / SHARD_SEGMENTS, F.sum(F.col("windows") + length - 1) / SHARD_BYTES)
+    sizes = kinds.groupBy("anchor").agg(F.ceil(shards).cast("int").alias("shards"))
     dealt = kinds.join(sizes, "anchor").withColumn("shard", F.pmod("digest", F.col("shards")).cast("int"))
     wanted = dealt.groupBy("key").agg(F.collect_list(F.struct("anchor", "shard", "shards", "digest", "start", "windows")).alias("wanted"))
     texts = docs.select(text_key(), F.col("text").cast("binary").alias("text")).dropDuplicates(["key"])

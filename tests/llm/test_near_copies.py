@@ -1,5 +1,7 @@
 """Links that are easy to lose or to invent. All texts are made up."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -26,6 +28,17 @@ def test_a_text_without_id_links_its_neighbours(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, None: 1, 3: 1, 4: 4, 5: 5}
 
 
+def test_hashing_many_texts_takes_little_memory():
+    texts = [" ".join(f"w{i * k}" for i in range(300)) for k in range(1, 700)]  # about 1 MB
+    ngram_join.shingle_sets(texts)
+    tracemalloc.start()
+    sets = ngram_join.shingle_sets(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(s) for s in sets] == [296] * len(texts)
+    assert peak < 40 << 20
+
+
 def test_only_pairs_that_may_link_leave_a_tile(spark, monkeypatch):
     """A hundred sets share a token; every tenth is like the one before it. No other pair is written."""
     rng = np.random.default_rng(1)
